@@ -1,7 +1,8 @@
 """Event-time helpers: epoch conversions, tumbling windows and their labels.
 
-Sessions run in UTC (see ``martflow.session``); window labels can be rendered
-in another zone on request.
+Dates and labels are computed on UTC wall-clock time with ``timestamp_ntz``
+arithmetic, so results do not depend on the session time zone. Window
+labels can be rendered in another zone on request.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from martflow import settings
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def window_start_ms(event_ms: Column, size_seconds: int = settings.WINDOW_SECONDS) -> Column:
     """Start of the epoch-aligned tumbling window holding ``event_ms``."""
@@ -20,16 +23,18 @@ def window_start_ms(event_ms: Column, size_seconds: int = settings.WINDOW_SECOND
     return (F.floor(event_ms / F.lit(size)) * F.lit(size)).cast("bigint")
 
 
-def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms.cast("bigint"))
+def utc_wall(ms: Column) -> Column:
+    """UTC wall-clock time (``timestamp_ntz``) of an epoch-ms instant."""
+    secs = ms.cast("decimal(20,0)") / F.lit(1000)
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
 
 
 def label(ms: Column, zone: str = "UTC") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of an epoch-ms instant in ``zone``."""
-    ts = ms_to_timestamp(ms)
+    wall = utc_wall(ms)
     if zone != "UTC":
-        ts = F.from_utc_timestamp(ts, zone)
-    return F.date_format(ts, settings.WINDOW_TEXT_FORMAT)
+        wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), wall)
+    return F.date_format(wall, settings.WINDOW_TEXT_FORMAT)
 
 
 def window_labels(start_ms: Column, size_seconds: int = settings.WINDOW_SECONDS,
@@ -45,7 +50,7 @@ def emission_ms() -> Column:
 
 def utc_day_ms(ms: Column) -> Column:
     """UTC calendar date of an epoch-ms instant."""
-    return F.to_date(ms_to_timestamp(ms))
+    return F.to_date(utc_wall(ms))
 
 
 def parse_day(day: str | None) -> _dt.date:
@@ -55,8 +60,27 @@ def parse_day(day: str | None) -> _dt.date:
     return _dt.datetime.strptime(str(day), "%Y%m%d").date()
 
 
+def text_wall(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as a ``timestamp_ntz``; null when it does not read as one."""
+    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    wall = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                    part(18, 2).cast("decimal(16,6)"))
+    return F.when(ok, wall)
+
+
 def text_time_ms(text: Column) -> Column:
     """Epoch ms of ``yyyy-MM-dd HH:mm:ss`` text (UTC), or of integer epoch-ms text."""
     is_int = text.rlike(r"^-?[0-9]+$")
-    as_text = F.unix_millis(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-    return F.when(is_int, text.try_cast("bigint")).otherwise(as_text)
+    wall = text_wall(text)
+    since = (F.unix_date(F.to_date(wall)).cast("bigint") * 86_400_000 + F.hour(wall) * 3_600_000
+             + F.minute(wall) * 60_000 + F.second(wall) * 1000)
+    return F.when(is_int, text.try_cast("bigint")).otherwise(since.cast("bigint"))
+
+
+def text_date(text: Column) -> Column:
+    """``yyyy-MM-dd`` of ``yyyy-MM-dd HH:mm:ss`` text; null when it does not read as one."""
+    return F.date_format(text_wall(text), "yyyy-MM-dd")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martflow import settings
 from martflow.functions.relational import (arrival_order, broadcast_if_small, first_arrival_desc,
                                           first_copy, latest)
+from martflow.functions.timefmt import text_date
 from martflow.sources.changes import amount, d, entity, o, quantity
 
 ARRIVAL = arrival_order()
@@ -33,7 +34,7 @@ def _within(a: str, b: str, seconds: int) -> Column:
 
 def date_of(text: Column) -> Column:
     """``yyyy-MM-dd`` of ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")), "yyyy-MM-dd")
+    return text_date(text)
 
 
 def names(dic: DataFrame, code_col: str, name_col: str, how: str) -> tuple[DataFrame, Column]:
