@@ -25,22 +25,36 @@ STRICT = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
-# A closing element appended after the value: the reader stops after the first
-# complete JSON value, so a value followed by anything else shifts or hides it.
+# A closing field appended after the value: the reader accepts text after the
+# first complete JSON value, so a value followed by anything else hides it.
 _SENTINEL = "#end-of-record#"
 
 
-def is_json(value: Column) -> Column:
-    """True when ``value`` is exactly one JSON text (surrounding blanks allowed)."""
-    wrapped = F.concat(F.lit("["), value, F.lit(f'\n,"{_SENTINEL}"]'))
-    parts = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT)
-    ok = (F.size(parts) == 2) & (F.element_at(parts, 2) == F.lit(_SENTINEL))
-    return F.coalesce(value.isNotNull() & ok, F.lit(False))
+def parse_record(value: Column, schema: T.StructType) -> Column:
+    """Parse ``value`` once: ``struct<r: schema, end: string>``.
 
+    The value is wrapped as ``{"r": value, "end": sentinel}``. ``end`` equals
+    the sentinel exactly when ``value`` is one strict JSON text; ``r`` is then
+    non-null exactly when that value is an object, with each field null when
+    it is absent or of the wrong kind.
+    """
+    wrapper = T.StructType([T.StructField("r", schema), T.StructField("end", T.StringType())])
+    wrapped = F.concat(F.lit('{"r":'), value, F.lit(f'\n,"end":"{_SENTINEL}"}}'))
+    return F.from_json(wrapped, wrapper, STRICT)
+
+
+def parsed_ok(parsed: Column) -> Column:
+    """The value behind :func:`parse_record` was one strict JSON text."""
+    return F.coalesce(parsed["end"] == F.lit(_SENTINEL), F.lit(False))
 
-def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one JSON object (assumes :func:`is_json` holds)."""
-    return value.rlike(r"^[ \t\n\r]*\{")
+
+def with_parsed(df, value: str, schema: T.StructType, name: str = "_p"):
+    """Add column ``name`` = :func:`parse_record` of ``value``, evaluated once per row.
+
+    The parse sits behind a one-element ``explode``, so later filters on the
+    parsed fields are not pushed into the parse and copied into it.
+    """
+    return df.select("*", F.explode(F.array(parse_record(F.col(value), schema))).alias(name))
 
 
 def text_map(value: Column) -> Column:
@@ -55,19 +69,24 @@ def empty_text_map() -> Column:
 def overlay(*maps: Column) -> Column:
     """Merge maps left to right; a key in a later map replaces the earlier value.
 
-    Null maps count as empty. Built from the right so no duplicate key ever
-    reaches ``map_concat``.
+    Null maps count as empty. Each map keeps only the keys that no later map
+    has, so the pieces are disjoint and ``map_concat`` never sees a duplicate.
+    Pass column references: every map is read once per later-map test.
     """
-    result = F.coalesce(maps[-1], empty_text_map())
-    for earlier in reversed(maps[:-1]):
-        base = F.coalesce(earlier, empty_text_map())
-        result = F.map_concat(F.map_filter(base, _not_in(result)), result)
-    return result
+    filled = [F.coalesce(m, empty_text_map()) for m in maps]
+    pieces = []
+    for i, m in enumerate(filled):
+        later = filled[i + 1:]
+        pieces.append(F.map_filter(m, _absent_from(later)) if later else m)
+    return F.map_concat(*pieces)
 
 
-def _not_in(m: Column):
+def _absent_from(later: list[Column]):
     def keep(k: Column, v: Column) -> Column:
-        return ~F.map_contains_key(m, k)
+        cond = F.lit(True)
+        for m in later:
+            cond = cond & ~F.map_contains_key(m, k)
+        return cond
     return keep
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martflow.functions.json_text import (STRICT, TEXT_MAP, is_json, is_json_object,
-                                          overlay, text_map)
+from martflow.functions.json_text import TEXT_MAP, overlay, parsed_ok, text_map, with_parsed
 from martflow.functions.timefmt import utc_day_ms
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -42,13 +41,14 @@ def classify(topic: DataFrame) -> DataFrame:
     ``valid``. Each record is judged alone.
     """
     value = F.col("value")
-    rec = F.from_json(value, LOG_SCHEMA, STRICT)
+    parsed = with_parsed(topic.select(*POSITION, "arrived_at", "value"), "value", LOG_SCHEMA)
+    rec = F.col("_p.r")
     status = (F.when(value.isNull(), "null")
-              .when(~is_json(value), "not_json")
-              .when(~is_json_object(value), "not_object")
+              .when(~parsed_ok(F.col("_p")), "not_json")
+              .when(rec.isNull(), "not_object")
               .when(rec["common"].isNull() | rec["ts"].isNull(), "missing_field")
               .otherwise("valid"))
-    out = topic.select(*POSITION, "arrived_at", status.alias("status"), rec.alias("r"))
+    out = parsed.select(*POSITION, "arrived_at", status.alias("status"), rec.alias("r"))
     return out.select(*POSITION, "arrived_at", "status",
                       *[F.when(F.col("status") == "valid", F.col(f"r.{f.name}")).alias(f.name)
                         for f in LOG_SCHEMA.fields])
@@ -113,10 +113,10 @@ def _elements(records: DataFrame, list_col: str, index_name: str) -> DataFrame:
 
 def displays(records: DataFrame) -> DataFrame:
     """One row per impression: element, then common, then ``ts``, then page; later wins."""
-    el = _elements(records, "displays", "display_index")
-    ts_map = F.create_map(F.lit("ts"), F.col("ts").cast("string"))
+    el = (_elements(records, "displays", "display_index")
+          .withColumn("_ts", F.create_map(F.lit("ts"), F.col("ts").cast("string"))))
     return el.select(*POSITION, "display_index",
-                     overlay(F.col("_elem"), F.col("common"), ts_map, F.col("page")).alias("fields"))
+                     overlay(F.col("_elem"), F.col("common"), F.col("_ts"), F.col("page")).alias("fields"))
 
 
 def actions(records: DataFrame) -> DataFrame:
@@ -180,8 +180,7 @@ def read_page_topic(topic: DataFrame) -> DataFrame:
     Only JSON objects give rows; other fields are ignored, and a section that
     is absent or of the wrong kind is null.
     """
-    value = F.col("value")
-    rec = F.from_json(value, PAGE_TOPIC_SCHEMA, STRICT)
-    return (topic.filter(is_json(value) & is_json_object(value))
-            .select(*POSITION, rec["common"].alias("common"), rec["page"].alias("page"),
-                    rec["ts"].alias("ts")))
+    parsed = with_parsed(topic.select(*POSITION, "value"), "value", PAGE_TOPIC_SCHEMA)
+    return (parsed.filter(parsed_ok(F.col("_p")) & F.col("_p.r").isNotNull())
+            .select(*POSITION, F.col("_p.r.common").alias("common"), F.col("_p.r.page").alias("page"),
+                    F.col("_p.r.ts").alias("ts")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +49,11 @@ class Tables:
 
     @cached_property
     def app_log(self) -> DataFrame:
-        return self.table("app_log")
+        return topics.spread(self.table("app_log"))
 
     @cached_property
     def db_changes(self) -> DataFrame:
-        return self.table("db_changes")
+        return topics.spread(self.table("db_changes"))
 
     @cached_property
     def rule_events(self) -> DataFrame:
@@ -64,15 +65,23 @@ class Tables:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return ch.read_change_feed(self.db_changes)
+        # Parsed once and kept: most jobs slice the feed several times.
+        return ch.read_change_feed(self.db_changes).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def live(self) -> DataFrame:
         return ch.live_changes(self.feed)
 
+    @cached_property
+    def valid(self) -> DataFrame:
+        # Parsed once and kept: the device anchors and the records both read it.
+        return cs.valid_records(self.app_log).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def records(self) -> DataFrame:
-        return cs.visitor_records(self.app_log)
+        # Corrected once and kept: flags, lateness and windows all read it.
+        fixed = cs.fix_new_visitor(self.valid).withColumn("common", cs.corrected_common())
+        return fixed.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def page_recs(self) -> DataFrame:
@@ -230,7 +239,7 @@ def drop_malformed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fix_new_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = cs.fix_new_visitor(cs.valid_records(Tables(spark, tables_dir).app_log))
+    recs = cs.fix_new_visitor(Tables(spark, tables_dir).valid)
     return recs.select(*POSITION, "mid", "ts", "is_new_raw", "is_new")
 
 
@@ -401,8 +410,7 @@ def window_exact_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stamp_window(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
-    recs = cs.valid_records(Tables(spark, tables_dir).app_log)
-    return summaries.window_stamps(recs, zone)
+    return summaries.window_stamps(Tables(spark, tables_dir).valid, zone)
 
 
 # ---------------------------------------------------------------- detail facts

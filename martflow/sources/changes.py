@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martflow import settings
-from martflow.functions.json_text import STRICT, TEXT_MAP, is_json, is_json_object
+from martflow.functions.json_text import TEXT_MAP, parsed_ok, with_parsed
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("database", T.StringType()),
@@ -35,10 +35,9 @@ def read_change_feed(topic: DataFrame) -> DataFrame:
     Columns: position, ``arrived_at``, ``database``, ``table_name``, ``type``,
     ``ts`` (null unless an integer), ``data``, ``old``.
     """
-    value = F.col("value")
-    parsed = F.from_json(value, CHANGE_SCHEMA, STRICT)
-    return (topic.filter(is_json(value) & is_json_object(value))
-            .select(*POSITION, "arrived_at", parsed.alias("c"))
+    parsed = with_parsed(topic.select(*POSITION, "arrived_at", "value"), "value", CHANGE_SCHEMA)
+    return (parsed.filter(parsed_ok(F.col("_p")) & F.col("_p.r").isNotNull())
+            .select(*POSITION, "arrived_at", F.col("_p.r").alias("c"))
             .select(*POSITION, "arrived_at",
                     F.col("c.database").alias("database"),
                     F.col("c.table").alias("table_name"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martflow.functions.json_text import STRICT, TEXT_MAP, is_json, is_json_object
+from martflow.functions.json_text import TEXT_MAP, parsed_ok, with_parsed
 
 RULE_FIELDS = ["source_table", "source_type", "sink_table", "sink_type",
                "sink_columns", "sink_pk", "sink_extend"]
@@ -34,10 +34,9 @@ def read_rule_changes(events: DataFrame) -> DataFrame:
     The rule is ``before`` for a delete (``op = 'd'``), else ``after``.
     Columns: ``event_pos``, ``event_time``, ``op``, the seven rule fields, ``ts_ms``.
     """
-    value = F.col("value")
-    ev = F.from_json(value, _EVENT_SCHEMA, STRICT)
-    parsed = (events.filter(is_json(value) & is_json_object(value))
-              .select("event_pos", "event_time", ev.alias("e")))
+    parsed = (with_parsed(events.select("event_pos", "event_time", "value"), "value", _EVENT_SCHEMA)
+              .filter(parsed_ok(F.col("_p")) & F.col("_p.r").isNotNull())
+              .select("event_pos", "event_time", F.col("_p.r").alias("e")))
     rule = F.when(F.col("e.op") == "d", F.col("e.before")).otherwise(F.col("e.after"))
     return parsed.select(
         "event_pos", "event_time", F.col("e.op").alias("op"),

@@ -25,6 +25,18 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*TOPIC_COLUMNS)
 
 
+def spread(topic: DataFrame) -> DataFrame:
+    """Hash-partition a topic by position when its scan gives fewer tasks than the cluster has cores.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    a small file in one row group would otherwise be parsed by one task.
+    """
+    cores = topic.sparkSession.sparkContext.defaultParallelism
+    if topic.rdd.getNumPartitions() >= cores:
+        return topic
+    return topic.repartition(cores, "topic_partition", "topic_offset")
+
+
 def read_raw_topic(topic: DataFrame) -> DataFrame:
     """Records with their positions, skipping empty (null) messages.
 
