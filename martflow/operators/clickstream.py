@@ -61,29 +61,39 @@ def valid_records(topic: DataFrame) -> DataFrame:
             .withColumn("is_new_raw", F.col("common")["is_new"]))
 
 
-def fix_new_visitor(valid: DataFrame) -> DataFrame:
-    """Add the corrected ``is_new``: only a device's first day may keep ``'1'``.
-
-    The device's first record (by ``ts``, then arrival) fixes an anchor date:
-    its own UTC date when it says ``'1'``, else the day before. A ``'1'`` on
-    any other date becomes ``'0'``; nothing becomes ``'1'``.
+def device_anchors(valid: DataFrame) -> DataFrame:
+    """Per device: the anchor date fixed by its first record (by ``ts``, then arrival).
 
-    The first record per device comes from a partial ``min`` aggregate, so a
-    device sending a large share of all records is reduced on every task.
+    The anchor is the record's UTC date when it says ``is_new = '1'``, else
+    the day before. The first record per device comes from a partial ``min``
+    aggregate, so a device sending a large share of all records is reduced
+    on every task.
     """
     firsts = (valid.filter(F.col("mid").isNotNull())
               .groupBy("mid")
               .agg(F.min(F.struct("ts", "arrived_at", *POSITION, "is_new_raw")).alias("f")))
     first_day = utc_day_ms(F.col("f.ts"))
-    anchors = firsts.select(
+    return firsts.select(
         "mid", F.when(F.col("f.is_new_raw") == "1", first_day)
-        .otherwise(F.date_sub(first_day, 1)).alias("_anchor"))
+        .otherwise(F.date_sub(first_day, 1)).alias("anchor"))
+
+
+def apply_anchors(valid: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add the corrected ``is_new``: a ``'1'`` on a date other than the device's anchor becomes ``'0'``."""
     day = utc_day_ms(F.col("ts"))
-    fixed = (F.when((F.col("is_new_raw") == "1") & (day != F.col("_anchor")), F.lit("0"))
+    fixed = (F.when((F.col("is_new_raw") == "1") & (day != F.col("anchor")), F.lit("0"))
              .otherwise(F.col("is_new_raw")))
     return (valid.join(anchors, "mid", "left")
             .withColumn("is_new", fixed)
-            .drop("_anchor"))
+            .drop("anchor"))
+
+
+def fix_new_visitor(valid: DataFrame) -> DataFrame:
+    """Correct the app's ``is_new`` flag: only a device's first day may keep ``'1'``.
+
+    Nothing becomes ``'1'``; records without a device keep their raw value.
+    """
+    return apply_anchors(valid, device_anchors(valid))
 
 
 def corrected_common() -> Column:
