@@ -93,23 +93,24 @@ class Tables:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return cat.versions(self.live)
+        return cat.versions(self.live).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def order_details(self) -> DataFrame:
-        return facts.order_detail(self.live, self.dic)
+        # Facts are the next layer: kept, since windows read them several times.
+        return facts.order_detail(self.live, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def pay_details(self) -> DataFrame:
-        return facts.pay_detail(self.order_details, self.live, self.dic)
+        return facts.pay_detail(self.order_details, self.live, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def refunds(self) -> DataFrame:
-        return facts.order_refund(self.live, self.dic)
+        return facts.order_refund(self.live, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def cart_adds(self) -> DataFrame:
-        return facts.cart_add(self.feed, self.dic)
+        return facts.cart_add(self.feed, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def tokenize(self):

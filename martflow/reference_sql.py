@@ -463,6 +463,172 @@ SELECT cart_id, CAST(version AS INTEGER) AS version,
 FROM v
 """
 
+_PAYS = """
+pays AS (
+  SELECT data->>'id' AS p_id, data->>'order_id' AS p_order, data->>'payment_type' AS payment_type_code,
+    data->>'callback_time' AS callback_time, ts AS p_ts, arrived_at, topic_partition, topic_offset
+  FROM live WHERE table_name = 'payment_info' AND raw_type = 'insert'
+  QUALIFY row_number() OVER (PARTITION BY data->>'id', data->>'order_id', data->>'payment_type',
+                                          data->>'callback_time', ts
+                             ORDER BY arrived_at, topic_partition, topic_offset) = 1),
+pay_detail AS (
+  SELECT d.id AS order_detail_id, d.order_id, d.user_id, d.sku_id, d.sku_name, d.province_id, d.activity_id,
+    d.activity_rule_id, d.coupon_id, p.payment_type_code, b.dic_name AS payment_type_name, p.callback_time,
+    d.source_id, d.source_type AS source_type_code, d.source_type_name, d.sku_num, d.split_original_amount,
+    d.split_activity_amount, d.split_coupon_amount, d.split_total_amount AS split_payment_amount, p.p_ts AS ts,
+    p.arrived_at, p.topic_partition, p.topic_offset
+  FROM order_detail d JOIN pays p ON d.order_id = p.p_order AND abs(p.p_ts - d.ts) <= 1820
+  JOIN base_dic b ON p.payment_type_code = b.dic_code),
+pay_flags AS (
+  SELECT *, CAST(epoch_ms(ts * 1000) AS DATE) AS day,
+    CASE WHEN user_id IS NOT NULL AND row_number() OVER (PARTITION BY user_id
+         ORDER BY ts, arrived_at, topic_partition, topic_offset, order_detail_id) = 1 THEN 1 ELSE 0 END AS first_ever
+  FROM pay_detail)
+"""
+
+EXTRACT_ENTITY = _with(_FEED, _ORDER_DETAIL) + """
+SELECT topic_partition, topic_offset, id, order_id, sku_id, sku_name, create_time, source_id, source_type,
+  sku_num, order_price, split_total_amount, split_activity_amount, split_coupon_amount, ts
+FROM lines
+"""
+
+CANCEL_DETAIL = _with(_FEED, _ORDER_DETAIL) + """
+, cancels AS (
+  SELECT DISTINCT data->>'id' AS x_order, data->>'user_id' AS x_user_id, data->>'province_id' AS x_province_id,
+    data->>'operate_time' AS cancel_time, ts AS x_ts
+  FROM live WHERE table_name = 'order_info' AND raw_type = 'update'
+    AND old->>'order_status' IS NOT NULL AND data->>'order_status' = '1003')
+SELECT d.id, d.order_id, c.x_user_id AS user_id, d.sku_id, d.sku_name, c.x_province_id AS province_id,
+  d.activity_id, d.activity_rule_id, d.coupon_id,
+  strftime(try_strptime(c.cancel_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d') AS date_id, c.cancel_time, d.source_id,
+  d.source_type AS source_type_code, d.source_type_name, d.sku_num, d.split_original_amount,
+  d.split_activity_amount, d.split_coupon_amount, d.split_total_amount, c.x_ts AS ts
+FROM order_detail d JOIN cancels c ON d.order_id = c.x_order AND abs(c.x_ts - d.ts) <= 1810
+"""
+
+PAY_DETAIL = _with(_FEED, _ORDER_DETAIL, _PAYS) + """
+SELECT * EXCLUDE (arrived_at, topic_partition, topic_offset) FROM pay_detail
+"""
+
+FIRST_EVER = _with(_FEED, _ORDER_DETAIL, _PAYS) + """
+SELECT order_detail_id, user_id, ts, first_ever FROM pay_flags
+"""
+
+PAYING_USERS_WINDOW = _with(_FEED, _ORDER_DETAIL, _PAYS) + """
+, flagged AS (
+  SELECT *, CASE WHEN user_id IS NOT NULL AND row_number() OVER (PARTITION BY user_id, day
+            ORDER BY ts, arrived_at, topic_partition, topic_offset, order_detail_id) = 1 THEN 1 ELSE 0 END AS fod,
+    CAST(floor(ts / 5) * 5000 AS BIGINT) AS ws,
+    max(ts * 1000) OVER (ORDER BY arrived_at, topic_partition, topic_offset, order_detail_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm
+  FROM pay_flags)
+SELECT strftime(epoch_ms(ws), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(ws + 5000), '%Y-%m-%d %H:%M:%S') AS edt,
+  count(*) AS payment_suc_unique_user_count, sum(first_ever) AS payment_suc_new_user_count
+FROM flagged WHERE fod = 1 AND NOT coalesce(ws + 5000 <= wm, false) GROUP BY ws
+"""
+
+CART_USERS_WINDOW = _with(_FEED) + """
+, carts AS (
+  SELECT *, try_cast(data->>'sku_num' AS INTEGER) AS n_new, try_cast(old->>'sku_num' AS INTEGER) AS n_old
+  FROM feed WHERE database = 'shop_oltp' AND table_name = 'cart_info' AND type IN ('insert', 'update')),
+adds AS (
+  SELECT *, data->>'user_id' AS user_id, CAST(epoch_ms(ts * 1000) AS DATE) AS day
+  FROM carts
+  WHERE CASE WHEN type = 'insert' THEN n_new
+             WHEN list_contains(coalesce(json_keys(old), []), 'sku_num') AND n_new > n_old THEN n_new - n_old END
+        IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN user_id IS NOT NULL AND row_number() OVER (PARTITION BY user_id, day
+            ORDER BY ts, arrived_at, topic_partition, topic_offset) = 1 THEN 1 ELSE 0 END AS fod,
+    CAST(floor(ts / 5) * 5000 AS BIGINT) AS ws,
+    max(ts * 1000) OVER (ORDER BY arrived_at, topic_partition, topic_offset
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm
+  FROM adds)
+SELECT strftime(epoch_ms(ws), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(ws + 5000), '%Y-%m-%d %H:%M:%S') AS edt,
+  count(*) AS cart_add_uu_ct
+FROM flagged WHERE fod = 1 AND NOT coalesce(ws + 5000 <= wm, false) GROUP BY ws
+"""
+
+ORDER_REFUND = _with(_FEED) + """
+, refunds AS (
+  SELECT DISTINCT data->>'id' AS id, data->>'user_id' AS user_id, data->>'order_id' AS order_id,
+    data->>'sku_id' AS sku_id, data->>'create_time' AS create_time, data->>'refund_type' AS refund_type_code,
+    data->>'refund_reason_type' AS refund_reason_type_code, data->>'refund_reason_txt' AS refund_reason_txt,
+    try_cast(data->>'refund_num' AS INTEGER) AS refund_num,
+    try_cast(data->>'refund_amount' AS DECIMAL(16,2)) AS refund_amount, ts
+  FROM live WHERE table_name = 'order_refund_info' AND raw_type = 'insert'),
+ups AS (
+  SELECT DISTINCT data->>'id' AS u_order, data->>'province_id' AS province_id, ts AS u_ts
+  FROM live WHERE table_name = 'order_info' AND raw_type = 'update'
+    AND old->>'order_status' IS NOT NULL AND data->>'order_status' = '1005')
+SELECT r.id, r.user_id, r.order_id, r.sku_id, u.province_id,
+  strftime(try_strptime(r.create_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d') AS date_id, r.create_time,
+  r.refund_type_code, t.dic_name AS refund_type_name, r.refund_reason_type_code,
+  rr.dic_name AS refund_reason_type_name, r.refund_reason_txt, r.refund_num, r.refund_amount, r.ts
+FROM refunds r JOIN ups u ON r.order_id = u.u_order AND abs(r.ts - u.u_ts) <= 5
+JOIN base_dic t ON r.refund_type_code = t.dic_code
+JOIN base_dic rr ON r.refund_reason_type_code = rr.dic_code
+"""
+
+REFUND_PAYMENT = _with(_FEED) + """
+, p AS (
+  SELECT DISTINCT raw_type, ts, CAST(data AS VARCHAR) AS img, data->>'id' AS id, data->>'order_id' AS order_id,
+    data->>'sku_id' AS sku_id, data->>'payment_type' AS payment_type_code, data->>'callback_time' AS callback_time,
+    try_cast(data->>'total_amount' AS DECIMAL(16,2)) AS refund_amount
+  FROM live WHERE table_name = 'refund_payment'),
+r AS (
+  SELECT DISTINCT raw_type, ts, CAST(data AS VARCHAR) AS img, data->>'order_id' AS r_order,
+    data->>'sku_id' AS r_sku, data->>'user_id' AS r_user_id, try_cast(data->>'refund_num' AS INTEGER) AS refund_num
+  FROM live WHERE table_name = 'order_refund_info'),
+o AS (
+  SELECT DISTINCT ts, CAST(data AS VARCHAR) AS img, CAST(old AS VARCHAR) AS oimg, data->>'id' AS x_order,
+    data->>'province_id' AS province_id
+  FROM live WHERE table_name = 'order_info' AND raw_type = 'update'
+    AND old->>'order_status' IS NOT NULL AND data->>'order_status' = '1006')
+SELECT p.id, r.r_user_id AS user_id, p.order_id, p.sku_id, o.province_id, p.payment_type_code,
+  b.dic_name AS payment_type_name, strftime(try_strptime(p.callback_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d') AS date_id,
+  p.callback_time, r.refund_num, p.refund_amount, p.ts
+FROM p JOIN base_dic b ON p.payment_type_code = b.dic_code
+JOIN r ON p.order_id = r.r_order AND p.sku_id = r.r_sku
+JOIN o ON p.order_id = o.x_order
+"""
+
+READ_RULE_CHANGES = """
+SELECT event_pos, value->>'$.op' AS op,
+  (CASE WHEN value->>'$.op' = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END)->>'source_table' AS source_table,
+  (CASE WHEN value->>'$.op' = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END)->>'source_type' AS source_type,
+  (CASE WHEN value->>'$.op' = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END)->>'sink_table' AS sink_table,
+  (CASE WHEN value->>'$.op' = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END)->>'sink_type' AS sink_type,
+  (CASE WHEN value->>'$.op' = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END)->>'sink_columns' AS sink_columns,
+  (CASE WHEN value->>'$.op' = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END)->>'sink_pk' AS sink_pk,
+  (CASE WHEN value->>'$.op' = 'd' THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END)->>'sink_extend' AS sink_extend,
+  CAST(value->>'$.ts_ms' AS BIGINT) AS ts_ms
+FROM rule_changes WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+READ_RAW_TOPIC = """
+SELECT topic_partition, topic_offset, arrived_at, value FROM app_log WHERE value IS NOT NULL
+"""
+
+READ_JDBC_SNAPSHOT = "SELECT dic_code, dic_name, parent_code FROM base_dic"
+
+ENRICH_PRODUCT = _with(_FEED, _CATALOGUE) + """
+, cur AS (SELECT table_name, id, data FROM cat WHERE valid_to IS NULL),
+sku AS (SELECT id AS sku_id, data->>'sku_name' AS sku_name, data->>'spu_id' AS spu_id, data->>'tm_id' AS tm_id,
+               data->>'category3_id' AS category3_id FROM cur WHERE table_name = 'sku_info'),
+c3 AS (SELECT id, data->>'name' AS category3_name, data->>'category2_id' AS category2_id FROM cur WHERE table_name = 'base_category3'),
+c2 AS (SELECT id, data->>'name' AS category2_name, data->>'category1_id' AS category1_id FROM cur WHERE table_name = 'base_category2')
+SELECT s.sku_id, s.sku_name, s.spu_id, spu.data->>'spu_name' AS spu_name, s.tm_id, tm.data->>'tm_name' AS tm_name,
+  s.category3_id, c3.category3_name, c3.category2_id, c2.category2_name, c2.category1_id,
+  c1.data->>'name' AS category1_name
+FROM sku s
+LEFT JOIN cur spu ON spu.table_name = 'spu_info' AND spu.id = s.spu_id
+LEFT JOIN cur tm ON tm.table_name = 'base_trademark' AND tm.id = s.tm_id
+LEFT JOIN c3 ON c3.id = s.category3_id
+LEFT JOIN c2 ON c2.id = c3.category2_id
+LEFT JOIN cur c1 ON c1.table_name = 'base_category1' AND c1.id = c2.category1_id
+"""
+
 # The named checks: query name -> SQL whose rows the query must return (on the listed columns).
 CHECKS = {
     "drop_malformed_json": DROP_MALFORMED_JSON,
@@ -496,6 +662,18 @@ CHECKS = {
     "current_rules": CURRENT_RULES,
     "register_window": REGISTER_WINDOW,
     "delta_versions": DELTA_VERSIONS,
+    "extract_entity": EXTRACT_ENTITY,
+    "cancel_detail": CANCEL_DETAIL,
+    "pay_detail": PAY_DETAIL,
+    "first_ever": FIRST_EVER,
+    "paying_users_window": PAYING_USERS_WINDOW,
+    "cart_users_window": CART_USERS_WINDOW,
+    "order_refund": ORDER_REFUND,
+    "refund_payment": REFUND_PAYMENT,
+    "read_rule_changes": READ_RULE_CHANGES,
+    "read_raw_topic": READ_RAW_TOPIC,
+    "read_jdbc_snapshot": READ_JDBC_SNAPSHOT,
+    "enrich_product": ENRICH_PRODUCT,
 }
 
 # Checks that cover only some columns of a query, by query name.
