@@ -85,11 +85,15 @@ def arrival_watermark(df: DataFrame, event_ms: str, delay_seconds: int = setting
     order = list(order or arrival_order())
     n = _parts(df, parts)
     bounds = range_bounds(df, order, n)
-    ranged = df.withColumn("_range", range_of(df, order, bounds))
+    # Range-partitioning on the range index gives each range its own task
+    # (hashing n indexes into n partitions would collide).
+    keyed = df.withColumn("_range", range_of(df, order, bounds))
+    ranged = keyed.repartitionByRange(max(len(bounds) + 1, 1), "_range")
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_prev", F.max(event_ms).over(within))
-    # One row per range: the prefix maximum of all earlier ranges.
-    range_max = ranged.groupBy("_range").agg(F.max(event_ms).alias("_range_max"))
+    # One row per range (partial aggregation before the shuffle), then the
+    # prefix maximum of all earlier ranges.
+    range_max = keyed.groupBy("_range").agg(F.max(event_ms).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = range_max.select("_range", F.max("_range_max").over(earlier).alias("_before"))
     out = local.join(F.broadcast(prefix), "_range", "left")
