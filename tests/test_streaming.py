@@ -57,3 +57,59 @@ def test_page_view_stream_emits_each_window_once(spark, scratch_dir):
     total = rows.agg(F.sum("pv_ct")).collect()[0][0]
     assert 0 < total <= pages
     assert rows.groupBy("stt", "page_id").count().filter("count > 1").count() == 0
+
+
+def change_folder(spark, tables_dir, scratch, parts=3):
+    t = spark.read.parquet(f"{tables_dir}/db_changes.parquet")
+    ordered = t.withColumn("_slice", F.ntile(parts).over(
+        Window.orderBy("arrived_at", "topic_partition", "topic_offset")))
+    folder = os.path.join(scratch, "changes")
+    for i in range(1, parts + 1):
+        ordered.filter(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_order_detail_stream_equals_batch(spark, scratch_dir):
+    from martflow import queries
+    from martflow.streaming.facts import compact, run_order_detail
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = change_folder(spark, tables, scratch_dir)
+    # Made-up closing changes, far in the future, one per joined input: they move
+    # every watermark past the end so lines without activity or coupon are emitted.
+    import datetime as dt
+    import json
+
+    far = 4_000_000_000
+    closing = [("order_info", {"id": "closing", "user_id": "0"}),
+               ("order_detail", {"id": "closing", "order_id": "closing", "source_type": "2401"}),
+               ("order_detail_activity", {"id": "closing", "order_detail_id": "closing"}),
+               ("order_detail_coupon", {"id": "closing", "order_detail_id": "closing"})]
+    rows = [(9, i, dt.datetime(2096, 1, 1, tzinfo=dt.timezone.utc),
+             json.dumps({"database": "shop_oltp", "table": t, "type": "insert", "ts": far, "data": d}))
+            for i, (t, d) in enumerate(closing)]
+    (spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, arrived_at timestamp, value string")
+     .coalesce(1).write.mode("append").parquet(folder))
+    dic = spark.read.parquet(f"{tables}/base_dic.parquet")
+    out, ckpt = os.path.join(scratch_dir, "od"), os.path.join(scratch_dir, "od_ckpt")
+    run_order_detail(spark, folder, dic, out, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+    streamed = compact(spark.read.parquet(out)).filter("id <> 'closing'")
+    batch = queries.order_detail(spark, tables)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_routing_stream_equals_batch(spark, scratch_dir):
+    from martflow import queries
+    from martflow.streaming.routing import latest_dimensions, run_routing
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = change_folder(spark, tables, scratch_dir)
+    facts, dims, ckpt = (os.path.join(scratch_dir, n) for n in ("facts", "dims", "rt_ckpt"))
+    run_routing(spark, folder, f"{tables}/rule_changes.parquet", facts, dims, ckpt,
+                available_now=True, max_files_per_trigger=1).awaitTermination()
+    written = spark.read.text(facts).groupBy("sink_table").count()
+    expected = queries.db_fact_router(spark, tables)
+    assert {r.sink_table: r["count"] for r in written.collect()} == {r.sink_table: r.rows for r in expected.collect()}
+    got = latest_dimensions(spark, dims)
+    want = queries.dim_sync(spark, tables)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
