@@ -629,6 +629,58 @@ LEFT JOIN c2 ON c2.id = c3.category2_id
 LEFT JOIN cur c1 ON c1.table_name = 'base_category1' AND c1.id = c2.category1_id
 """
 
+def _at_edt(alias: str, table: str, key: str) -> str:
+    return (f"LEFT JOIN cat {alias} ON {alias}.table_name = '{table}' AND {alias}.id = {key} "
+            f"AND {alias}.valid_from <= (b.ws + 5000) / 1000 "
+            f"AND ({alias}.valid_to IS NULL OR (b.ws + 5000) / 1000 < {alias}.valid_to)")
+
+
+REFUND_WINDOW = _with(_FEED, _CATALOGUE) + """
+, refunds AS (
+  SELECT data->>'id' AS id, data->>'user_id' AS user_id, data->>'order_id' AS order_id, data->>'sku_id' AS sku_id,
+    data->>'refund_type' AS refund_type_code, data->>'refund_reason_type' AS refund_reason_type_code, ts,
+    arrived_at, topic_partition, topic_offset
+  FROM live WHERE table_name = 'order_refund_info' AND raw_type = 'insert'
+  QUALIFY row_number() OVER (PARTITION BY data->>'id', data->>'user_id', data->>'order_id', data->>'sku_id',
+      data->>'create_time', data->>'refund_type', data->>'refund_reason_type', data->>'refund_reason_txt',
+      try_cast(data->>'refund_num' AS INTEGER), try_cast(data->>'refund_amount' AS DECIMAL(16,2)), ts
+    ORDER BY arrived_at, topic_partition, topic_offset) = 1),
+ups AS (
+  SELECT DISTINCT data->>'id' AS u_order, ts AS u_ts FROM live
+  WHERE table_name = 'order_info' AND raw_type = 'update'
+    AND old->>'order_status' IS NOT NULL AND data->>'order_status' = '1005'),
+facts AS (
+  SELECT r.* FROM refunds r
+  WHERE EXISTS (SELECT 1 FROM ups u WHERE r.order_id = u.u_order AND abs(r.ts - u.u_ts) <= 5)
+    AND r.refund_type_code IN (SELECT dic_code FROM base_dic)
+    AND r.refund_reason_type_code IN (SELECT dic_code FROM base_dic)),
+fact_rows AS (
+  SELECT f.* FROM facts f JOIN ups u ON f.order_id = u.u_order AND abs(f.ts - u.u_ts) <= 5),
+marked AS (
+  SELECT *, CAST(floor(ts / 5) * 5000 AS BIGINT) AS ws,
+    max(ts * 1000) OVER (ORDER BY arrived_at, topic_partition, topic_offset
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm
+  FROM fact_rows),
+b AS (SELECT DISTINCT ws, user_id, sku_id, order_id FROM marked WHERE NOT coalesce(ws + 5000 <= wm, false)),
+attrs AS (
+  SELECT b.ws, b.user_id, b.order_id, sku.data->>'tm_id' AS trademark_id, sku.data->>'category3_id' AS category3_id,
+    c3.data->>'category2_id' AS category2_id, c2.data->>'category1_id' AS category1_id
+  FROM b """ + _at_edt("sku", "sku_info", "b.sku_id") + """
+  """ + _at_edt("c3", "base_category3", "sku.data->>'category3_id'") + """
+  """ + _at_edt("c2", "base_category2", "c3.data->>'category2_id'") + """),
+agg AS (
+  SELECT ws, user_id, trademark_id, category3_id, category2_id, category1_id, count(DISTINCT order_id) AS refund_count
+  FROM attrs GROUP BY ALL)
+SELECT strftime(epoch_ms(b.ws), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(b.ws + 5000), '%Y-%m-%d %H:%M:%S') AS edt,
+  b.trademark_id, tm.data->>'tm_name' AS trademark_name, b.category1_id, c1.data->>'name' AS category1_name,
+  b.category2_id, c2.data->>'name' AS category2_name, b.category3_id, c3.data->>'name' AS category3_name,
+  b.user_id, b.refund_count
+FROM agg b """ + _at_edt("tm", "base_trademark", "b.trademark_id") + """
+""" + _at_edt("c1", "base_category1", "b.category1_id") + """
+""" + _at_edt("c2", "base_category2", "b.category2_id") + """
+""" + _at_edt("c3", "base_category3", "b.category3_id") + """
+"""
+
 # The named checks: query name -> SQL whose rows the query must return (on the listed columns).
 CHECKS = {
     "drop_malformed_json": DROP_MALFORMED_JSON,
@@ -674,6 +726,7 @@ CHECKS = {
     "read_raw_topic": READ_RAW_TOPIC,
     "read_jdbc_snapshot": READ_JDBC_SNAPSHOT,
     "enrich_product": ENRICH_PRODUCT,
+    "refund_window": REFUND_WINDOW,
 }
 
 # Checks that cover only some columns of a query, by query name.

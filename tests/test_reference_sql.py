@@ -8,7 +8,7 @@ from tests.oracle import duck, spark_rows, sql_rows
 
 # Summaries stamp rows with the emission time, which is not fixed.
 _EMITTED = {"traffic_window", "page_visitors_window", "login_window", "sku_order_window",
-            "province_order_window", "register_window", "paying_users_window", "cart_users_window"}
+            "province_order_window", "register_window", "paying_users_window", "cart_users_window", "refund_window"}
 
 
 def _check(spark, folder, name, sql):
