@@ -23,10 +23,15 @@ def window_start_ms(event_ms: Column, size_seconds: int = settings.WINDOW_SECOND
     return (F.floor(event_ms / F.lit(size)) * F.lit(size)).cast("bigint")
 
 
+def seconds_to_ms(seconds: Column) -> Column:
+    """Epoch seconds as epoch ms; null instead of an overflow error."""
+    return F.try_multiply(seconds.cast("bigint"), F.lit(1000).cast("bigint"))
+
+
 def utc_wall(ms: Column) -> Column:
-    """UTC wall-clock time (``timestamp_ntz``) of an epoch-ms instant."""
-    secs = ms.cast("decimal(20,0)") / F.lit(1000)
-    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
+    """UTC wall-clock time (``timestamp_ntz``) of an epoch-ms instant; null when out of range."""
+    secs = ms.try_cast("decimal(20,0)") / F.lit(1000)
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(secs=secs.try_cast("decimal(18,6)"))
 
 
 def label(ms: Column, zone: str = "UTC") -> Column:

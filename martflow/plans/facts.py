@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martflow import settings
 from martflow.functions.relational import (arrival_order, broadcast_if_small, first_arrival_desc,
                                           first_copy, latest)
-from martflow.functions.timefmt import text_date
+from martflow.functions.timefmt import seconds_to_ms, text_date
 from martflow.sources.changes import amount, d, entity, o, quantity
 
 ARRIVAL = arrival_order()
@@ -262,4 +262,4 @@ def order_measures(details: DataFrame) -> DataFrame:
         F.coalesce("split_activity_amount", zero).alias("activity_amount"),
         F.coalesce("split_coupon_amount", zero).alias("coupon_amount"),
         F.col("split_total_amount").alias("order_amount"),
-        (F.col("ts") * 1000).alias("ts_ms"), *ARRIVAL)
+        (seconds_to_ms(F.col("ts"))).alias("ts_ms"), *ARRIVAL)

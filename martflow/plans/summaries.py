@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow import settings
 from martflow.functions.relational import arrival_order
-from martflow.functions.timefmt import window_start_ms
+from martflow.functions.timefmt import seconds_to_ms, window_start_ms
 from martflow.operators import catalogue as cat
 from martflow.operators.eventtime import mark_late, stamp_windows, tumble
 from martflow.operators.sequence import first_of_day, first_ever, returning_flags, session_start
@@ -136,7 +136,7 @@ def register_window(signups: DataFrame) -> DataFrame:
 
 def cart_users_window(adds: DataFrame) -> DataFrame:
     """Users adding to a cart for the first time that day."""
-    rows = adds.withColumn("ts_ms", F.col("ts") * 1000)
+    rows = adds.withColumn("ts_ms", seconds_to_ms(F.col("ts")))
     flagged = first_of_day(rows, "user_id", "ts_ms", ["ts", *ARRIVAL], POSITION)
     kept = mark_late(flagged, "ts_ms").filter(~F.col("late") & (F.col("first_of_day") == 1))
     out = tumble(kept, "ts_ms", [], [F.count(F.lit(1)).alias("cart_add_uu_ct")])
@@ -150,7 +150,7 @@ def first_payments(pays: DataFrame) -> DataFrame:
 
 def paying_users_window(pays: DataFrame) -> DataFrame:
     """Users paying for the first time that day, and for the first time ever."""
-    rows = first_payments(pays).withColumn("ts_ms", F.col("ts") * 1000)
+    rows = first_payments(pays).withColumn("ts_ms", seconds_to_ms(F.col("ts")))
     flagged = first_of_day(rows, "user_id", "ts_ms", ["ts", *ARRIVAL, "order_detail_id"], ["order_detail_id"])
     marked = mark_late(flagged, "ts_ms", order=[*ARRIVAL, "order_detail_id"])
     kept = marked.filter(~F.col("late") & (F.col("first_of_day") == 1))
@@ -160,7 +160,7 @@ def paying_users_window(pays: DataFrame) -> DataFrame:
 
 
 def _on_time_ms(rows: DataFrame, order=None) -> DataFrame:
-    r = rows.withColumn("ts_ms", F.col("ts") * 1000)
+    r = rows.withColumn("ts_ms", seconds_to_ms(F.col("ts")))
     return mark_late(r, "ts_ms", order=order).filter(~F.col("late"))
 
 
@@ -195,7 +195,7 @@ def province_order_window(details: DataFrame, catalogue: DataFrame) -> DataFrame
 
 def order_counts_by_province(details: DataFrame) -> DataFrame:
     """Exact distinct orders per province and window; no lateness rule."""
-    r = details.withColumn("ts_ms", F.col("ts") * 1000)
+    r = details.withColumn("ts_ms", seconds_to_ms(F.col("ts")))
     out = tumble(r, "ts_ms", ["province_id"], [F.count_distinct("order_id").alias("order_count")], stamp=False)
     return out.select("stt", "edt", "province_id", F.col("order_count").cast("bigint"))
 
