@@ -113,11 +113,6 @@ def mark_late(df: DataFrame, event_ms: str, window_seconds: int = settings.WINDO
             .withColumn("late", F.coalesce(end <= F.col("watermark_ms"), F.lit(False))))
 
 
-def on_time(df: DataFrame, event_ms: str, **kw) -> DataFrame:
-    """Rows that are not late, with ``window_start_ms``."""
-    return mark_late(df, event_ms, **kw).filter(~F.col("late")).drop("late", "watermark_ms")
-
-
 def tumble(df: DataFrame, event_ms: str, keys: Sequence[str], measures: Sequence,
            window_seconds: int = settings.WINDOW_SECONDS, zone: str = "UTC",
            stamp: bool = True) -> DataFrame:

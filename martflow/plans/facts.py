@@ -37,15 +37,15 @@ def date_of(text: Column) -> Column:
     return text_date(text)
 
 
-def names(dic: DataFrame, code_col: str, name_col: str, how: str) -> tuple[DataFrame, Column]:
-    """The dictionary as a join side for ``code_col``; ``how`` is inner or left."""
+def names(dic: DataFrame, code_col: str, name_col: str) -> tuple[DataFrame, Column]:
+    """The dictionary as a (size-checked broadcast) join side for ``code_col``."""
     side = broadcast_if_small(dic.select(F.col("dic_code").alias(f"_{code_col}_code"),
                                          F.col("dic_name").alias(name_col)))
     return side, F.col(code_col) == F.col(f"_{code_col}_code")
 
 
 def lookup_name(df: DataFrame, dic: DataFrame, code_col: str, name_col: str, how: str = "inner") -> DataFrame:
-    side, cond = names(dic, code_col, name_col, how)
+    side, cond = names(dic, code_col, name_col)
     return df.join(side, cond, how).drop(f"_{code_col}_code")
 
 
