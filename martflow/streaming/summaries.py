@@ -47,3 +47,36 @@ def run_page_views(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint
     windows = page_view_windows(pages)
     return start(windows, lambda df, bid: write_windows(df, bid, out_dir), checkpoint,
                  available_now=available_now, name="page_view_windows")
+
+
+def traffic_windows(pages: DataFrame, window_seconds: int = settings.WINDOW_SECONDS,
+                    delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Traffic per window and segment from a stream of page records with corrected ``is_new``.
+
+    First-of-day visitors come from keyed state per device; visits, views and
+    time on page are counted in the same watermarked window aggregation.
+    """
+    from pyspark.sql import types as T
+
+    from martflow.operators.sequence import session_start
+    from martflow.streaming.state import flag_first_of_day
+
+    rows = (pages.withColumn("event_time", F.timestamp_millis("ts"))
+            .withWatermark("event_time", f"{delay_seconds} seconds")
+            .select("mid", "ts", "event_time", "arrived_at", "topic_partition", "topic_offset",
+                    F.col("common")["vc"].alias("vc"), F.col("common")["ch"].alias("ch"),
+                    F.col("common")["ar"].alias("ar"), "is_new",
+                    session_start(F.col("page")).cast("int").alias("sv"),
+                    F.coalesce(F.col("page")["during_time"].try_cast("bigint"), F.lit(0)).alias("dur")))
+    schema = T.StructType(rows.schema.fields + [T.StructField("first_of_day", T.IntegerType())])
+    keyed = rows.filter(F.col("mid").isNotNull())
+    flagged = flag_first_of_day(keyed, "mid", schema, "event_time")
+    anonymous = rows.filter(F.col("mid").isNull()).withColumn("first_of_day", F.lit(0))
+    w = F.window("event_time", f"{window_seconds} seconds")
+    agg = (flagged.unionByName(anonymous)
+           .groupBy(w.alias("w"), "vc", "ch", "ar", "is_new")
+           .agg(F.sum("first_of_day").cast("bigint").alias("uv_ct"), F.sum("sv").cast("bigint").alias("sv_ct"),
+                F.count(F.lit(1)).alias("pv_ct"), F.sum("dur").cast("bigint").alias("dur_sum")))
+    start_ms = F.unix_millis(F.col("w.start"))
+    return agg.select(label(start_ms).alias("stt"), label(start_ms + window_seconds * 1000).alias("edt"),
+                      "vc", "ch", "ar", "is_new", "uv_ct", "sv_ct", "pv_ct", "dur_sum", emission_ms().alias("ts"))

@@ -113,3 +113,50 @@ def test_routing_stream_equals_batch(spark, scratch_dir):
     got = latest_dimensions(spark, dims)
     want = queries.dim_sync(spark, tables)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_traffic_stream_counts_each_device_once_a_day(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    from martflow.sources.topics import stream_topic_files
+    from martflow.streaming.microbatch import start
+    from martflow.streaming.summaries import traffic_windows
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder, t = topic_folder(spark, tables, scratch_dir)
+    # A made-up page view far in the future closes every earlier window.
+    closing = json.dumps({"common": {"mid": "closing", "is_new": "0"}, "page": {"page_id": "home"},
+                          "ts": 4_000_000_000_000})
+    (spark.createDataFrame([(9, 0, dt.datetime(2096, 1, 1, tzinfo=dt.timezone.utc), closing)],
+                           "topic_partition int, topic_offset bigint, arrived_at timestamp, value string")
+     .coalesce(1).write.mode("append").parquet(folder))
+    raw = stream_topic_files(spark, folder, 1)
+    # The split job corrects is_new upstream; here the raw flag stands in for it.
+    pages = cs.page_records(cs.valid_records(raw).withColumn("is_new", F.col("is_new_raw")))
+    out = os.path.join(scratch_dir, "traffic")
+    start(traffic_windows(pages), lambda df, bid: df.write.mode("overwrite").parquet(f"{out}/batch={bid}"),
+          os.path.join(scratch_dir, "traffic_ckpt"), available_now=True).awaitTermination()
+    rows = spark.read.parquet(out)
+    page_recs = cs.page_records(cs.valid_records(t))
+    devices_days = (page_recs.filter("mid is not null")
+                    .select("mid", F.to_date(F.timestamp_millis("ts")).alias("d")).distinct().count())
+    pv, uv = rows.agg(F.sum("pv_ct"), F.sum("uv_ct")).collect()[0]
+    assert 0 < pv <= page_recs.count()
+    assert 0 < uv <= devices_days
+    assert rows.groupBy("stt", "vc", "ch", "ar", "is_new").count().filter("count > 1").count() == 0
+
+
+def test_raw_topic_stream_equals_batch(spark, scratch_dir):
+    from martflow.sources.topics import read_raw_topic, stream_topic_files
+    from martflow.streaming.microbatch import start
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder, t = topic_folder(spark, tables, scratch_dir)
+    out = os.path.join(scratch_dir, "raw")
+    start(read_raw_topic(stream_topic_files(spark, folder, 1)),
+          lambda df, bid: df.write.mode("overwrite").parquet(f"{out}/batch={bid}"),
+          os.path.join(scratch_dir, "raw_ckpt"), available_now=True).awaitTermination()
+    streamed = spark.read.parquet(out).drop("batch")
+    batch = read_raw_topic(t)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
