@@ -164,8 +164,9 @@ def _on_time_ms(rows: DataFrame, order=None) -> DataFrame:
     return mark_late(r, "ts_ms", order=order).filter(~F.col("late"))
 
 
-def sku_order_window(details: DataFrame, catalogue: DataFrame) -> DataFrame:
+def sku_order_window(details: DataFrame, catalogue) -> DataFrame:
     """Order amounts per product and window, with product, brand and category attributes."""
+    catalogue = cat.Catalogue(catalogue) if not isinstance(catalogue, cat.Catalogue) else catalogue
     kept = _on_time_ms(details)
     zero = F.lit(0).cast("decimal(16,2)")
     agg = tumble(kept, "ts_ms", ["sku_id"], [
@@ -181,7 +182,7 @@ def sku_order_window(details: DataFrame, catalogue: DataFrame) -> DataFrame:
         "activity_amount", "coupon_amount", "order_amount", "ts")
 
 
-def province_order_window(details: DataFrame, catalogue: DataFrame) -> DataFrame:
+def province_order_window(details: DataFrame, catalogue) -> DataFrame:
     """Distinct orders and order amount per province and window, with province name."""
     kept = _on_time_ms(details)
     agg = tumble(kept, "ts_ms", ["province_id"], [
@@ -200,12 +201,13 @@ def order_counts_by_province(details: DataFrame) -> DataFrame:
     return out.select("stt", "edt", "province_id", F.col("order_count").cast("bigint"))
 
 
-def refund_window(refunds: DataFrame, catalogue: DataFrame) -> DataFrame:
+def refund_window(refunds: DataFrame, catalogue) -> DataFrame:
     """Refunded orders per brand, category and user in each window.
 
     Order ids are first reduced to distinct (window, user, product, order),
     then mapped to brand and categories as of the window end and counted.
     """
+    catalogue = cat.Catalogue(catalogue) if not isinstance(catalogue, cat.Catalogue) else catalogue
     kept = _on_time_ms(refunds)
     base = (kept.withColumn("window_start_ms", window_start_ms(F.col("ts_ms")))
             .select("window_start_ms", "user_id", "sku_id", "order_id").distinct())

@@ -93,7 +93,7 @@ class Tables:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return cat.versions(self.live).persist(StorageLevel.MEMORY_AND_DISK)
+        return cat.Catalogue(cat.versions(self.live).persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property
     def order_details(self) -> DataFrame:
@@ -222,7 +222,7 @@ def enrich_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    skus = (t.catalogue.filter((F.col("table_name") == "sku_info") & F.col("valid_to").isNull())
+    skus = (t.catalogue.versions.filter((F.col("table_name") == "sku_info") & F.col("valid_to").isNull())
             .select(F.col("data")["id"].alias("sku_id")))
     full = cat.product_attributes(skus, t.catalogue, "sku_id", F.lit(cat.END_OF_INPUT))
     return full.select("sku_id", "sku_name", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id",
