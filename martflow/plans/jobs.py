@@ -91,3 +91,39 @@ def write_dimensions(contents: DataFrame, path: str) -> None:
     """Store dimension rows by ``sink_table``; each written table is replaced whole."""
     (contents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sink_table").parquet(path))
+
+
+def sync_dimension_catalog(spark: SparkSession, tables: DataFrame, database: str, location: str) -> list[str]:
+    """Create, drop and re-create dimension tables in the catalog to match the dimension rules.
+
+    ``tables`` is the rule-derived list (``operators.routing.dimension_tables``):
+    one row per table with its columns, key and the time of its latest rule
+    create or update. A table is created when missing, dropped when its rule
+    is gone, and dropped and re-created (empty) when its rule changed after
+    the table was made. Tables are Parquet under ``location``, every column
+    text. Returns the statements run. Only this small rule-derived list is
+    read on the driver.
+    """
+    wanted = {r.sink_table: r for r in tables.collect()}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    existing = {}
+    for t in spark.catalog.listTables(database):
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {database}.{t.name}").collect()}
+        if "martflow.rule_changed_at" in props:
+            existing[t.name] = props["martflow.rule_changed_at"]
+    statements = []
+    for name in sorted(existing):
+        if name not in wanted or existing[name] != str(wanted[name].created_at):
+            statements.append(f"DROP TABLE IF EXISTS {database}.{name}")
+    for name, rule in sorted(wanted.items()):
+        if name in existing and existing[name] == str(rule.created_at):
+            continue
+        cols = ", ".join(f"`{c}` STRING" for c in rule.columns if c)
+        statements.append(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
+            f"LOCATION '{location.rstrip('/')}/{name}/{uuid.uuid4().hex}' "
+            f"TBLPROPERTIES ('martflow.primary_key' = '{rule.primary_key}', "
+            f"'martflow.rule_changed_at' = '{rule.created_at}')")
+    for stmt in statements:
+        spark.sql(stmt)
+    return statements

@@ -36,3 +36,24 @@ def test_keyed_writer(spark, scratch_dir):
     write_keyed(log, path, 3)
     write_keyed(log, path, 3)
     assert spark.read.parquet(path).count() == log.count()
+
+
+def test_dimension_catalog_follows_rules(spark, scratch_dir):
+    import datetime as dt
+
+    tables_df = spark.createDataFrame(
+        [("dim_a", ["id", "name"], "id", dt.datetime(2026, 11, 1)), ("dim_b", ["id"], "id", dt.datetime(2026, 11, 1))],
+        "sink_table string, columns array<string>, primary_key string, created_at timestamp")
+    from martflow.plans.jobs import sync_dimension_catalog
+
+    first = sync_dimension_catalog(spark, tables_df, "dims_test", os.path.join(scratch_dir, "dims"))
+    assert sum(s.startswith("CREATE") for s in first) == 2
+    assert sync_dimension_catalog(spark, tables_df, "dims_test", os.path.join(scratch_dir, "dims")) == []
+    # dim_a's rule changed, dim_b's rule was deleted.
+    changed = spark.createDataFrame([("dim_a", ["id", "name", "x"], "id", dt.datetime(2026, 11, 6))],
+                                    "sink_table string, columns array<string>, primary_key string, created_at timestamp")
+    stmts = sync_dimension_catalog(spark, changed, "dims_test", os.path.join(scratch_dir, "dims"))
+    assert {s.split()[0] for s in stmts} == {"DROP", "CREATE"}
+    names = {t.name for t in spark.catalog.listTables("dims_test")}
+    assert names == {"dim_a"}
+    assert [c.name for c in spark.catalog.listColumns("dims_test.dim_a")] == ["id", "name", "x"]
