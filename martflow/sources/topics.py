@@ -45,17 +45,38 @@ def read_raw_topic(topic: DataFrame) -> DataFrame:
     return topic.select(*TOPIC_COLUMNS).filter(F.col("value").isNotNull())
 
 
-def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       starting: str = "earliest", start_marker: str | None = None) -> DataFrame:
     """A stored topic folder as a stream of new files.
 
-    On first start every file present is read (earliest); after a restart
-    the checkpoint of the consuming query resumes after the last committed
-    file.
+    ``starting='earliest'`` reads every record present on first start.
+    ``starting='latest'`` skips records that arrived before the query first
+    started: that instant is kept in ``start_marker`` (a folder next to the
+    query's checkpoint), written on first start and read back on restarts.
+    After a restart the checkpoint resumes after the last committed file.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*TOPIC_COLUMNS)
+    stream = reader.parquet(path).select(*TOPIC_COLUMNS)
+    if starting == "latest":
+        if not start_marker:
+            raise ValueError("starting='latest' needs a start_marker folder")
+        stream = stream.filter(F.col("arrived_at") >= F.lit(first_start(spark, start_marker)))
+    elif starting != "earliest":
+        raise ValueError(f"unknown starting position: {starting}")
+    return stream
+
+
+def first_start(spark: SparkSession, marker: str):
+    """The instant a query first started, recorded once in ``marker``."""
+    try:
+        return spark.read.json(marker).collect()[0]["started_at"]
+    except Exception:
+        pass
+    now = spark.sql("SELECT current_timestamp() AS started_at")
+    now.write.mode("errorifexists").json(marker)
+    return spark.read.schema("started_at timestamp").json(marker).collect()[0]["started_at"]
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "latest",

@@ -76,3 +76,21 @@ def run_order_detail(spark: SparkSession, topic_dir: str, dic: DataFrame, out_di
         batch.write.mode("overwrite").parquet(batch_path(out_dir, batch_id))
 
     return start(rows, write, checkpoint, available_now=available_now, name="order_detail")
+
+
+def run_cart_add(spark: SparkSession, topic_dir: str, dic: DataFrame, out_dir: str, checkpoint: str,
+                 available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Cart-add facts as a stream: each change is judged alone, so each batch is a batch job.
+
+    Facts of a batch are written as JSON text under the batch id; a replay
+    rewrites the same folder, so no fact is written twice.
+    """
+    from martflow.plans.facts import CART_ADD_COLUMNS, cart_add
+    from martflow.plans.jobs import write_batch_json
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        facts = cart_add(ch.read_change_feed(batch), dic).select(*CART_ADD_COLUMNS)
+        write_batch_json(facts, out_dir, batch_id)
+
+    return start(stream_topic_files(spark, topic_dir, max_files_per_trigger), write, checkpoint,
+                 available_now=available_now, name="cart_add")

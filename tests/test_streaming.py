@@ -160,3 +160,44 @@ def test_raw_topic_stream_equals_batch(spark, scratch_dir):
     streamed = spark.read.parquet(out).drop("batch")
     batch = read_raw_topic(t)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_cart_add_stream_equals_batch(spark, scratch_dir):
+    from martflow import queries
+    from martflow.streaming.facts import run_cart_add
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = change_folder(spark, tables, scratch_dir)
+    dic = spark.read.parquet(f"{tables}/base_dic.parquet")
+    out, ckpt = os.path.join(scratch_dir, "carts"), os.path.join(scratch_dir, "carts_ckpt")
+    for _ in range(2):
+        run_cart_add(spark, folder, dic, out, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+    batch = queries.cart_add(spark, tables)
+    streamed = spark.read.schema(batch.schema).json(out).select(*batch.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_latest_start_skips_earlier_records(spark, scratch_dir):
+    from martflow.sources.topics import stream_topic_files
+    from martflow.streaming.microbatch import start
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder, t = topic_folder(spark, tables, scratch_dir)
+    out, ckpt = os.path.join(scratch_dir, "late_out"), os.path.join(scratch_dir, "late_ckpt")
+    marker = ckpt + "_started"
+
+    def run():
+        stream = stream_topic_files(spark, folder, 1, starting="latest", start_marker=marker)
+        start(stream, lambda df, bid: df.write.mode("overwrite").parquet(f"{out}/batch={bid}"), ckpt,
+              available_now=True).awaitTermination()
+
+    run()
+    assert spark.read.parquet(out).count() == 0
+    import datetime as dt
+
+    # A made-up record arriving after the first start is read on the next run.
+    fresh = [(5, 1, dt.datetime(2096, 1, 1, tzinfo=dt.timezone.utc), '{"common":{},"ts":1}')]
+    (spark.createDataFrame(fresh, "topic_partition int, topic_offset bigint, arrived_at timestamp, value string")
+     .coalesce(1).write.mode("append").parquet(folder))
+    run()
+    assert [r.topic_partition for r in spark.read.parquet(out).collect()] == [5]
