@@ -12,6 +12,7 @@ def statuses(spark, values):
 
 
 def test_reject_reasons(spark):
+    # Broken and odd records made up for the test.
     values = [
         None, "", "   ", "{bad", "[1]", "null", '"text"', '﻿{"common":{},"ts":1}',
         '{"common":{},"ts":1} trailing', '{"common":{},"ts":1}{"x":2}', "{'common':{},'ts':1}",

@@ -4,6 +4,7 @@ from martflow.plans import facts
 from martflow.sources import changes as ch
 from tests.build import change, topic
 
+# Dictionary rows and changes below are made up for the tests.
 DIC = [("2401", "user search", "24"), ("1101", "wallet", "11"), ("1301", "quality", "13"),
        ("1501", "refund only", "15")]
 

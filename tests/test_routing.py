@@ -9,6 +9,7 @@ from martflow.sources import rules as rl
 from tests.build import at, change, topic
 
 
+# Rules and changes in this module are made up for the tests.
 def rule(source_table, source_type, sink_table, sink_type, columns, extend=None, pk="id"):
     return {"source_table": source_table, "source_type": source_type, "sink_table": sink_table,
             "sink_type": sink_type, "sink_columns": columns, "sink_pk": pk, "sink_extend": extend}
