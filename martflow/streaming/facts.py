@@ -31,6 +31,8 @@ def order_detail_stream(live: DataFrame, dic: DataFrame, bound: int = settings.O
                         delay: str = "15 minutes") -> DataFrame:
     """Order-line fact rows from a stream of live changes (one row per line and match).
 
+    The watermarked line time ``et`` is kept, so aggregations downstream can window on it.
+
     ``delay`` is how late a change may arrive and still join; it bounds the
     join state kept per side.
     """
@@ -56,7 +58,7 @@ def order_detail_stream(live: DataFrame, dic: DataFrame, bound: int = settings.O
         F.col("o_province_id").alias("province_id"), "activity_id", "activity_rule_id", "coupon_id",
         text_date(F.col("create_time")).alias("date_id"), "create_time", "source_id", "source_type",
         "source_type_name", "sku_num", original.alias("split_original_amount"), "split_activity_amount",
-        "split_coupon_amount", "split_total_amount", "ts", "a_ts", "c_ts", *arrival_order())
+        "split_coupon_amount", "split_total_amount", "ts", "a_ts", "c_ts", "et", *arrival_order())
 
 
 def compact(log: DataFrame) -> DataFrame:

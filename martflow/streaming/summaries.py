@@ -80,3 +80,60 @@ def traffic_windows(pages: DataFrame, window_seconds: int = settings.WINDOW_SECO
     start_ms = F.unix_millis(F.col("w.start"))
     return agg.select(label(start_ms).alias("stt"), label(start_ms + window_seconds * 1000).alias("edt"),
                       "vc", "ch", "ar", "is_new", "uv_ct", "sv_ct", "pv_ct", "dur_sum", emission_ms().alias("ts"))
+
+
+def sku_order_windows(detail_rows: DataFrame, window_seconds: int = settings.WINDOW_SECONDS) -> DataFrame:
+    """Order amounts per product and window from a stream of order-line rows.
+
+    ``detail_rows`` is the output of ``streaming.facts.order_detail_stream``
+    (watermarked on the line time ``et``). One row per line is kept before
+    summing: a line joined to several activities or coupons repeats its amounts.
+    """
+    zero = F.lit(0).cast("decimal(16,2)")
+    one_per_line = detail_rows.dropDuplicatesWithinWatermark(["id"])
+    agg = (one_per_line.groupBy(F.window("et", f"{window_seconds} seconds").alias("w"), "sku_id")
+           .agg(F.sum("split_original_amount").cast("decimal(38,2)").alias("original_amount"),
+                F.sum(F.coalesce("split_activity_amount", zero)).cast("decimal(38,2)").alias("activity_amount"),
+                F.sum(F.coalesce("split_coupon_amount", zero)).cast("decimal(38,2)").alias("coupon_amount"),
+                F.sum("split_total_amount").cast("decimal(38,2)").alias("order_amount")))
+    return agg.select(F.unix_millis(F.col("w.start")).alias("window_start_ms"), "sku_id", "original_amount",
+                      "activity_amount", "coupon_amount", "order_amount")
+
+
+def write_sku_windows(batch: DataFrame, batch_id: int, catalogue, out_dir: str,
+                      window_seconds: int = settings.WINDOW_SECONDS) -> None:
+    """Enrich one batch of closed product windows as of their end and write it by window date."""
+    from martflow.operators import catalogue as cat
+
+    edt_seconds = (F.col("window_start_ms") + F.lit(window_seconds * 1000)) / 1000
+    full = cat.product_attributes(batch, catalogue, "sku_id", edt_seconds)
+    out = full.select(
+        label(F.col("window_start_ms")).alias("stt"), label(F.col("window_start_ms") + window_seconds * 1000).alias("edt"),
+        F.col("tm_id").alias("trademark_id"), F.col("tm_name").alias("trademark_name"), "category1_id",
+        "category1_name", "category2_id", "category2_name", "category3_id", "category3_name", "sku_id", "sku_name",
+        "spu_id", "spu_name", "original_amount", "activity_amount", "coupon_amount", "order_amount",
+        emission_ms().alias("ts"))
+    write_windows(out, batch_id, out_dir)
+
+
+def run_sku_orders(spark: SparkSession, topic_dir: str, dic: DataFrame, out_dir: str, checkpoint: str,
+                   available_now: bool = False, max_files_per_trigger: int | None = None,
+                   delay: str = "15 minutes") -> StreamingQuery:
+    """Start the product-sales summary over a change-feed topic folder.
+
+    The catalogue is rebuilt from the stored change feed for every batch, so
+    product renames and moves are seen as of each window's end.
+    """
+    from martflow.operators import catalogue as cat
+    from martflow.sources import changes as ch
+    from martflow.sources.topics import read_topic
+    from martflow.streaming.facts import order_detail_stream
+
+    live = ch.live_changes(ch.read_change_feed(stream_topic_files(spark, topic_dir, max_files_per_trigger)))
+    windows = sku_order_windows(order_detail_stream(live, dic, delay=delay))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = ch.live_changes(ch.read_change_feed(read_topic(spark, topic_dir)))
+        write_sku_windows(batch, batch_id, cat.Catalogue(cat.versions(stored)), out_dir)
+
+    return start(windows, write, checkpoint, available_now=available_now, name="sku_order_windows")

@@ -201,3 +201,35 @@ def test_latest_start_skips_earlier_records(spark, scratch_dir):
      .coalesce(1).write.mode("append").parquet(folder))
     run()
     assert [r.topic_partition for r in spark.read.parquet(out).collect()] == [5]
+
+
+def test_sku_order_stream_sums_every_line_once(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    from martflow import queries
+    from martflow.streaming.summaries import run_sku_orders
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = change_folder(spark, tables, scratch_dir)
+    # Made-up closing changes far in the future flush every join and window.
+    far = 4_000_000_000
+    closing = [("order_info", {"id": "closing", "user_id": "0"}),
+               ("order_detail", {"id": "closing", "order_id": "closing", "source_type": "2401", "sku_id": "closing"}),
+               ("order_detail_activity", {"id": "closing", "order_detail_id": "closing"}),
+               ("order_detail_coupon", {"id": "closing", "order_detail_id": "closing"})]
+    rows = [(9, i, dt.datetime(2096, 1, 1, tzinfo=dt.timezone.utc),
+             json.dumps({"database": "shop_oltp", "table": t, "type": "insert", "ts": far + i, "data": d}))
+            for i, (t, d) in enumerate(closing)]
+    (spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, arrived_at timestamp, value string")
+     .coalesce(1).write.mode("append").parquet(folder))
+    dic = spark.read.parquet(f"{tables}/base_dic.parquet")
+    out, ckpt = os.path.join(scratch_dir, "sku"), os.path.join(scratch_dir, "sku_ckpt")
+    run_sku_orders(spark, folder, dic, out, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(out).filter("sku_id <> 'closing'")
+    lines = queries.order_detail(spark, tables)
+    want = lines.agg(F.sum("split_total_amount")).collect()[0][0]
+    assert got.agg(F.sum("order_amount")).collect()[0][0] == want
+    assert got.groupBy("stt", "sku_id").count().filter("count > 1").count() == 0
+    named = got.filter("sku_name is not null").count()
+    assert named > 0
