@@ -27,9 +27,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 class FirstOfDay(StatefulProcessor):
+    """With ``back_after_days``, also sets ``is_back`` on a first row whose day is
+    that many days or more after the key's previous day."""
+
     def __init__(self, ts_col: str = "ts", order: tuple[str, ...] = ("arrived_at", "topic_partition", "topic_offset"),
-                 flag: str = "first_of_day"):
+                 flag: str = "first_of_day", back_after_days: int | None = None):
         self.ts_col, self.order, self.flag = ts_col, list(order), flag
+        self.back_after_days = back_after_days
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last_day = handle.getValueState("last_day", "day long")
@@ -37,29 +41,38 @@ class FirstOfDay(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values([self.ts_col, *self.order], kind="stable")
         last = self.last_day.get()[0] if self.last_day.exists() else None
-        flags = []
+        flags, back = [], []
         for ts in batch[self.ts_col].tolist():
             day = ts // _DAY_MS
             if last is None or day > last:
                 flags.append(1)
+                back.append(int(last is not None and self.back_after_days is not None
+                                and day - last >= self.back_after_days))
                 last = day
             else:
                 flags.append(0)
+                back.append(0)
         if last is not None:
             self.last_day.update((int(last),))
-        yield batch.assign(**{self.flag: flags})
+        out = batch.assign(**{self.flag: flags})
+        if self.back_after_days is not None:
+            out = out.assign(is_back=back)
+        yield out
 
     def close(self) -> None:
         pass
 
 
-def flag_first_of_day(rows: DataFrame, key: str, output_schema, event_time: str) -> DataFrame:
-    """Streaming ``first_of_day`` per ``key`` (rows must carry ``ts`` in ms and arrival columns).
+def flag_first_of_day(rows: DataFrame, key, output_schema, event_time: str,
+                      back_after_days: int | None = None) -> DataFrame:
+    """Streaming ``first_of_day`` per ``key`` (a column or a list of them); rows carry ``ts`` in ms and arrival columns.
 
     ``event_time`` names a watermarked timestamp column that is passed on, so
     window aggregations downstream keep their watermark.
     """
     rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return rows.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=FirstOfDay(), outputStructType=output_schema, outputMode="Append",
+    keys = [key] if isinstance(key, str) else list(key)
+    return rows.groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=FirstOfDay(back_after_days=back_after_days), outputStructType=output_schema,
+        outputMode="Append",
         timeMode="None", eventTimeColumnName=event_time)

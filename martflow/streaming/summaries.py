@@ -137,3 +137,52 @@ def run_sku_orders(spark: SparkSession, topic_dir: str, dic: DataFrame, out_dir:
         write_sku_windows(batch, batch_id, cat.Catalogue(cat.versions(stored)), out_dir)
 
     return start(windows, write, checkpoint, available_now=available_now, name="sku_order_windows")
+
+
+def _page_rows(pages: DataFrame, delay_seconds: int) -> DataFrame:
+    return (pages.withColumn("event_time", F.timestamp_millis("ts"))
+            .withWatermark("event_time", f"{delay_seconds} seconds"))
+
+
+def page_visitor_windows(pages: DataFrame, window_seconds: int = settings.WINDOW_SECONDS,
+                         delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Devices seen for the first time that day on the home page and on a product page, per window."""
+    from pyspark.sql import types as T
+
+    from martflow.streaming.state import flag_first_of_day
+
+    rows = (_page_rows(pages, delay_seconds)
+            .select("mid", F.col("page")["page_id"].alias("page_id"), "ts", "event_time", "arrived_at",
+                    "topic_partition", "topic_offset")
+            .filter(F.col("page_id").isin("home", "good_detail") & F.col("mid").isNotNull()))
+    schema = T.StructType(rows.schema.fields + [T.StructField("first_of_day", T.IntegerType())])
+    firsts = flag_first_of_day(rows, ["mid", "page_id"], schema, "event_time").filter("first_of_day = 1")
+    agg = (firsts.groupBy(F.window("event_time", f"{window_seconds} seconds").alias("w"))
+           .agg(F.sum((F.col("page_id") == "home").cast("int")).cast("bigint").alias("home_uv_ct"),
+                F.sum((F.col("page_id") == "good_detail").cast("int")).cast("bigint").alias("good_detail_uv_ct")))
+    start_ms = F.unix_millis(F.col("w.start"))
+    return agg.select(label(start_ms).alias("stt"), label(start_ms + window_seconds * 1000).alias("edt"),
+                      "home_uv_ct", "good_detail_uv_ct", emission_ms().alias("ts"))
+
+
+def login_windows(pages: DataFrame, window_seconds: int = settings.WINDOW_SECONDS,
+                  delay_seconds: int = settings.WATERMARK_DELAY_SECONDS,
+                  gap_days: int = settings.RETURN_GAP_DAYS) -> DataFrame:
+    """Users logging in for the first time that day, and those back after ``gap_days`` or more, per window."""
+    from pyspark.sql import types as T
+
+    from martflow.streaming.state import flag_first_of_day
+
+    last = F.col("page")["last_page_id"]
+    rows = (_page_rows(pages, delay_seconds)
+            .filter(F.col("common")["uid"].isNotNull() & (last.isNull() | (last == "login")))
+            .select(F.col("common")["uid"].alias("uid"), "ts", "event_time", "arrived_at",
+                    "topic_partition", "topic_offset"))
+    schema = T.StructType(rows.schema.fields + [T.StructField("first_of_day", T.IntegerType()),
+                                                T.StructField("is_back", T.IntegerType())])
+    firsts = flag_first_of_day(rows, "uid", schema, "event_time", back_after_days=gap_days).filter("first_of_day = 1")
+    agg = (firsts.groupBy(F.window("event_time", f"{window_seconds} seconds").alias("w"))
+           .agg(F.sum("is_back").cast("bigint").alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")))
+    start_ms = F.unix_millis(F.col("w.start"))
+    return agg.select(label(start_ms).alias("stt"), label(start_ms + window_seconds * 1000).alias("edt"),
+                      "back_ct", "uu_ct", emission_ms().alias("ts"))

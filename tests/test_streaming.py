@@ -233,3 +233,44 @@ def test_sku_order_stream_sums_every_line_once(spark, scratch_dir):
     assert got.groupBy("stt", "sku_id").count().filter("count > 1").count() == 0
     named = got.filter("sku_name is not null").count()
     assert named > 0
+
+
+def _closed_page_folder(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder, t = topic_folder(spark, tables, scratch_dir)
+    # A made-up page view far in the future closes every earlier window.
+    closing = json.dumps({"common": {"mid": "closing", "is_new": "0"}, "page": {"page_id": "cart"},
+                          "ts": 4_000_000_000_000})
+    (spark.createDataFrame([(9, 0, dt.datetime(2096, 1, 1, tzinfo=dt.timezone.utc), closing)],
+                           "topic_partition int, topic_offset bigint, arrived_at timestamp, value string")
+     .coalesce(1).write.mode("append").parquet(folder))
+    return folder, t
+
+
+def test_visitor_and_login_streams(spark, scratch_dir):
+    from martflow import queries
+    from martflow.sources.topics import stream_topic_files
+    from martflow.streaming.microbatch import start
+    from martflow.streaming.summaries import login_windows, page_visitor_windows
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder, t = _closed_page_folder(spark, scratch_dir)
+    for name, build in (("visitors", page_visitor_windows), ("logins", login_windows)):
+        pages = cs.page_records(cs.valid_records(stream_topic_files(spark, folder, 1)))
+        out = os.path.join(scratch_dir, name)
+        start(build(pages), lambda df, bid, o=out: df.write.mode("overwrite").parquet(f"{o}/batch={bid}"),
+              os.path.join(scratch_dir, name + "_ckpt"), available_now=True).awaitTermination()
+    visitors = spark.read.parquet(os.path.join(scratch_dir, "visitors"))
+    firsts = queries.page_visitors_window(spark, tables)
+    got = visitors.agg(F.sum("home_uv_ct"), F.sum("good_detail_uv_ct")).collect()[0]
+    cap = (queries.filter_pages(spark, tables).filter("mid is not null")
+           .select("mid", "page_id", F.to_date(F.timestamp_millis("ts"))).distinct().count())
+    assert 0 < got[0] + got[1] <= cap and firsts.count() > 0
+    logins = spark.read.parquet(os.path.join(scratch_dir, "logins"))
+    uu = logins.agg(F.sum("uu_ct")).collect()[0][0]
+    user_days = queries.returning_user(spark, tables).filter("first_of_day = 1").count()
+    assert 0 < uu <= user_days
+    assert logins.groupBy("stt").count().filter("count > 1").count() == 0
