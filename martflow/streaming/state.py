@@ -64,7 +64,7 @@ class FirstOfDay(StatefulProcessor):
 
 
 def flag_first_of_day(rows: DataFrame, key, output_schema, event_time: str,
-                      back_after_days: int | None = None) -> DataFrame:
+                      back_after_days: int | None = None, ts_col: str = "ts") -> DataFrame:
     """Streaming ``first_of_day`` per ``key`` (a column or a list of them); rows carry ``ts`` in ms and arrival columns.
 
     ``event_time`` names a watermarked timestamp column that is passed on, so
@@ -73,6 +73,6 @@ def flag_first_of_day(rows: DataFrame, key, output_schema, event_time: str,
     rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     keys = [key] if isinstance(key, str) else list(key)
     return rows.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=FirstOfDay(back_after_days=back_after_days), outputStructType=output_schema,
+        statefulProcessor=FirstOfDay(ts_col=ts_col, back_after_days=back_after_days), outputStructType=output_schema,
         outputMode="Append",
         timeMode="None", eventTimeColumnName=event_time)

@@ -186,3 +186,43 @@ def login_windows(pages: DataFrame, window_seconds: int = settings.WINDOW_SECOND
     start_ms = F.unix_millis(F.col("w.start"))
     return agg.select(label(start_ms).alias("stt"), label(start_ms + window_seconds * 1000).alias("edt"),
                       "back_ct", "uu_ct", emission_ms().alias("ts"))
+
+
+def register_windows(live: DataFrame, window_seconds: int = settings.WINDOW_SECONDS,
+                     delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Sign-ups per window, timed by the user's creation time, from a stream of live changes."""
+    from martflow.functions.timefmt import text_time_ms
+    from martflow.sources import changes as ch
+
+    rows = (ch.entity(live, "user_info")
+            .withColumn("event_ms", text_time_ms(ch.d("create_time")))
+            .filter(F.col("event_ms").isNotNull())
+            .withColumn("event_time", F.timestamp_millis("event_ms"))
+            .withWatermark("event_time", f"{delay_seconds} seconds"))
+    agg = (rows.groupBy(F.window("event_time", f"{window_seconds} seconds").alias("w"))
+           .agg(F.count(F.lit(1)).alias("register_ct")))
+    start_ms = F.unix_millis(F.col("w.start"))
+    return agg.select(label(start_ms).alias("stt"), label(start_ms + window_seconds * 1000).alias("edt"),
+                      "register_ct", emission_ms().alias("ts"))
+
+
+def cart_user_windows(feed: DataFrame, dic: DataFrame, window_seconds: int = settings.WINDOW_SECONDS,
+                      delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Users adding to a cart for the first time that day, per window, from a stream of changes."""
+    from pyspark.sql import types as T
+
+    from martflow.plans.facts import cart_add
+    from martflow.streaming.state import flag_first_of_day
+
+    adds = (cart_add(feed, dic).filter(F.col("user_id").isNotNull())
+            .withColumn("ts_ms", F.col("ts") * 1000)
+            .withColumn("event_time", F.timestamp_seconds("ts"))
+            .withWatermark("event_time", f"{delay_seconds} seconds")
+            .select("user_id", "ts_ms", "event_time", "arrived_at", "topic_partition", "topic_offset"))
+    schema = T.StructType(adds.schema.fields + [T.StructField("first_of_day", T.IntegerType())])
+    firsts = flag_first_of_day(adds, "user_id", schema, "event_time", ts_col="ts_ms").filter("first_of_day = 1")
+    agg = (firsts.groupBy(F.window("event_time", f"{window_seconds} seconds").alias("w"))
+           .agg(F.count(F.lit(1)).alias("cart_add_uu_ct")))
+    start_ms = F.unix_millis(F.col("w.start"))
+    return agg.select(label(start_ms).alias("stt"), label(start_ms + window_seconds * 1000).alias("edt"),
+                      "cart_add_uu_ct", emission_ms().alias("ts"))

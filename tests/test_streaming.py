@@ -274,3 +274,43 @@ def test_visitor_and_login_streams(spark, scratch_dir):
     user_days = queries.returning_user(spark, tables).filter("first_of_day = 1").count()
     assert 0 < uu <= user_days
     assert logins.groupBy("stt").count().filter("count > 1").count() == 0
+
+
+def test_register_and_cart_user_streams(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    from martflow import queries
+    from martflow.sources import changes as ch
+    from martflow.sources.topics import stream_topic_files
+    from martflow.streaming.microbatch import start
+    from martflow.streaming.summaries import cart_user_windows, register_windows
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = change_folder(spark, tables, scratch_dir)
+    # Made-up closing changes far in the future close every earlier window.
+    closing = [("user_info", {"id": "closing", "create_time": "2096-01-01 00:00:00"}),
+               ("cart_info", {"id": "closing", "user_id": "closing", "sku_num": 1})]
+    rows = [(9, i, dt.datetime(2096, 1, 1, tzinfo=dt.timezone.utc),
+             json.dumps({"database": "shop_oltp", "table": t, "type": "insert", "ts": 3_976_300_800, "data": d}))
+            for i, (t, d) in enumerate(closing)]
+    (spark.createDataFrame(rows, "topic_partition int, topic_offset bigint, arrived_at timestamp, value string")
+     .coalesce(1).write.mode("append").parquet(folder))
+    dic = spark.read.parquet(f"{tables}/base_dic.parquet")
+    builds = {"signups": lambda feed: register_windows(ch.live_changes(feed)),
+              "carts": lambda feed: cart_user_windows(feed, dic)}
+    for name, build in builds.items():
+        feed = ch.read_change_feed(stream_topic_files(spark, folder, 1))
+        out = os.path.join(scratch_dir, name)
+        start(build(feed), lambda df, bid, o=out: df.write.mode("overwrite").parquet(f"{o}/batch={bid}"),
+              os.path.join(scratch_dir, name + "_ckpt"), available_now=True).awaitTermination()
+    signups = spark.read.parquet(os.path.join(scratch_dir, "signups"))
+    live = ch.live_changes(ch.read_change_feed(spark.read.parquet(f"{tables}/db_changes.parquet")))
+    all_signups = ch.entity(live, "user_info").count()
+    assert 0 < signups.agg(F.sum("register_ct")).collect()[0][0] <= all_signups
+    assert queries.register_window(spark, tables).count() > 0
+    carts = spark.read.parquet(os.path.join(scratch_dir, "carts"))
+    user_days = (queries.cart_add(spark, tables).filter("user_id is not null")
+                 .select("user_id", F.to_date(F.timestamp_seconds("ts"))).distinct().count())
+    assert 0 < carts.agg(F.sum("cart_add_uu_ct")).collect()[0][0] <= user_days
+    assert carts.groupBy("stt").count().filter("count > 1").count() == 0
