@@ -95,14 +95,19 @@ def _slice_words(row: int, data: np.ndarray, offsets: np.ndarray, separators: np
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    if len(data) < len(_POWERS[0]):
+    hashes = run_hashes(_BYTE_CODES[data], starts, ends)
+    return Words(row, hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run values[start:end]; equal runs have equal hashes wherever they begin."""
+    if len(values) < len(_POWERS[0]):
         powers, inverses = _POWERS
     else:
-        powers, inverses = _powers(_FACTOR, len(data)), _powers(_INVERSE, len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
-    return Words(row, hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
+        powers, inverses = _powers(_FACTOR, len(values)), _powers(_INVERSE, len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def shingle_hashes(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
