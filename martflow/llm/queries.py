@@ -4,13 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.llm.contamination import benchmark_leaks
+from martflow.llm.line_dedup import remove_repeated_passages
 from martflow.llm.near_duplicates import near_duplicates
+from martflow.llm.quality import quality_scores
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the multi-line passages that stand earlier in the corpus."""
+    return remove_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, and the one document to keep of each."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents quote, with place and similarity."""
+    return benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
