@@ -29,6 +29,8 @@ WINDOW = 3
 _REACH = WINDOW + 2
 # Where no clause ends, a line is folded after words whose hash is a multiple of this.
 _FOLD = 16
+# Rows whose texts are rewritten at a time.
+_PART = 256
 
 _CLAUSE_END = np.zeros(256, bool)
 _CLAUSE_END[list(b".,;:!?|")] = True
@@ -95,7 +97,7 @@ def _cut_sources(id_at: int, text_at: int):
                     for span in wanted[words.first_row + k].as_py():
                         chosen = range(begin + span["low"], min(begin + span["high"], end))
                         out.append((doc, span["low"], span["high"], [lines.text(i) for i in chosen]))
-                    if len(out) >= 2000:
+                    if len(out) >= _PART:
                         yield _rows(out)
                         out = []
                 yield _rows(out)
@@ -122,7 +124,7 @@ def _repeated(lines: Lines, row: int, passages: list[dict]) -> np.ndarray:
 def _remove(text_at: int, least_words: int):
     """Cuts repeated runs of lines out of the text column; the last column holds the passages to compare."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, _PART) for b in batches for at in range(0, b.num_rows, _PART)):
             texts, passages = batch.column(text_at), batch.column(batch.num_columns - 1)
             asked = np.asarray(passages.is_valid())
             changed, removed = {}, np.zeros(batch.num_rows, np.int64)

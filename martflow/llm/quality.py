@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.storage import stored
@@ -161,6 +161,17 @@ def _calibration(labelled: DataFrame, model: Model) -> dict[str, np.ndarray]:
             "levels": np.array([b[0] for b in blocks for _ in range(2)])}
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("id").cast("string")) % 3 == 1
+
+
+def _labelled(statistics: DataFrame, labels: DataFrame, doc_id: str, label: str) -> DataFrame:
+    """(statistics, label) of the documents to learn from."""
+    known = (labels.select(F.col(doc_id).cast("long").alias("id"), F.col(label).cast("int").alias("label"))
+             .filter(F.col("label").isin(0, 1) & ~_held_out()).distinct())
+    return stored(statistics.join(known, "id").select("statistics", "label"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    label: str = "quality") -> DataFrame:
     """(doc_id, held_out, score, predicted) for every document.
@@ -171,10 +182,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     Only the text is an input of a score. Without usable labels every score is 0.5.
     """
     statistics = stored(statistics_table(docs, doc_id, text))
-    held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
-    known = (labels.select(F.col(doc_id).cast("long").alias("id"), F.col(label).cast("int").alias("label"))
-             .filter(F.col("label").isin(0, 1) & ~held_out).distinct())
-    model = fit(stored(statistics.join(known, "id").select("statistics", "label")))
+    model = fit(_labelled(statistics, labels, doc_id, label))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,5 +190,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
             yield pa.record_batch([batch.column(0), np.clip(values, 0, 1)], ["id", "score"])
 
     return statistics.mapInArrow(score, "id long, score double").select(
-        F.col("id").alias(doc_id), F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        F.col("id").alias(doc_id), F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   label: str = "quality") -> DataFrame:
+    """The rows of `docs`, all columns, that `quality_scores` predicts to be good. Texts are read in place, not moved."""
+    model = fit(_labelled(stored(statistics_table(docs, doc_id, text)), labels, doc_id, label))
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(text_statistics(batch.column(at))) >= 0.5)) if model else batch
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martflow.llm.contamination import benchmark_leaks
 from martflow.llm.line_dedup import remove_repeated_passages
+from martflow.llm.mixing import mixing_rates
 from martflow.llm.near_duplicates import near_duplicates
 from martflow.llm.quality import quality_scores
 
@@ -32,3 +33,9 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     return quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def language_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to read each document so that small languages gain weight."""
+    docs = _table(spark, tables_dir, "documents")
+    return mixing_rates(docs, docs.select("doc_id", "lang"))

@@ -1,6 +1,6 @@
 """Words and word shingles of Arrow text columns as hash arrays.
 
-Everything works on slices of about a megabyte of text at a time, so memory
+Everything works on slices of a quarter of a megabyte of text at a time, so memory
 does not depend on the batch or partition size, only on the longest text.
 """
 
@@ -12,8 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 1 << 13
+SLICE_BYTES = 1 << 18
+SLICE_ROWS = 1 << 11
 SHINGLE_WORDS = 5
 
 _FACTOR = 0x9E3779B97F4A7C15
