@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.llm.contamination import benchmark_leaks
+from martflow.llm.embedding_links import embedding_links
+from martflow.llm.language_model import text_scores
 from martflow.llm.line_dedup import remove_repeated_passages
 from martflow.llm.mixing import mixing_rates
 from martflow.llm.near_duplicates import near_duplicates
@@ -39,3 +41,13 @@ def language_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to read each document so that small languages gain weight."""
     docs = _table(spark, tables_dir, "documents")
     return mixing_rates(docs, docs.select("doc_id", "lang"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between nearly parallel embeddings of one label, and their groups."""
+    return embedding_links(_table(spark, tables_dir, "embeddings"))
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model of the corpus."""
+    return text_scores(_table(spark, tables_dir, "documents"))
