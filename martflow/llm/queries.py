@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.llm.chat_format import chat_texts
 from martflow.llm.contamination import benchmark_leaks
 from martflow.llm.embedding_links import embedding_links
 from martflow.llm.language_model import text_scores
@@ -11,6 +12,7 @@ from martflow.llm.line_dedup import remove_repeated_passages
 from martflow.llm.mixing import mixing_rates
 from martflow.llm.near_duplicates import near_duplicates
 from martflow.llm.quality import quality_scores
+from martflow.llm.secrets import find_secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +53,13 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a language model of the corpus."""
     return text_scores(_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, told apart by how many sources have them."""
+    return find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged conversation that is not the beginning of another, as one text."""
+    return chat_texts(_table(spark, tables_dir, "conversations"))
