@@ -14,18 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.storage import stored
 from martflow.llm.words import SPACES, mix, run_hashes, split_words
 
 # A passage counts from this many words, in two or more lines.
-PASSAGE_WORDS = 40
+PASSAGE_WORDS = 30
 
 # Of each WINDOW neighbouring rolling hashes one is a boundary at least. Lines that a
 # passage can have beyond its outermost boundaries follow from it.
-WINDOW = 3
+WINDOW = 5
 _REACH = WINDOW + 2
 # Where no clause ends, a line is folded after words whose hash is a multiple of this.
 _FOLD = 16
@@ -76,12 +76,22 @@ def boundaries(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[at], pair[at] - lines.bounds[row[at]], rolling[at]
 
 
+def _first_in_row(row: np.ndarray, rolling: np.ndarray) -> np.ndarray:
+    """True where a row has a hash for the first time."""
+    order = np.lexsort((rolling, row))
+    new = np.ones(len(order), bool)
+    new[1:] = (row[order[1:]] != row[order[:-1]]) | (rolling[order[1:]] != rolling[order[:-1]])
+    out = np.zeros(len(order), bool)
+    out[order[new]] = True
+    return out
+
+
 def _find_boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in split_words(batch.column(1), SPACES):
             row, line, rolling = boundaries(Lines(words))
-            yield pa.record_batch([batch.column(0).take(pa.array(row + words.first_row)), line.astype(np.int32), rolling.view(np.int64)],
-                                  ["doc", "line", "rolling"])
+            yield pa.record_batch([batch.column(0).take(pa.array(row + words.first_row)), line.astype(np.int32), rolling.view(np.int64),
+                                   pa.array(_first_in_row(row, rolling))], ["doc", "line", "rolling", "first"])
 
 
 def _cut_sources(id_at: int, text_at: int):
@@ -167,13 +177,18 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
     names = docs.columns
     at = {name: names.index(name) for name in (doc_id, text)}
     found = stored(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-                   .mapInArrow(_find_boundaries, "doc long, line int, rolling long"))
-    first = (found.groupBy("rolling").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("rolling", "first"))
-    # Neighbouring boundaries of a passage lead to one source at one distance: one run.
-    runs = stored(found.join(first, "rolling").filter("struct(doc, line) > first")
-                  .groupBy("doc", F.col("first.doc").alias("source"), (F.col("first.line") - F.col("line")).alias("ahead"))
-                  .agg(F.greatest(F.min("first.line") - _REACH, F.lit(0)).alias("low"), (F.max("first.line") + _REACH + 1).alias("high")))
+                   .mapInArrow(_find_boundaries, "doc long, line int, rolling long, first boolean"))
+    first = (found.groupBy("rolling").agg(F.min("doc").alias("source"), F.count("*").alias("n"),
+                                          F.expr("min_by(line, doc) filter (where first)").alias("source_line"))
+             .filter("n > 1").drop("n"))
+    # Neighbouring boundaries of a passage lead to one source at one distance: one run, shipped once.
+    copied = (found.join(first, "rolling").filter("doc > source or line > source_line")
+              .select("doc", "source", (F.col("source_line") - F.col("line")).alias("ahead"), "source_line"))
+    place = Window.partitionBy("doc", "source", "ahead").orderBy("source_line")
+    gap = F.coalesce(F.col("source_line") - F.lag("source_line").over(place) > 2 * _REACH, F.lit(False))
+    runs = stored(copied.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(place))
+                  .groupBy("doc", "source", "ahead", "run")
+                  .agg(F.greatest(F.min("source_line") - _REACH, F.lit(0)).alias("low"), (F.max("source_line") + _REACH + 1).alias("high")))
     wanted = runs.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias("_passages"))
     keyed = docs.withColumn("_doc", F.col(doc_id).cast("long"))
     sources = (keyed.join(wanted.withColumnRenamed("source", "_doc"), "_doc").select(*names, "_passages")

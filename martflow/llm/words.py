@@ -20,9 +20,7 @@ _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 # Bytes that separate words: white space only, or all ASCII but letters and digits.
 SPACES = np.zeros(256, bool)
@@ -86,16 +84,17 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = PUNC
 
 
 def _slice_words(row: int, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
-    inside = ~separators[data]
+    text = data.tobytes()
+    inside = np.frombuffer(text.translate((~separators).tobytes()), bool)
     begins, finishes = inside.copy(), inside.copy()
-    begins[1:] &= separators[data[:-1]]
-    finishes[:-1] &= separators[data[1:]]
+    begins[1:] &= ~inside[:-1]
+    finishes[:-1] &= ~inside[1:]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    hashes = run_hashes(_BYTE_CODES[data], starts, ends)
+    hashes = run_hashes(np.frombuffer(text.translate(_LOWER), np.uint8) + np.uint64(1), starts, ends)
     return Words(row, hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
