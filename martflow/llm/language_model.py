@@ -32,6 +32,8 @@ DISCOUNT = 0.75
 # Pairs and triples are kept from this share of all tokens, so there are at most 1 / SHARE of each.
 SHARE = 4e-6
 CHUNK_DOCS = 4000
+# Documents counted together before their counts are sent on.
+COUNTED_DOCS = 3000
 
 END = np.uint64(0xE17D)
 _CONTEXT = np.uint64(0x9E3779B97F4A7C15)
@@ -55,8 +57,8 @@ def _training(ids: pa.Array) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words, and of pairs and triples that are frequent in the batch."""
-    for batch in batches:
+    """Counts of words, and of pairs and triples that are frequent among the documents counted together."""
+    for batch in (b.slice(at, COUNTED_DOCS) for b in batches for at in range(0, b.num_rows, COUNTED_DOCS)):
         singles, pairs, triples = [], [], []
         for words in split_words(batch.column(1).filter(pa.array(_training(batch.column(0)))), SPACES):
             token, bounds = tokens(words)
