@@ -40,7 +40,9 @@ def parse_record(value: Column, schema: T.StructType) -> Column:
     """
     wrapper = T.StructType([T.StructField("r", schema), T.StructField("end", T.StringType())])
     wrapped = F.concat(F.lit('{"r":'), value, F.lit(f'\n,"end":"{_SENTINEL}"}}'))
-    return F.from_json(wrapped, wrapper, STRICT)
+    # A value such as ``{},"x":2`` would add members to the wrapper.
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("r"), F.lit("end"))
+    return F.when(alone, F.from_json(wrapped, wrapper, STRICT))
 
 
 def parsed_ok(parsed: Column) -> Column:
@@ -57,6 +59,11 @@ def with_parsed(df, value: str, schema: T.StructType, name: str = "_p"):
     return df.select("*", F.explode(F.array(parse_record(F.col(value), schema))).alias(name))
 
 
+def element_maps(elements: Column) -> Column:
+    """Each element of an ``array<variant>`` as a text map; null unless it is an object."""
+    return F.transform(elements, lambda e: text_map(F.to_json(e)))
+
+
 def text_map(value: Column) -> Column:
     """Parse a JSON object into ``map<string,string>``; null for anything else."""
     return F.from_json(value, TEXT_MAP, STRICT)

@@ -1,5 +1,4 @@
-"""Relational building blocks: size-checked broadcast, latest row per key,
-first row per group, and id normalisation."""
+"""Relational building blocks: latest row per key, first row per group, and id normalisation."""
 
 from __future__ import annotations
 
@@ -8,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow import settings
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    as they are and joined by shuffle; adaptive execution can still switch to
-    a broadcast at run time when the shuffled side proves small.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

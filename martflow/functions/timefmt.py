@@ -28,6 +28,11 @@ def seconds_to_ms(seconds: Column) -> Column:
     return F.try_multiply(seconds.cast("bigint"), F.lit(1000).cast("bigint"))
 
 
+def instant(ms: str) -> Column:
+    """Timestamp of an epoch-ms instant; null when no timestamp can hold it."""
+    return F.when(F.abs(F.col(ms).cast("decimal(20,0)")) < 253_402_300_800_000, F.timestamp_millis(ms))
+
+
 def utc_wall(ms: Column) -> Column:
     """UTC wall-clock time (``timestamp_ntz``) of an epoch-ms instant; null when out of range."""
     secs = ms.try_cast("decimal(20,0)") / F.lit(1000)
@@ -45,7 +50,7 @@ def label(ms: Column, zone: str = "UTC") -> Column:
 def window_labels(start_ms: Column, size_seconds: int = settings.WINDOW_SECONDS,
                   zone: str = "UTC") -> tuple[Column, Column]:
     """``(stt, edt)`` text bounds of the window starting at ``start_ms``."""
-    return label(start_ms, zone), label(start_ms + F.lit(size_seconds * 1000), zone)
+    return label(start_ms, zone), label(F.try_add(start_ms, F.lit(size_seconds * 1000)), zone)
 
 
 def emission_ms() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow import settings
 from martflow.functions.relational import arrival_order, latest, norm_id
-from martflow.sources.changes import d
+from martflow.sources.changes import d, of_tables
 
 # An instant after every change: lookups at it see the final catalogue.
 END_OF_INPUT = 1 << 60
@@ -25,7 +25,7 @@ def versions(live: DataFrame, tables=settings.CATALOGUE_TABLES) -> DataFrame:
 
     Of several changes with one ts, the last to arrive wins.
     """
-    rows = (live.filter(F.col("table_name").isin(*tables) & F.col("ts").isNotNull())
+    rows = (of_tables(live, *tables).filter(F.col("ts").isNotNull())
             .select("table_name", norm_id(d("id")).alias("id"), "ts", *arrival_order(), "data")
             .filter(F.col("id").isNotNull()))
     last = latest(rows, ["table_name", "id", "ts"], arrival_order())
@@ -34,45 +34,21 @@ def versions(live: DataFrame, tables=settings.CATALOGUE_TABLES) -> DataFrame:
                        F.lead("ts").over(w).alias("valid_to"), "data")
 
 
-class Catalogue:
-    """Catalogue versions prepared for lookups.
-
-    The size is checked once (at most ``max_rows`` versions); a catalogue
-    within the bound is broadcast to every lookup, so the rows being enriched
-    are never shuffled for it. A larger one is joined by shuffle.
-    """
-
-    def __init__(self, versions_df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS):
-        self.versions = versions_df
-        self.small = versions_df.limit(max_rows + 1).count() <= max_rows
-
-    def table(self, name: str) -> DataFrame:
-        v = self.versions.filter(F.col("table_name") == name)
-        return F.broadcast(v) if self.small else v
-
-
-def _as_catalogue(cat) -> Catalogue:
-    return cat if isinstance(cat, Catalogue) else Catalogue(cat)
-
-
 def lookup(df: DataFrame, cat, table: str, id_col: Column, at_seconds: Column,
            fields: dict[str, str], prefix: str) -> DataFrame:
     """Left-join the version of ``table`` valid at ``at_seconds`` for ``id_col``.
 
-    ``cat`` is a :class:`Catalogue` (or its versions). ``fields`` maps output
-    column names to keys of the version's data. Unknown ids give nulls and
-    keep the row.
+    ``cat`` holds catalogue :func:`versions`. ``fields`` maps output column
+    names to keys of the version's data; only these travel to the join.
+    Unknown ids give nulls and keep the row.
     """
-    side = _as_catalogue(cat).table(table)
-    v = side.select(F.col("id").alias(f"{prefix}_id"), F.col("valid_from").alias(f"{prefix}_from"),
-                    F.col("valid_to").alias(f"{prefix}_to"), F.col("data").alias(f"{prefix}_data"))
+    v = cat.filter(F.col("table_name") == table).select(
+        F.col("id").alias(f"{prefix}_id"), F.col("valid_from").alias(f"{prefix}_from"),
+        F.col("valid_to").alias(f"{prefix}_to"), *[d(k).alias(name) for name, k in fields.items()])
     key = norm_id(id_col)
     cond = ((key == F.col(f"{prefix}_id")) & (F.col(f"{prefix}_from") <= at_seconds)
             & (F.col(f"{prefix}_to").isNull() | (at_seconds < F.col(f"{prefix}_to"))))
-    out = df.join(v, cond, "left")
-    for name, k in fields.items():
-        out = out.withColumn(name, F.col(f"{prefix}_data")[k])
-    return out.drop(f"{prefix}_id", f"{prefix}_from", f"{prefix}_to", f"{prefix}_data")
+    return df.join(v, cond, "left").drop(f"{prefix}_id", f"{prefix}_from", f"{prefix}_to")
 
 
 def product_attributes(df: DataFrame, cat, sku_col: str, at_seconds: Column,
@@ -83,7 +59,6 @@ def product_attributes(df: DataFrame, cat, sku_col: str, at_seconds: Column,
     2, which gives category 1. A missing link leaves it and everything
     reached through it null.
     """
-    cat = _as_catalogue(cat)
     out = lookup(df, cat, "sku_info", F.col(sku_col), at_seconds,
                  {"sku_name": "sku_name", "spu_id": "spu_id", "tm_id": "tm_id",
                   "category3_id": "category3_id"}, "_sku")
@@ -106,7 +81,6 @@ def product_attributes(df: DataFrame, cat, sku_col: str, at_seconds: Column,
 
 def names_of(df: DataFrame, cat, at_seconds: Column) -> DataFrame:
     """Brand and category names for rows that already carry their ids."""
-    cat = _as_catalogue(cat)
     out = lookup(df, cat, "base_trademark", F.col("trademark_id"), at_seconds,
                  {"trademark_name": "tm_name"}, "_tm")
     for level in ("3", "2", "1"):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martflow.functions.json_text import TEXT_MAP, overlay, parsed_ok, text_map, with_parsed
+from martflow.functions.json_text import TEXT_MAP, element_maps, overlay, parsed_ok, text_map, with_parsed
 from martflow.functions.timefmt import utc_day_ms
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -22,8 +22,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("start", T.StringType()),
     T.StructField("page", TEXT_MAP),
     T.StructField("err", TEXT_MAP),
-    T.StructField("displays", T.ArrayType(T.StringType())),
-    T.StructField("actions", T.ArrayType(T.StringType())),
+    T.StructField("displays", T.ArrayType(T.VariantType())),
+    T.StructField("actions", T.ArrayType(T.VariantType())),
     T.StructField("ts", T.LongType()),
 ])
 
@@ -115,9 +115,8 @@ def starts(records: DataFrame) -> DataFrame:
 def _elements(records: DataFrame, list_col: str, index_name: str) -> DataFrame:
     base = records.filter(F.col("start").isNull() & F.col(list_col).isNotNull())
     exploded = base.select(*POSITION, "common", "page", "ts",
-                           F.posexplode(list_col).alias("_pos", "_elem"))
-    return (exploded.withColumn("_elem", text_map(F.col("_elem")))
-            .filter(F.col("_elem").isNotNull())
+                           F.posexplode(element_maps(F.col(list_col))).alias("_pos", "_elem"))
+    return (exploded.filter(F.col("_elem").isNotNull())
             .withColumn(index_name, (F.col("_pos") + 1).cast("int")))
 
 
@@ -161,7 +160,7 @@ def split_counts(topic: DataFrame) -> DataFrame:
     non_start = valid & F.col("start").isNull()
 
     def objects(list_col: str) -> Column:
-        only = F.filter(F.col(list_col), lambda e: text_map(e).isNotNull())
+        only = F.filter(element_maps(F.col(list_col)), lambda e: e.isNotNull())
         return F.when(non_start & F.col(list_col).isNotNull(), F.size(only)).otherwise(0)
 
     agg = c.agg(

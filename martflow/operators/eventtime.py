@@ -5,12 +5,9 @@ input that arrived before it, minus the allowed disorder. A row whose window
 has closed by then (window end <= watermark) is late and counts in no window.
 
 The watermark is a running maximum in arrival order. Computing it with one
-ordered window would put the whole input in one task, so it is computed as a
-parallel prefix: rows are split on the arrival order into ``parts``
-balanced ranges, each range computes its own running maximum, and the
-maxima of all earlier ranges (one value per range) are added back. Range
-bounds come from a bounded sample, so a hot arrival instant is still split
-by topic position.
+ordered window would put the whole input in one task, so it has two levels:
+rows are ordered within short arrival spans, each its own partition, and a
+small table with one maximum per span carries the running maximum across them.
 """
 
 from __future__ import annotations
@@ -25,90 +22,36 @@ from martflow.functions.relational import arrival_order
 from martflow.functions.timefmt import emission_ms, window_labels, window_start_ms
 
 
-def _parts(df: DataFrame, parts: int | None) -> int:
-    if parts:
-        return parts
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-# Sampled keys per range when choosing range bounds.
-_SAMPLES_PER_RANGE = 64
-
-
-def range_bounds(df: DataFrame, order: Sequence[str], parts: int) -> list[tuple]:
-    """Up to ``parts - 1`` split points of ``order``, from a bounded sample.
-
-    The sample holds about ``64 * parts`` keys whatever the input size, so
-    only that many rows reach the driver.
-    """
-    total = df.count()
-    if total == 0 or parts <= 1:
-        return []
-    wanted = _SAMPLES_PER_RANGE * parts
-    fraction = min(1.0, wanted / total)
-    keys = sorted(tuple(r) for r in df.select(*order).sample(False, fraction, seed=7)
-                  .limit(2 * wanted).collect() if all(v is not None for v in r))
-    if not keys:
-        return []
-    step = len(keys) / parts
-    picked = [keys[int(step * i)] for i in range(1, parts) if int(step * i) < len(keys)]
-    return sorted(set(picked))
-
-
-def range_of(df: DataFrame, order: Sequence[str], bounds: list[tuple]):
-    """Range index of each row: the number of bounds at or below its key (binary search)."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c) for c in order])
-
-    def bound(b: tuple):
-        return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, b)])
-
-    def search(lo: int, hi: int):
-        # Index in [lo, hi] given bounds[lo:hi].
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < bound(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
+# Arrivals are ordered in spans of this many seconds. The table of spans grows with the
+# time covered (three million rows a year), not with traffic.
+SPAN_SECONDS = 10
 
 
 def arrival_watermark(df: DataFrame, event_ms: str, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS,
-                      order: Sequence[str] | None = None, parts: int | None = None,
-                      name: str = "watermark_ms") -> DataFrame:
+                      order: Sequence[str] | None = None, name: str = "watermark_ms") -> DataFrame:
     """Add ``name``: max ``event_ms`` of rows strictly earlier in ``order``, minus the delay.
 
-    Null for the first row. ``order`` must be a total order (default: arrival
-    time, then topic partition and offset). Range bounds are fixed once on
-    the driver, so every use of a row maps it to the same range.
+    Null for the first row. ``order`` must be a total order that begins with
+    the arrival time (default: arrival time, then topic partition and offset).
     """
     order = list(order or arrival_order())
-    n = _parts(df, parts)
-    bounds = range_bounds(df, order, n)
-    # Range-partitioning on the range index gives each range its own task
-    # (hashing n indexes into n partitions would collide).
-    keyed = df.withColumn("_range", range_of(df, order, bounds))
-    ranged = keyed.repartitionByRange(max(len(bounds) + 1, 1), "_range")
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_prev", F.max(event_ms).over(within))
-    # One row per range (partial aggregation before the shuffle), then the
-    # prefix maximum of all earlier ranges.
-    range_max = keyed.groupBy("_range").agg(F.max(event_ms).alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = range_max.select("_range", F.max("_range_max").over(earlier).alias("_before"))
-    out = local.join(F.broadcast(prefix), "_range", "left")
-    best = F.greatest(F.col("_before"), F.col("_local_prev"))
-    return (out.withColumn(name, best - F.lit(delay_seconds * 1000))
-            .drop("_range", "_local_prev", "_before"))
+    keyed = df.withColumn("_span", F.floor(F.unix_seconds(order[0]) / SPAN_SECONDS))
+    within = Window.partitionBy("_span").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = keyed.groupBy("_span").agg(F.max(event_ms).alias("_max"))
+    before = spans.select("_span", F.max("_max").over(earlier).alias("_before"))
+    out = keyed.withColumn("_within", F.max(event_ms).over(within)).join(before, "_span", "left")
+    best = F.greatest("_before", "_within")
+    return out.withColumn(name, F.try_subtract(best, F.lit(delay_seconds * 1000))).drop("_span", "_within", "_before")
 
 
 def mark_late(df: DataFrame, event_ms: str, window_seconds: int = settings.WINDOW_SECONDS,
               delay_seconds: int = settings.WATERMARK_DELAY_SECONDS,
-              order: Sequence[str] | None = None, parts: int | None = None) -> DataFrame:
+              order: Sequence[str] | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``watermark_ms`` and ``late``."""
-    wm = arrival_watermark(df, event_ms, delay_seconds, order, parts)
+    wm = arrival_watermark(df, event_ms, delay_seconds, order)
     ws = window_start_ms(F.col(event_ms), window_seconds)
-    end = ws + F.lit(window_seconds * 1000)
+    end = F.try_add(ws, F.lit(window_seconds * 1000))
     return (wm.withColumn("window_start_ms", ws)
             .withColumn("late", F.coalesce(end <= F.col("watermark_ms"), F.lit(False))))
 

@@ -1,8 +1,7 @@
 """Rule-driven routing of business changes to dimension tables and fact topics.
 
-Rules are a small configuration table, broadcast (after a size check) and
-joined to each change by source table and by the rule span holding the
-change's arrival time, so a rule change takes effect from the next change
+Rules are joined to each change by source table and by the rule span holding
+the change's arrival time, so a rule change takes effect from the next change
 that arrives after it.
 """
 
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martflow.functions.json_text import STRICT, TEXT_MAP, empty_text_map, restrict_keys, split_list
-from martflow.functions.relational import arrival_order, broadcast_if_small, latest
+from martflow.functions.relational import arrival_order, latest
+from martflow.sources.changes import of_tables
 from martflow.sources.rules import current_rules, in_force
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -33,7 +33,7 @@ def prune(data: Column, sink_columns: Column, op_type: Column | None = None) ->
 
 def _rules_at_arrival(live: DataFrame, spans: DataFrame, sink_type: str, how: str = "inner",
                       match_type: bool = False) -> DataFrame:
-    rules = broadcast_if_small(spans.filter(F.col("sink_type") == sink_type))
+    rules = spans.filter(F.col("sink_type") == sink_type)
     cond = (F.col("table_name") == F.col("source_table")) & in_force(F.col("arrived_at"))
     if sink_type == "dim":
         cond = cond & (F.col("source_type") == "ALL")
@@ -45,10 +45,12 @@ def _rules_at_arrival(live: DataFrame, spans: DataFrame, sink_type: str, how: st
 def prune_with_rule(live: DataFrame, spans: DataFrame, table: str) -> DataFrame:
     """Each live change of ``table`` cut to the columns of its dimension rule at arrival.
 
-    A change that arrived while no rule was in force keeps only ``op_type``.
+    The rule snapshot is loaded before any change is read, so a rule that
+    begins with it also holds for earlier changes. Changes without a rule are
+    dropped.
     """
-    src = live.filter(F.col("table_name") == table)
-    joined = _rules_at_arrival(src, spans, "dim", how="left")
+    joined = _rules_at_arrival(of_tables(live, table), spans.withColumn("valid_from", F.when(
+        ~F.col("from_snapshot"), F.col("valid_from")).otherwise(F.lit("0001-01-01").cast("timestamp"))), "dim")
     return joined.select(*POSITION, prune(F.col("data"), F.col("sink_columns"), F.col("type")).alias("fields"))
 
 
@@ -112,6 +114,6 @@ def dimension_contents(routed: DataFrame, rules: DataFrame) -> DataFrame:
     A table is (re)created empty at its rule's latest create or update, so
     only rows routed after that instant count.
     """
-    tables = broadcast_if_small(dimension_tables(rules).select("sink_table", "created_at"))
+    tables = dimension_tables(rules).select("sink_table", "created_at")
     kept = routed.join(tables, "sink_table").filter(F.col("arrived_at") >= F.col("created_at"))
     return upsert_rows(kept.drop("created_at"))

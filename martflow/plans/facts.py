@@ -7,7 +7,7 @@ the change that drives each row (``arrived_at``, ``topic_partition``,
 
 Two-sided joins are equi-joins on the order id with an event-time bound, so
 they shuffle on the order id (or broadcast when adaptive execution finds a
-side small). Dictionary lookups broadcast the dictionary after a size check.
+side small), as do the dictionary lookups.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow import settings
-from martflow.functions.relational import (arrival_order, broadcast_if_small, first_arrival_desc,
-                                          first_copy, latest)
+from martflow.functions.relational import (arrival_order, first_arrival_desc, first_copy, latest)
 from martflow.functions.timefmt import seconds_to_ms, text_date
-from martflow.sources.changes import amount, d, entity, o, quantity
+from martflow.sources.changes import amount, d, entity, o, of_tables, quantity
 
 ARRIVAL = arrival_order()
 
@@ -38,9 +37,8 @@ def date_of(text: Column) -> Column:
 
 
 def names(dic: DataFrame, code_col: str, name_col: str) -> tuple[DataFrame, Column]:
-    """The dictionary as a (size-checked broadcast) join side for ``code_col``."""
-    side = broadcast_if_small(dic.select(F.col("dic_code").alias(f"_{code_col}_code"),
-                                         F.col("dic_name").alias(name_col)))
+    """The dictionary as a join side for ``code_col``."""
+    side = dic.select(F.col("dic_code").alias(f"_{code_col}_code"), F.col("dic_name").alias(name_col))
     return side, F.col(code_col) == F.col(f"_{code_col}_code")
 
 
@@ -75,13 +73,11 @@ def status_updates(live: DataFrame, status: str) -> DataFrame:
                     & (d("order_status") == status)))
 
 
-def _nearest(lines: DataFrame, side: DataFrame, key: str, side_key: str, side_ts: str,
-             bound: int, keep: list[str], order: list[str]) -> DataFrame:
-    """Per line id: the latest ``side`` row with a matching key within ``bound`` seconds."""
-    pairs = (lines.select("id", "ts").join(side, (F.col("id") == F.col(side_key))
-                                           & _within("ts", side_ts, bound))
-             .select("id", *keep, *order))
-    return latest(pairs, ["id"], order).select("id", *keep)
+def _with_latest(lines: DataFrame, side: DataFrame, side_key: str, side_ts: str, bound: int,
+                 order: list[str]) -> DataFrame:
+    """Each line (one row per id) with the latest ``side`` row of its id within ``bound`` seconds, if any."""
+    pairs = lines.join(side, (F.col("id") == F.col(side_key)) & _within("ts", side_ts, bound), "left")
+    return latest(pairs, ["id"], order)
 
 
 def order_detail(live: DataFrame, dic: DataFrame, bound: int = settings.ORDER_JOIN_BOUND) -> DataFrame:
@@ -103,12 +99,9 @@ def order_detail(live: DataFrame, dic: DataFrame, bound: int = settings.ORDER_JO
     coups = entity(live, "order_detail_coupon").select(
         d("order_detail_id").alias("c_line"), d("coupon_id").alias("coupon_id"),
         F.col("ts").alias("c_ts"), *_arrival("c_"))
-    act = _nearest(one, acts, "id", "a_line", "a_ts", bound, ["activity_id", "activity_rule_id"],
-                   ["a_ts", *[f"a_{c}" for c in ARRIVAL]])
-    coup = _nearest(one, coups, "id", "c_line", "c_ts", bound, ["coupon_id"],
-                    ["c_ts", *[f"c_{c}" for c in ARRIVAL]])
-    out = one.join(act, "id", "left").join(coup, "id", "left")
-    original = (F.col("sku_num").cast("decimal(10,0)") * F.col("order_price")).cast("decimal(16,2)")
+    out = _with_latest(one, acts, "a_line", "a_ts", bound, ["a_ts", *[f"a_{c}" for c in ARRIVAL]])
+    out = _with_latest(out, coups, "c_line", "c_ts", bound, ["c_ts", *[f"c_{c}" for c in ARRIVAL]])
+    original = F.try_multiply(F.col("sku_num").cast("decimal(10,0)"), F.col("order_price")).try_cast("decimal(16,2)")
     return out.select(
         "id", "order_id", F.col("o_user_id").alias("user_id"), "sku_id", "sku_name",
         F.col("o_province_id").alias("province_id"), "activity_id", "activity_rule_id", "coupon_id",
@@ -171,7 +164,10 @@ PAY_DETAIL_COLUMNS = [
 
 
 def order_refund(live: DataFrame, dic: DataFrame, bound: int = settings.REFUND_JOIN_BOUND) -> DataFrame:
-    """Refund requests with the order's province and the refund type and reason names."""
+    """Refund requests with the order's province and the refund type and reason names.
+
+    Of several status updates within ``bound`` seconds the latest gives the province.
+    """
     refunds = (entity(live, "order_refund_info")
                .select(d("id").alias("id"), d("user_id").alias("user_id"), d("order_id").alias("order_id"),
                        d("sku_id").alias("sku_id"), d("create_time").alias("create_time"),
@@ -187,7 +183,8 @@ def order_refund(live: DataFrame, dic: DataFrame, bound: int = settings.REFUND_J
                .select(d("id").alias("u_order"), d("province_id").alias("province_id"),
                        F.col("ts").alias("u_ts"))
                .dropDuplicates())
-    j = refunds.join(updates, (F.col("order_id") == F.col("u_order")) & _within("ts", "u_ts", bound))
+    j = latest(refunds.join(updates, (F.col("order_id") == F.col("u_order")) & _within("ts", "u_ts", bound)),
+               ["topic_partition", "topic_offset"], ["u_ts", "province_id"])
     j = lookup_name(j, dic, "refund_type_code", "refund_type_name")
     j = lookup_name(j, dic, "refund_reason_type_code", "refund_reason_type_name")
     return j.select(
@@ -208,13 +205,13 @@ def refund_payment(live: DataFrame, dic: DataFrame) -> DataFrame:
     No time bound and no status filter: every change of a refund joins, as
     the job has always run. Identical repeated deliveries count once.
     """
-    pays = (live.filter(F.col("table_name") == "refund_payment")
+    pays = (of_tables(live, "refund_payment")
             .select(d("id").alias("id"), d("order_id").alias("order_id"), d("sku_id").alias("sku_id"),
                     d("payment_type").alias("payment_type_code"), d("callback_time").alias("callback_time"),
                     amount(d("total_amount")).alias("refund_amount"), "ts", "raw_type",
                     F.to_json("data").alias("_image"))
             .dropDuplicates(["raw_type", "ts", "_image"]).drop("raw_type", "_image"))
-    reqs = (live.filter(F.col("table_name") == "order_refund_info")
+    reqs = (of_tables(live, "order_refund_info")
             .select(d("order_id").alias("r_order"), d("sku_id").alias("r_sku"), d("user_id").alias("r_user_id"),
                     quantity(d("refund_num")).alias("refund_num"), F.col("ts").alias("r_ts"),
                     F.col("raw_type").alias("r_type"), F.to_json("data").alias("_image"))
@@ -235,8 +232,7 @@ def refund_payment(live: DataFrame, dic: DataFrame) -> DataFrame:
 
 def cart_add(feed: DataFrame, dic: DataFrame, database: str = settings.DATABASE) -> DataFrame:
     """Cart-add facts: quantity added by an insert, or by an update that raised it."""
-    carts = feed.filter((F.col("database") == database) & (F.col("table_name") == "cart_info")
-                        & F.col("type").isin("insert", "update"))
+    carts = of_tables(feed, "cart_info").filter((F.col("database") == database) & F.col("type").isin("insert", "update"))
     new, old = quantity(d("sku_num")), quantity(o("sku_num"))
     added = (F.when(F.col("type") == "insert", new)
              .when(F.map_contains_key(F.coalesce(F.col("old"), F.create_map().cast("map<string,string>")),

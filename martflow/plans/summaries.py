@@ -23,6 +23,8 @@ from martflow.operators.sequence import first_of_day, first_ever, returning_flag
 POSITION = ["topic_partition", "topic_offset"]
 ARRIVAL = arrival_order()
 SECONDS = settings.WINDOW_SECONDS
+# A payment row: an order line and the payment change, since an order can be paid more than once.
+PAYMENT_ROW = ["order_detail_id", *POSITION]
 
 
 def _count_if(cond: Column) -> Column:
@@ -145,13 +147,13 @@ def cart_users_window(adds: DataFrame) -> DataFrame:
 
 def first_payments(pays: DataFrame) -> DataFrame:
     """Payment rows with ``first_ever`` per user."""
-    return first_ever(pays, "user_id", ["ts", *ARRIVAL, "order_detail_id"], ["order_detail_id"])
+    return first_ever(pays, "user_id", ["ts", *ARRIVAL, "order_detail_id"], PAYMENT_ROW)
 
 
 def paying_users_window(pays: DataFrame) -> DataFrame:
     """Users paying for the first time that day, and for the first time ever."""
     rows = first_payments(pays).withColumn("ts_ms", seconds_to_ms(F.col("ts")))
-    flagged = first_of_day(rows, "user_id", "ts_ms", ["ts", *ARRIVAL, "order_detail_id"], ["order_detail_id"])
+    flagged = first_of_day(rows, "user_id", "ts_ms", ["ts", *ARRIVAL, "order_detail_id"], PAYMENT_ROW)
     marked = mark_late(flagged, "ts_ms", order=[*ARRIVAL, "order_detail_id"])
     kept = marked.filter(~F.col("late") & (F.col("first_of_day") == 1))
     out = tumble(kept, "ts_ms", [], [F.count(F.lit(1)).alias("payment_suc_unique_user_count"),
@@ -166,7 +168,6 @@ def _on_time_ms(rows: DataFrame, order=None) -> DataFrame:
 
 def sku_order_window(details: DataFrame, catalogue) -> DataFrame:
     """Order amounts per product and window, with product, brand and category attributes."""
-    catalogue = cat.Catalogue(catalogue) if not isinstance(catalogue, cat.Catalogue) else catalogue
     kept = _on_time_ms(details)
     zero = F.lit(0).cast("decimal(16,2)")
     agg = tumble(kept, "ts_ms", ["sku_id"], [
@@ -207,7 +208,6 @@ def refund_window(refunds: DataFrame, catalogue) -> DataFrame:
     Order ids are first reduced to distinct (window, user, product, order),
     then mapped to brand and categories as of the window end and counted.
     """
-    catalogue = cat.Catalogue(catalogue) if not isinstance(catalogue, cat.Catalogue) else catalogue
     kept = _on_time_ms(refunds)
     base = (kept.withColumn("window_start_ms", window_start_ms(F.col("ts_ms")))
             .select("window_start_ms", "user_id", "sku_id", "order_id").distinct())

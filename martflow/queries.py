@@ -13,14 +13,13 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow import settings
 from martflow.functions.relational import arrival_order
 from martflow.functions.json_text import record_json
-from martflow.functions.timefmt import text_time_ms
+from martflow.functions.timefmt import instant, text_time_ms
 from martflow.functions.tokenize import lexicon_words, tokenizer
 from martflow.operators import catalogue as cat
 from martflow.operators import clickstream as cs
@@ -30,6 +29,7 @@ from martflow.operators.sequence import (delta_rows, first_of_day as flag_first_
                                          session_start as opens_visit, versions)
 from martflow.plans import dashboards, facts, summaries
 from martflow.plans.jobs import write_summary_table
+from martflow.session import configure
 from martflow.sources import changes as ch
 from martflow.sources import dictionary, keyed_log, rules as rl, topics
 
@@ -41,7 +41,7 @@ class Tables:
     """The stored inputs of one run and the shared derivations over them."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.dir = tables_dir
 
     def table(self, name: str) -> DataFrame:
@@ -65,8 +65,7 @@ class Tables:
 
     @cached_property
     def feed(self) -> DataFrame:
-        # Parsed once and kept: most jobs slice the feed several times.
-        return ch.read_change_feed(self.db_changes).persist(StorageLevel.MEMORY_AND_DISK)
+        return ch.read_change_feed(self.db_changes)
 
     @cached_property
     def live(self) -> DataFrame:
@@ -74,14 +73,11 @@ class Tables:
 
     @cached_property
     def valid(self) -> DataFrame:
-        # Parsed once and kept: the device anchors and the records both read it.
-        return cs.valid_records(self.app_log).persist(StorageLevel.MEMORY_AND_DISK)
+        return cs.valid_records(self.app_log)
 
     @cached_property
     def records(self) -> DataFrame:
-        # Corrected once and kept: flags, lateness and windows all read it.
-        fixed = cs.fix_new_visitor(self.valid).withColumn("common", cs.corrected_common())
-        return fixed.persist(StorageLevel.MEMORY_AND_DISK)
+        return cs.fix_new_visitor(self.valid).withColumn("common", cs.corrected_common())
 
     @cached_property
     def page_recs(self) -> DataFrame:
@@ -93,24 +89,23 @@ class Tables:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return cat.Catalogue(cat.versions(self.live).persist(StorageLevel.MEMORY_AND_DISK))
+        return cat.versions(self.live)
 
     @cached_property
     def order_details(self) -> DataFrame:
-        # Facts are the next layer: kept, since windows read them several times.
-        return facts.order_detail(self.live, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
+        return facts.order_detail(self.live, self.dic)
 
     @cached_property
     def pay_details(self) -> DataFrame:
-        return facts.pay_detail(self.order_details, self.live, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
+        return facts.pay_detail(self.order_details, self.live, self.dic)
 
     @cached_property
     def refunds(self) -> DataFrame:
-        return facts.order_refund(self.live, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
+        return facts.order_refund(self.live, self.dic)
 
     @cached_property
     def cart_adds(self) -> DataFrame:
-        return facts.cart_add(self.feed, self.dic).persist(StorageLevel.MEMORY_AND_DISK)
+        return facts.cart_add(self.feed, self.dic)
 
     @cached_property
     def tokenize(self):
@@ -222,7 +217,7 @@ def enrich_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    skus = (t.catalogue.versions.filter((F.col("table_name") == "sku_info") & F.col("valid_to").isNull())
+    skus = (t.catalogue.filter((F.col("table_name") == "sku_info") & F.col("valid_to").isNull())
             .select(F.col("data")["id"].alias("sku_id")))
     full = cat.product_attributes(skus, t.catalogue, "sku_id", F.lit(cat.END_OF_INPUT))
     return full.select("sku_id", "sku_name", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id",
@@ -387,14 +382,14 @@ def event_time_watermark(spark: SparkSession, tables_dir: str,
                          delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
     pages = Tables(spark, tables_dir).page_recs.select(*POSITION, "arrived_at", "ts")
     wm = arrival_watermark(pages, "ts", delay_seconds)
-    return wm.select(*POSITION, F.timestamp_millis("ts").alias("event_time"),
-                     F.timestamp_millis("watermark_ms").alias("watermark"))
+    return wm.select(*POSITION, instant("ts").alias("event_time"),
+                     instant("watermark_ms").alias("watermark"))
 
 
 def drop_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = Tables(spark, tables_dir).page_recs.select(*POSITION, "arrived_at", "ts")
     marked = mark_late(pages, "ts")
-    return marked.select(*POSITION, F.timestamp_millis("window_start_ms").alias("window_start"), "late")
+    return marked.select(*POSITION, instant("window_start_ms").alias("window_start"), "late")
 
 
 def tumble_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:

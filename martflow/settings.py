@@ -30,8 +30,5 @@ CATALOGUE_TABLES = (
     "base_category2", "base_category3", "base_province",
 )
 
-# Largest lookup table (rows) that is broadcast to every task; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Text format of window bounds.
 WINDOW_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -33,12 +33,13 @@ def read_change_feed(topic: DataFrame) -> DataFrame:
     """One row per record that is a JSON object, with the row images as text maps.
 
     Columns: position, ``arrived_at``, ``database``, ``table_name``, ``type``,
-    ``ts`` (null unless an integer), ``data``, ``old``.
+    ``ts`` (null unless an integer), ``data``, ``old``, and the record's text
+    ``value``, by which slices of one table skip other records unparsed.
     """
     parsed = with_parsed(topic.select(*POSITION, "arrived_at", "value"), "value", CHANGE_SCHEMA)
     return (parsed.filter(parsed_ok(F.col("_p")) & F.col("_p.r").isNotNull())
-            .select(*POSITION, "arrived_at", F.col("_p.r").alias("c"))
-            .select(*POSITION, "arrived_at",
+            .select(*POSITION, "arrived_at", "value", F.col("_p.r").alias("c"))
+            .select(*POSITION, "arrived_at", "value",
                     F.col("c.database").alias("database"),
                     F.col("c.table").alias("table_name"),
                     F.col("c.type").alias("type"),
@@ -70,10 +71,28 @@ def clean_changes(feed: DataFrame, database: str = settings.DATABASE) -> DataFra
         *POSITION, "table_name", "type", "ts", "data", "old")
 
 
+def names_tables(tables: Sequence[str]) -> Column:
+    """False for records whose text cannot belong to any of ``tables``.
+
+    It reads the text alone, so the optimiser applies it before the record is
+    parsed. Texts with escaped letters pass, since they may spell a name.
+    """
+    text = F.col("value")
+    found = text.contains("\\u")
+    for table in tables:
+        found = found | text.contains(f'"{table}"')
+    return found
+
+
+def of_tables(feed: DataFrame, *tables: str) -> DataFrame:
+    """Changes of the given tables."""
+    return feed.filter(names_tables(tables) & F.col("table_name").isin(*tables))
+
+
 def entity(live: DataFrame, table: str, raw_types: Sequence[str] | None = ("insert",),
            types: Sequence[str] | None = None) -> DataFrame:
     """Live changes of one table, by exact captured type or by stripped type."""
-    out = live.filter(F.col("table_name") == table)
+    out = of_tables(live, table)
     if raw_types is not None:
         out = out.filter(F.col("raw_type").isin(*raw_types))
     if types is not None:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow import settings
+from martflow.functions.json_text import parsed_ok, with_parsed
 from martflow.functions.relational import arrival_order, latest
-from martflow.sources.changes import d, strip_bootstrap
+from martflow.sources.changes import CHANGE_SCHEMA, d, names_tables, strip_bootstrap
 
 
 def current_rows(feed: DataFrame, database: str = settings.DATABASE) -> DataFrame:
@@ -35,7 +36,8 @@ def keyed_records(topic: DataFrame, table: str, database: str = settings.DATABAS
     ``record_key`` is ``{"id": <data id>}``; ``record_value`` is the row image
     with every key kept (nulls as null), or null for a delete.
     """
-    rows = (topic.withColumn("_v", F.try_parse_json(F.col("value")))
+    strict = with_parsed(topic.filter(names_tables([table])), "value", CHANGE_SCHEMA).filter(parsed_ok(F.col("_p")))
+    rows = (strict.withColumn("_v", F.try_parse_json(F.col("value")))
             .filter((F.try_variant_get("_v", "$.database", "string") == database)
                     & (F.try_variant_get("_v", "$.table", "string") == table)
                     & F.try_variant_get("_v", "$.type", "string").isin("insert", "update", "delete")))

@@ -72,16 +72,19 @@ def rule_intervals(rules: DataFrame) -> DataFrame:
     """Each rule version with the time span it was in force: ``[valid_from, valid_to)``.
 
     ``valid_to`` is null while the version is still current. Deleted rules
-    have no span after their delete. The table has one row per rule event, so
+    have no span after their delete. ``from_snapshot`` marks a rule's first
+    version when the initial read gave it. The table has one row per rule event, so
     it stays as small as the rule table itself.
     """
     ev = _ordered_events(rules)
     w = Window.partitionBy(*RULE_KEY).orderBy("event_time", "event_pos")
+    first = F.lag("op").over(w).isNull()
     spans = (ev.withColumn("valid_from", F.col("event_time"))
+             .withColumn("from_snapshot", first & F.coalesce(F.col("op") == "r", F.lit(False)))
              .withColumn("valid_to", F.lead("event_time").over(w)))
     return (spans.filter((F.col("op") != "d")
                          & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
-            .select(*RULE_FIELDS, "valid_from", "valid_to"))
+            .select(*RULE_FIELDS, "valid_from", "valid_to", "from_snapshot"))
 
 
 def in_force(at_col, rules_prefix: str = "") -> "F.Column":

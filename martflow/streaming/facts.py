@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martflow import settings
-from martflow.functions.relational import arrival_order, broadcast_if_small, latest
+from martflow.functions.relational import arrival_order, latest
 from martflow.plans.facts import ORDER_DETAIL_COLUMNS, order_inserts, order_lines, text_date
 from martflow.sources import changes as ch
 from martflow.sources.topics import stream_topic_files
@@ -50,9 +50,9 @@ def order_detail_stream(live: DataFrame, dic: DataFrame, bound: int = settings.O
     j = lines.join(orders, (F.col("order_id") == F.col("o_id")) & _within("et", "o_et", bound))
     j = j.join(acts, (F.col("id") == F.col("a_line")) & _within("a_et", "et", bound), "left")
     j = j.join(coups, (F.col("id") == F.col("c_line")) & _within("c_et", "et", bound), "left")
-    names = broadcast_if_small(dic.select(F.col("dic_code").alias("_code"), F.col("dic_name").alias("source_type_name")))
+    names = dic.select(F.col("dic_code").alias("_code"), F.col("dic_name").alias("source_type_name"))
     j = j.join(names, F.col("source_type") == F.col("_code"))
-    original = (F.col("sku_num").cast("decimal(10,0)") * F.col("order_price")).cast("decimal(16,2)")
+    original = F.try_multiply(F.col("sku_num").cast("decimal(10,0)"), F.col("order_price")).try_cast("decimal(16,2)")
     return j.select(
         "id", "order_id", F.col("o_user_id").alias("user_id"), "sku_id", "sku_name",
         F.col("o_province_id").alias("province_id"), "activity_id", "activity_rule_id", "coupon_id",

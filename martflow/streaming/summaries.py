@@ -134,7 +134,7 @@ def run_sku_orders(spark: SparkSession, topic_dir: str, dic: DataFrame, out_dir:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = ch.live_changes(ch.read_change_feed(read_topic(spark, topic_dir)))
-        write_sku_windows(batch, batch_id, cat.Catalogue(cat.versions(stored)), out_dir)
+        write_sku_windows(batch, batch_id, cat.versions(stored), out_dir)
 
     return start(windows, write, checkpoint, available_now=available_now, name="sku_order_windows")
 

@@ -25,9 +25,9 @@ def brute_force(rows, delay_ms=3000):
     return out
 
 
-def check(spark, rows, parts):
+def check(spark, rows):
     got = {(r.topic_partition, r.topic_offset): r.watermark_ms
-           for r in arrival_watermark(frame(spark, rows), "ev", parts=parts).collect()}
+           for r in arrival_watermark(frame(spark, rows), "ev").collect()}
     assert got == brute_force(rows)
 
 
@@ -37,16 +37,15 @@ def test_watermark_matches_running_max(spark):
     for i in range(600):
         p = rnd.randrange(3)
         rows.append((rnd.uniform(0, 300), p, i, int(rnd.uniform(0, 300_000)) + rnd.choice([0, 0, -20_000])))
-    for parts in (1, 4, 13):
-        check(spark, rows, parts)
+    check(spark, rows)
 
 
 def test_watermark_with_one_hot_arrival_instant(spark):
-    # A third of the rows share one arrival instant; ranges must still split them by position.
+    # A third of the rows share one arrival instant; their order by position still counts.
     rnd = random.Random(9)
     rows = [(10.0, 0, i, rnd.randrange(100_000)) for i in range(300)]
     rows += [(rnd.uniform(0, 30), 1, i, rnd.randrange(100_000)) for i in range(600)]
-    check(spark, rows, 8)
+    check(spark, rows)
 
 
 def test_first_row_has_no_watermark(spark):
