@@ -8,7 +8,9 @@ sharing a name merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.timefmt import parse_day
@@ -68,3 +70,56 @@ def hourly_traffic(spark: SparkSession, traffic_windows: DataFrame, day: str | N
 def keyword_counts(keyword_windows: DataFrame, day: str | None = None) -> DataFrame:
     return (on_day(keyword_windows, day).groupBy("keyword")
             .agg(F.sum("keyword_count").cast("bigint").alias("ct")))
+
+
+def _document(data: Column) -> Column:
+    """``{status: 0, msg: "", data}`` as JSON text, nulls included."""
+    return F.to_json(F.struct(F.lit(0).alias("status"), F.lit("").alias("msg"), data.alias("data")), {"ignoreNullFields": "false"})
+
+
+def _series(name: str, values: Column) -> Column:
+    return F.struct(F.lit(name).alias("name"), values.alias("data"))
+
+
+def daily_charts(traffic: DataFrame, keywords: DataFrame, sku_windows: DataFrame, province_windows: DataFrame) -> DataFrame:
+    """``day, chart, payload``: the six dashboard documents of every day that any summary has.
+
+    Takes stored summaries with their day ``dt``. Each chart is summed per day
+    and name first, so a document gathers one entry per name: sets bounded by
+    the catalogue, except for keywords.
+    """
+    days = reduce(DataFrame.unionByName, [s.select("dt") for s in (traffic, keywords, sku_windows, province_windows)]).distinct()
+
+    def named(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        sums = rows.groupBy("dt", F.col(name).alias("name")).agg(value.alias("value"))
+        return sums.groupBy("dt").agg(F.collect_list(F.struct("name", "value")).alias("all"))
+
+    def chart(kind: str, found: DataFrame, data: Column) -> DataFrame:
+        return days.join(found, "dt", "left").select(F.col("dt").alias("day"), F.lit(kind).alias("chart"), _document(data).alias("payload"))
+
+    def filled(kind: str) -> Column:
+        return F.coalesce("all", F.array().cast(f"array<struct<name: string, value: {kind}>>"))
+
+    money = F.sum("order_amount").cast("decimal(38,2)")
+    amounts = filled("decimal(38,2)")
+    gmv = chart("gmv", sku_windows.groupBy("dt").agg(money.alias("value")), F.coalesce("value", _zero()))
+    spu = chart("spu", named(sku_windows, "spu_name", money), F.struct(
+        amounts["name"].alias("categories"), F.array(_series("spu名字", amounts["value"])).alias("series")))
+    brands = chart("tm", named(sku_windows, "trademark_name", money), amounts)
+    counts = chart("kw", named(keywords, "keyword", F.sum("keyword_count")), filled("bigint"))
+    hours = F.sequence(F.lit(0), F.lit(23))
+    views = (traffic.groupBy("dt", F.substring("stt", 12, 2).cast("int").alias("hour"))
+             .agg(*[F.sum(f"{c}_ct").alias(c) for c in ("pv", "uv", "sv")]).groupBy("dt")
+             .agg(*[F.map_from_entries(F.collect_list(F.struct("hour", c))).alias(c) for c in ("pv", "uv", "sv")]))
+
+    def by_hour(measure: str) -> Column:
+        return _series(measure, F.transform(hours, lambda h: F.coalesce(F.try_element_at(F.col(measure), h), F.lit(0))))
+
+    hourly = chart("traffic", views, F.struct(hours.alias("categories"), F.array(*[by_hour(c) for c in ("pv", "uv", "sv")]).alias("series")))
+    regions = (province_windows.groupBy("dt", F.col("province_name").alias("name")).agg(money.alias("value"), F.sum("order_count").alias("orders"))
+               .groupBy("dt").agg(F.collect_list(F.struct("name", "value", F.array("orders").alias("tooltipValues"))).alias("all")))
+    empty = F.array().cast("array<struct<name: string, value: decimal(38,2), tooltipValues: array<bigint>>>")
+    province = chart("province", regions, F.struct(
+        F.coalesce("all", empty).alias("mapData"), F.lit("销售额").alias("valueName"),
+        F.array(F.lit("订单数")).alias("tooltipNames"), F.array(F.lit("个")).alias("tooltipUnits")))
+    return reduce(DataFrame.unionByName, [gmv, spu, brands, hourly, province, counts])

@@ -3,27 +3,35 @@
 Writes are idempotent: a job run (or a streaming micro-batch) overwrites
 exactly the partitions or the batch folder it produces, so a replay leaves the
 stored result unchanged. Scratch and output roots come from arguments or
-from the session (``spark.checkpoint.dir``, else the warehouse folder), never
-from a machine-local temporary folder.
+from the session (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import tempfile
 import uuid
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.json_text import record_json
-from martflow.operators import clickstream as cs
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables."""
+    """The cluster's shared folder for intermediate tables; a temporary one where a local session has none."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="martflow-")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -35,20 +43,29 @@ def window_date(stt: str = "stt"):
     return F.to_date(F.substring(stt, 1, 10))
 
 
-def write_summary_rows(summary: DataFrame, path: str) -> None:
-    """Write summary rows partitioned by window date ``dt``; rewritten dates are replaced whole."""
-    (summary.withColumn("dt", window_date()).write
+def write_summary_rows(summary: DataFrame, path: str, batch_id: int | str = 0) -> None:
+    """Write one batch of summary rows under its window date ``dt`` and ``batch``.
+
+    Batches of one day stand beside each other; a replayed batch replaces
+    only its own rows.
+    """
+    (summary.withColumns({"dt": window_date(), "batch": F.lit(str(batch_id))}).hint("rebalance", "dt").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(path))
+     .partitionBy("dt", "batch").parquet(path))
+
+
+def read_summary(spark: SparkSession, path: str, day: _dt.date | None = None) -> DataFrame:
+    """Stored summary rows, of one ``day`` if given: only that day's folders are read."""
+    rows = spark.read.parquet(path).drop("batch")
+    return rows if day is None else rows.filter(F.col("dt") == F.lit(day))
 
 
 def write_summary_table(spark: SparkSession, summary: DataFrame, name: str,
-                        target: str | None = None) -> DataFrame:
+                        target: str | None = None, batch_id: int | str = 0) -> DataFrame:
     """Write ``summary`` to the summary store and return the stored table read back."""
     path = target or fresh_folder(spark, name)
-    write_summary_rows(summary, path)
-    stored = spark.read.parquet(path)
-    return stored.select("dt", *summary.columns)
+    write_summary_rows(summary, path, batch_id)
+    return read_summary(spark, path).select("dt", *summary.columns)
 
 
 def write_batch_json(df: DataFrame, path: str, batch_id: int | str) -> None:
@@ -63,23 +80,31 @@ def write_routed(routed: DataFrame, path: str, batch_id: int | str) -> None:
      .mode("overwrite").partitionBy("sink_table").text(f"{path.rstrip('/')}/batch={batch_id}"))
 
 
-def write_clickstream_split(topic: DataFrame, path: str, batch_id: int | str) -> None:
-    """Write the five clickstream outputs and the quarantined rejects of one batch.
+# Facts whose records carry their row's id as key.
+KEYED_TOPICS = ("dwd_trade_order_detail",)
+
+
+def fact_records(facts: dict[str, DataFrame]) -> DataFrame:
+    """Every fact row as a text record ``topic, record_key, record_value``; topic positions are left out."""
+    parts = []
+    for topic, rows in facts.items():
+        key = record_json("id") if topic in KEYED_TOPICS else F.lit(None).cast("string")
+        columns = [c for c in rows.columns if c not in ("topic_partition", "topic_offset")]
+        parts.append(rows.select(F.lit(topic).alias("topic"), key.alias("record_key"), record_json(*columns).alias("record_value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_records(records: DataFrame, path: str | None = None, batch_id: int | str = 0, brokers: str | None = None) -> None:
+    """Send text records to their topics on ``brokers``, else to one folder per topic under ``path``.
 
-    The classified batch is read from the topic once per output; callers that
-    stream persist the batch first.
+    In folders a replayed batch replaces its own records; a broker may see them again.
     """
-    root = f"{path.rstrip('/')}"
-    rejects = cs.classify(topic).filter(F.col("status") != "valid").select(
-        "topic_partition", "topic_offset", "arrived_at", F.col("status").alias("reason"))
-    rejects.join(topic.select("topic_partition", "topic_offset", "value"),
-                 ["topic_partition", "topic_offset"]).write.mode("overwrite").parquet(
-        f"{root}/rejected/batch={batch_id}")
-    recs = cs.visitor_records(topic)
-    outputs = {"start": cs.starts(recs), "display": cs.displays(recs), "action": cs.actions(recs),
-               "error": cs.errors(recs), "page": cs.pages(recs)}
-    for name, df in outputs.items():
-        write_batch_json(df, f"{root}/{name}", batch_id)
+    if brokers:
+        (records.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+         .write.format("kafka").option("kafka.bootstrap.servers", brokers).save())
+        return
+    (records.withColumn("batch", F.lit(str(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic", "batch").parquet(path))
 
 
 def write_keyed(df: DataFrame, path: str, batch_id: int | str) -> None:

@@ -27,8 +27,8 @@ from martflow.operators import routing
 from martflow.operators.eventtime import arrival_watermark, mark_late
 from martflow.operators.sequence import (delta_rows, first_of_day as flag_first_of_day, retract_rows,
                                          session_start as opens_visit, versions)
-from martflow.plans import dashboards, facts, summaries
-from martflow.plans.jobs import write_summary_table
+from martflow.plans import dashboards, facts, reports, summaries
+from martflow.plans.jobs import fact_records, write_summary_table
 from martflow.session import configure
 from martflow.sources import changes as ch
 from martflow.sources import dictionary, keyed_log, rules as rl, topics
@@ -571,3 +571,49 @@ def returning_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 def login_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.login_window(Tables(spark, tables_dir).page_recs)
 
+
+# ---------------------------------------------------------------- reports
+
+def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dimension_history(Tables(spark, tables_dir).live)
+
+
+def dimension_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.dimension_rebuild(t.live, rl.current_rules(t.rule_events))
+
+
+def order_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.order_lifecycle(Tables(spark, tables_dir).live)
+
+
+def visit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.visit_table(Tables(spark, tables_dir).app_log)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.user_retention(filter_logins(spark, tables_dir))
+
+
+def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.product_funnel(t.valid, t.cart_adds, t.order_details, t.pay_details, t.refunds)
+
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.sales_reconciliation(t.live, t.order_details)
+
+
+def fact_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_records({
+        "dwd_trade_cart_add": cart_add(spark, tables_dir), "dwd_trade_order_detail": order_detail(spark, tables_dir),
+        "dwd_trade_cancel_detail": cancel_detail(spark, tables_dir), "dwd_trade_pay_detail_suc": pay_detail(spark, tables_dir),
+        "dwd_trade_order_refund": order_refund(spark, tables_dir), "dwd_trade_refund_pay_suc": refund_payment(spark, tables_dir)})
+
+
+def dashboard_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the four daily summaries, then answers every chart from the stored rows."""
+    summary = {f.__name__: write_summary_table(spark, f(spark, tables_dir), f.__name__)
+               for f in (traffic_window, keyword_window, sku_order_window, province_order_window)}
+    return dashboards.daily_charts(*summary.values())

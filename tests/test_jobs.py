@@ -1,22 +1,20 @@
 """Batch writers: what is written reads back as the query result, and rewriting changes nothing."""
 
+import datetime as dt
 import os
 
 from martflow import queries
-from martflow.operators import clickstream as cs
-from martflow.plans.jobs import write_clickstream_split, write_dimensions, write_keyed
-from martflow.sources.topics import read_topic
+from martflow.plans.jobs import read_summary, write_dimensions, write_keyed, write_summary_rows
 
 
-def test_split_writer(spark, scratch_dir):
-    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    topic = read_topic(spark, f"{tables}/app_log.parquet")
-    out = os.path.join(scratch_dir, "split")
+def test_summary_batches_of_one_day_stand_beside_each_other(spark, scratch_dir):
+    rows = [spark.createDataFrame([("2026-11-02 00:00:0%d" % (5 * k), k)], "stt string, n int") for k in range(2)]
+    path = os.path.join(scratch_dir, "summary")
     for _ in range(2):
-        write_clickstream_split(topic, out, batch_id=0)
-    got = {n: spark.read.text(os.path.join(out, n)).count() for n in ("start", "display", "action", "error", "page")}
-    got["rejected"] = spark.read.parquet(os.path.join(out, "rejected")).count()
-    assert got == {r.output: r.rows for r in cs.split_counts(topic).collect()}
+        for batch_id, batch in enumerate(rows):
+            write_summary_rows(batch, path, batch_id)
+    assert sorted(r.n for r in read_summary(spark, path).collect()) == [0, 1]
+    assert read_summary(spark, path, dt.date(2026, 11, 3)).count() == 0
 
 
 def test_dimension_writer(spark, scratch_dir):
@@ -39,8 +37,6 @@ def test_keyed_writer(spark, scratch_dir):
 
 
 def test_dimension_catalog_follows_rules(spark, scratch_dir):
-    import datetime as dt
-
     tables_df = spark.createDataFrame(
         [("dim_a", ["id", "name"], "id", dt.datetime(2026, 11, 1)), ("dim_b", ["id"], "id", dt.datetime(2026, 11, 1))],
         "sink_table string, columns array<string>, primary_key string, created_at timestamp")
