@@ -55,8 +55,11 @@ class Lines:
         self.bounds = np.searchsorted(first, words.bounds)
         self.rows = words.rows
 
-    def text(self, line: int) -> bytes:
-        return self.data[self.starts[line]:self.ends[line]].tobytes()
+    def texts(self, row: int) -> list[bytes]:
+        """The row's lines."""
+        begin, end, offset = self.bounds[row], self.bounds[row + 1], self.offsets[row]
+        text = self.data[offset:self.offsets[row + 1]].tobytes()
+        return [text[a:b] for a, b in zip((self.starts[begin:end] - offset).tolist(), (self.ends[begin:end] - offset).tolist())]
 
 
 def boundaries(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,10 +106,9 @@ def _cut_sources(id_at: int, text_at: int):
                 lines = Lines(words)
                 out = []
                 for k in range(lines.rows):
-                    doc, begin, end = docs[words.first_row + k].as_py(), lines.bounds[k], lines.bounds[k + 1]
+                    doc, texts = docs[words.first_row + k].as_py(), lines.texts(k)
                     for span in wanted[words.first_row + k].as_py():
-                        chosen = range(begin + span["low"], min(begin + span["high"], end))
-                        out.append((doc, span["low"], span["high"], [lines.text(i) for i in chosen]))
+                        out.append((doc, span["low"], span["high"], texts[span["low"]:span["high"]]))
                     if len(out) >= _PART:
                         yield _rows(out)
                         out = []
@@ -120,15 +122,16 @@ def _rows(out: list[tuple]) -> pa.RecordBatch:
                             pa.array(columns[3], pa.list_(pa.binary()))], ["source", "low", "high", "lines"])
 
 
-def _repeated(lines: Lines, row: int, passages: list[dict]) -> np.ndarray:
-    """Marks the row's lines whose bytes equal those at the same place in a passage's source."""
-    begin, end = lines.bounds[row], lines.bounds[row + 1]
-    marks = np.zeros(end - begin, bool)
+def _repeated(lines: list[bytes], passages: list[dict]) -> np.ndarray:
+    """Marks the lines whose bytes equal those at the same place in a passage's source."""
+    marks = [False] * len(lines)
     for passage in passages:
-        for k, source in enumerate(passage["lines"], passage["at"]):
-            if 0 <= k < len(marks) and not marks[k]:
-                marks[k] = lines.text(begin + k) == source
-    return marks
+        at = passage["at"]
+        sources = passage["lines"][max(-at, 0):]
+        for k, (line, source) in enumerate(zip(lines[max(at, 0):], sources), max(at, 0)):
+            if line == source:
+                marks[k] = True
+    return np.array(marks, bool)
 
 
 def _remove(text_at: int, least_words: int):
@@ -143,7 +146,7 @@ def _remove(text_at: int, least_words: int):
                 lines = Lines(words)
                 for k in range(lines.rows):
                     row = int(rows[words.first_row + k])
-                    marks = _repeated(lines, k, passages[row].as_py())
+                    marks = _repeated(lines.texts(k), passages[row].as_py())
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]]))).reshape(-1, 2) + lines.bounds[k]
                     text, kept = lines.data[lines.offsets[k]:lines.offsets[k + 1]].tobytes(), []
                     at, start = 0, lines.offsets[k]
@@ -181,6 +184,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
     first = (found.groupBy("rolling").agg(F.min("doc").alias("source"), F.count("*").alias("n"),
                                           F.expr("min_by(line, doc) filter (where first)").alias("source_line"))
              .filter("n > 1").drop("n"))
+    # Stored, so that the join below can split a boundary that very many documents share.
+    first = stored(first)
     # Neighbouring boundaries of a passage lead to one source at one distance: one run, shipped once.
     copied = (found.join(first, "rolling").filter("doc > source or line > source_line")
               .select("doc", "source", (F.col("source_line") - F.col("line")).alias("ahead"), "source_line"))
