@@ -55,7 +55,7 @@ def learn_domains(counts: DataFrame, labelled: DataFrame) -> Domains:
     sums = (counts.join(labelled, "doc").groupBy("domain")
             .agg(F.count("*").alias("n"), *[F.sum(F.get("letters", F.lit(i))).alias(f"l{i}") for i in range(len(LETTERS) + 1)])
             .orderBy("domain").collect())
-    table = np.array([[row[f"l{i}"] for i in range(len(LETTERS) + 1)] for row in sums]).reshape(len(sums), -1) + 1
+    table = np.array([[row[f"l{i}"] for i in range(len(LETTERS) + 1)] for row in sums]).reshape(len(sums), len(LETTERS) + 1) + 1.0
     n = np.array([row["n"] for row in sums], float)
     return Domains([row["domain"] for row in sums], np.log(n / max(n.sum(), 1)), np.log(table / table.sum(1, keepdims=True)))
 
