@@ -605,11 +605,19 @@ def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_reconciliation(t.live, t.order_details)
 
 
+FACT_TOPICS = {
+    "dwd_trade_cart_add": cart_add,
+    "dwd_trade_order_detail": order_detail,
+    "dwd_trade_cancel_detail": cancel_detail,
+    "dwd_trade_pay_detail_suc": pay_detail,
+    "dwd_trade_order_refund": order_refund,
+    "dwd_trade_refund_pay_suc": refund_payment,
+}
+
+
 def fact_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_records({
-        "dwd_trade_cart_add": cart_add(spark, tables_dir), "dwd_trade_order_detail": order_detail(spark, tables_dir),
-        "dwd_trade_cancel_detail": cancel_detail(spark, tables_dir), "dwd_trade_pay_detail_suc": pay_detail(spark, tables_dir),
-        "dwd_trade_order_refund": order_refund(spark, tables_dir), "dwd_trade_refund_pay_suc": refund_payment(spark, tables_dir)})
+    """Every trade fact as a text record of its topic."""
+    return fact_records({topic: rows(spark, tables_dir) for topic, rows in FACT_TOPICS.items()})
 
 
 def dashboard_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
