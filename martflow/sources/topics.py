@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 TOPIC_COLUMNS = ["topic_partition", "topic_offset", "arrived_at", "value"]
 TOPIC_SCHEMA = "topic_partition int, topic_offset bigint, arrived_at timestamp, value string"
@@ -46,13 +47,13 @@ def read_raw_topic(topic: DataFrame) -> DataFrame:
 
 
 def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                       starting: str = "earliest", start_marker: str | None = None) -> DataFrame:
+                       starting: str = "latest", start_marker: str | None = None) -> DataFrame:
     """A stored topic folder as a stream of new files.
 
-    ``starting='earliest'`` reads every record present on first start.
-    ``starting='latest'`` skips records that arrived before the query first
-    started: that instant is kept in ``start_marker`` (a folder next to the
-    query's checkpoint), written on first start and read back on restarts.
+    ``starting='latest'`` (the default) skips records that arrived before the
+    query first started: that instant is kept in ``start_marker`` (a folder
+    next to the query's checkpoint), written on first start and read back on
+    restarts. ``starting='earliest'`` reads every record present on first start.
     After a restart the checkpoint resumes after the last committed file.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
@@ -72,7 +73,7 @@ def first_start(spark: SparkSession, marker: str):
     """The instant a query first started, recorded once in ``marker``."""
     try:
         return spark.read.json(marker).collect()[0]["started_at"]
-    except Exception:
+    except AnalysisException:  # no such folder yet: this is the first start
         pass
     now = spark.sql("SELECT current_timestamp() AS started_at")
     now.write.mode("errorifexists").json(marker)

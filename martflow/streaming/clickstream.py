@@ -58,6 +58,6 @@ def split_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str) -
 def run_split(spark: SparkSession, topic_dir: str, out_dir: str, state_dir: str, checkpoint: str,
               available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the split over a topic folder; resumes from ``checkpoint`` after a restart."""
-    stream = stream_topic_files(spark, topic_dir, max_files_per_trigger)
+    stream = stream_topic_files(spark, topic_dir, max_files_per_trigger, starting="earliest")
     return start(stream, lambda df, bid: split_batch(df, bid, out_dir, state_dir), checkpoint,
                  available_now=available_now, name="clickstream_split")

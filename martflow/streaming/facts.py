@@ -71,7 +71,7 @@ def run_order_detail(spark: SparkSession, topic_dir: str, dic: DataFrame, out_di
                      available_now: bool = False, max_files_per_trigger: int | None = None,
                      delay: str = "15 minutes") -> StreamingQuery:
     """Start the order-line job over a change-feed topic folder."""
-    live = ch.live_changes(ch.read_change_feed(stream_topic_files(spark, topic_dir, max_files_per_trigger)))
+    live = ch.live_changes(ch.read_change_feed(stream_topic_files(spark, topic_dir, max_files_per_trigger, starting="earliest")))
     rows = order_detail_stream(live, dic, delay=delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -94,5 +94,5 @@ def run_cart_add(spark: SparkSession, topic_dir: str, dic: DataFrame, out_dir: s
         facts = cart_add(ch.read_change_feed(batch), dic).select(*CART_ADD_COLUMNS)
         write_batch_json(facts, out_dir, batch_id)
 
-    return start(stream_topic_files(spark, topic_dir, max_files_per_trigger), write, checkpoint,
+    return start(stream_topic_files(spark, topic_dir, max_files_per_trigger, starting="earliest"), write, checkpoint,
                  available_now=available_now, name="cart_add")

@@ -65,7 +65,7 @@ def run_routing(spark: SparkSession, topic_dir: str, rules_path: str, facts_dir:
                 checkpoint: str, available_now: bool = False,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start routing over a change-feed topic folder with rules read from ``rules_path``."""
-    stream = stream_topic_files(spark, topic_dir, max_files_per_trigger)
+    stream = stream_topic_files(spark, topic_dir, max_files_per_trigger, starting="earliest")
     return start(stream, lambda df, bid: route_batch(df, bid, lambda: spark.read.parquet(rules_path),
                                                      facts_dir, dims_dir),
                  checkpoint, available_now=available_now, name="rule_routing")

@@ -39,25 +39,26 @@ class FirstOfDay(StatefulProcessor):
         self.last_day = handle.getValueState("last_day", "day long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values([self.ts_col, *self.order], kind="stable")
+        # Only the best row so far of each new day is held; all others leave at once.
         last = self.last_day.get()[0] if self.last_day.exists() else None
-        flags, back = [], []
-        for ts in batch[self.ts_col].tolist():
-            day = ts // _DAY_MS
-            if last is None or day > last:
-                flags.append(1)
-                back.append(int(last is not None and self.back_after_days is not None
-                                and day - last >= self.back_after_days))
-                last = day
-            else:
-                flags.append(0)
-                back.append(0)
-        if last is not None:
-            self.last_day.update((int(last),))
-        out = batch.assign(**{self.flag: flags})
-        if self.back_after_days is not None:
-            out = out.assign(is_back=back)
-        yield out
+        best = None
+        for frame in rows:
+            new = frame[self.ts_col] // _DAY_MS > (-1 << 62 if last is None else last)
+            pool = frame[new] if best is None else pd.concat([best, frame[new]])
+            pool = pool.sort_values([self.ts_col, *self.order], kind="stable")
+            repeated = (pool[self.ts_col] // _DAY_MS).duplicated()
+            best = pool[~repeated]
+            yield self._flagged(pd.concat([frame[~new], pool[repeated]]), 0, 0)
+        if best is None or best.empty:
+            return
+        days = (best[self.ts_col] // _DAY_MS).tolist()
+        gaps = [day - before if before is not None else 0 for day, before in zip(days, [last, *days])]
+        self.last_day.update((int(days[-1]),))
+        yield self._flagged(best, 1, [int(self.back_after_days is not None and gap >= self.back_after_days) for gap in gaps])
+
+    def _flagged(self, rows: pd.DataFrame, flag: int, back: int | list[int]) -> pd.DataFrame:
+        out = rows.assign(**{self.flag: flag})
+        return out if self.back_after_days is None else out.assign(is_back=back)
 
     def close(self) -> None:
         pass

@@ -9,6 +9,8 @@ once its window has been emitted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +44,7 @@ def write_windows(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def run_page_views(spark: SparkSession, topic_dir: str, out_dir: str, checkpoint: str,
                    available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the page-view summary over a raw topic folder."""
-    raw = stream_topic_files(spark, topic_dir, max_files_per_trigger)
+    raw = stream_topic_files(spark, topic_dir, max_files_per_trigger, starting="earliest")
     pages = cs.page_records(cs.classify(raw).filter(F.col("status") == "valid"))
     windows = page_view_windows(pages)
     return start(windows, lambda df, bid: write_windows(df, bid, out_dir), checkpoint,
@@ -117,24 +119,22 @@ def write_sku_windows(batch: DataFrame, batch_id: int, catalogue, out_dir: str,
 
 
 def run_sku_orders(spark: SparkSession, topic_dir: str, dic: DataFrame, out_dir: str, checkpoint: str,
-                   available_now: bool = False, max_files_per_trigger: int | None = None,
-                   delay: str = "15 minutes") -> StreamingQuery:
+                   catalogue: Callable[[], DataFrame], available_now: bool = False,
+                   max_files_per_trigger: int | None = None, delay: str = "15 minutes") -> StreamingQuery:
     """Start the product-sales summary over a change-feed topic folder.
 
-    The catalogue is rebuilt from the stored change feed for every batch, so
-    product renames and moves are seen as of each window's end.
+    ``catalogue`` reads the stored catalogue versions (``operators.catalogue.versions``)
+    and is called for every batch, so product renames and moves are seen as of
+    each window's end without reading the topic again.
     """
-    from martflow.operators import catalogue as cat
     from martflow.sources import changes as ch
-    from martflow.sources.topics import read_topic
     from martflow.streaming.facts import order_detail_stream
 
-    live = ch.live_changes(ch.read_change_feed(stream_topic_files(spark, topic_dir, max_files_per_trigger)))
+    live = ch.live_changes(ch.read_change_feed(stream_topic_files(spark, topic_dir, max_files_per_trigger, starting="earliest")))
     windows = sku_order_windows(order_detail_stream(live, dic, delay=delay))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = ch.live_changes(ch.read_change_feed(read_topic(spark, topic_dir)))
-        write_sku_windows(batch, batch_id, cat.versions(stored), out_dir)
+        write_sku_windows(batch, batch_id, catalogue(), out_dir)
 
     return start(windows, write, checkpoint, available_now=available_now, name="sku_order_windows")
 

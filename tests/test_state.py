@@ -30,7 +30,7 @@ def run(processor, state, ts_list, offsets=None):
     frame = pd.DataFrame({"ts": ts_list, "arrived_at": [0] * len(ts_list), "topic_partition": [0] * len(ts_list),
                           "topic_offset": offsets})
     processor.last_day = state
-    return next(processor.handleInputRows(("u",), iter([frame]), None))
+    return pd.concat(list(processor.handleInputRows(("u",), iter([frame]), None))).sort_values("topic_offset")
 
 
 def test_first_of_day_across_batches():
@@ -42,6 +42,15 @@ def test_first_of_day_across_batches():
     assert run(p, state, [day_ms(1, 40)])["first_of_day"].tolist() == [0]
 
 
+def test_rows_of_one_key_in_several_frames():
+    p = FirstOfDay()
+    p.last_day = FakeValue()
+    frames = [pd.DataFrame({"ts": [t], "arrived_at": 0, "topic_partition": 0, "topic_offset": k})
+              for k, t in enumerate([day_ms(2, 9), day_ms(1, 5), day_ms(2, 3), day_ms(1, 7)])]
+    out = pd.concat(list(p.handleInputRows(("u",), iter(frames), None))).sort_values("topic_offset")
+    assert out["first_of_day"].tolist() == [0, 1, 1, 0] and p.last_day.get()[0] == day_ms(2) // 86_400_000
+
+
 def test_return_after_eight_days():
     p, state = FirstOfDay(back_after_days=8), FakeValue()
     assert run(p, state, [day_ms(1)])["is_back"].tolist() == [0]

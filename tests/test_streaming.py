@@ -131,7 +131,7 @@ def test_traffic_stream_counts_each_device_once_a_day(spark, scratch_dir):
     (spark.createDataFrame([(9, 0, dt.datetime(2096, 1, 1, tzinfo=dt.timezone.utc), closing)],
                            "topic_partition int, topic_offset bigint, arrived_at timestamp, value string")
      .coalesce(1).write.mode("append").parquet(folder))
-    raw = stream_topic_files(spark, folder, 1)
+    raw = stream_topic_files(spark, folder, 1, starting="earliest")
     # The split job corrects is_new upstream; here the raw flag stands in for it.
     pages = cs.page_records(cs.valid_records(raw).withColumn("is_new", F.col("is_new_raw")))
     out = os.path.join(scratch_dir, "traffic")
@@ -154,7 +154,7 @@ def test_raw_topic_stream_equals_batch(spark, scratch_dir):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     folder, t = topic_folder(spark, tables, scratch_dir)
     out = os.path.join(scratch_dir, "raw")
-    start(read_raw_topic(stream_topic_files(spark, folder, 1)),
+    start(read_raw_topic(stream_topic_files(spark, folder, 1, starting="earliest")),
           lambda df, bid: df.write.mode("overwrite").parquet(f"{out}/batch={bid}"),
           os.path.join(scratch_dir, "raw_ckpt"), available_now=True).awaitTermination()
     streamed = spark.read.parquet(out).drop("batch")
@@ -225,7 +225,8 @@ def test_sku_order_stream_sums_every_line_once(spark, scratch_dir):
      .coalesce(1).write.mode("append").parquet(folder))
     dic = spark.read.parquet(f"{tables}/base_dic.parquet")
     out, ckpt = os.path.join(scratch_dir, "sku"), os.path.join(scratch_dir, "sku_ckpt")
-    run_sku_orders(spark, folder, dic, out, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+    run_sku_orders(spark, folder, dic, out, ckpt, lambda: queries.Tables(spark, tables).catalogue, available_now=True,
+                   max_files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(out).filter("sku_id <> 'closing'")
     lines = queries.order_detail(spark, tables)
     want = lines.agg(F.sum("split_total_amount")).collect()[0][0]
@@ -259,7 +260,7 @@ def test_visitor_and_login_streams(spark, scratch_dir):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     folder, t = _closed_page_folder(spark, scratch_dir)
     for name, build in (("visitors", page_visitor_windows), ("logins", login_windows)):
-        pages = cs.page_records(cs.valid_records(stream_topic_files(spark, folder, 1)))
+        pages = cs.page_records(cs.valid_records(stream_topic_files(spark, folder, 1, starting="earliest")))
         out = os.path.join(scratch_dir, name)
         start(build(pages), lambda df, bid, o=out: df.write.mode("overwrite").parquet(f"{o}/batch={bid}"),
               os.path.join(scratch_dir, name + "_ckpt"), available_now=True).awaitTermination()
@@ -300,7 +301,7 @@ def test_register_and_cart_user_streams(spark, scratch_dir):
     builds = {"signups": lambda feed: register_windows(ch.live_changes(feed)),
               "carts": lambda feed: cart_user_windows(feed, dic)}
     for name, build in builds.items():
-        feed = ch.read_change_feed(stream_topic_files(spark, folder, 1))
+        feed = ch.read_change_feed(stream_topic_files(spark, folder, 1, starting="earliest"))
         out = os.path.join(scratch_dir, name)
         start(build(feed), lambda df, bid, o=out: df.write.mode("overwrite").parquet(f"{o}/batch={bid}"),
               os.path.join(scratch_dir, name + "_ckpt"), available_now=True).awaitTermination()
