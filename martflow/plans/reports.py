@@ -15,6 +15,7 @@ from martflow.operators import clickstream as cs
 from martflow.operators.eventtime import mark_late
 from martflow.operators.sequence import session_start
 from martflow.plans.facts import order_inserts, order_lines
+from martflow.plans.summaries import search_tokens, searches
 from martflow.sources.changes import amount, d, of_tables
 
 ARRIVAL = arrival_order()
@@ -143,3 +144,32 @@ def sales_reconciliation(live: DataFrame, details: DataFrame) -> DataFrame:
     return (lines.join(ordered, "id", "left").join(judged, "id", "left")
             .groupBy(utc_day_ms(seconds_to_ms(F.col("ts"))).alias("day"), outcome.alias("outcome"))
             .agg(F.count("*").alias("lines"), F.sum("amount").cast("decimal(38,2)").alias("amount")))
+
+
+def late_rows(page_recs: DataFrame, tokenize, signups: DataFrame, carts: DataFrame, details: DataFrame, pays: DataFrame,
+              refunds: DataFrame, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Per summary and day: rows taken in, rows dropped as late, and how long their window had been closed.
+
+    Each input is judged once and counted for every summary that reads it.
+    """
+    def judged(rows: DataFrame, *names: str, order: list[str] | None = None) -> DataFrame:
+        timed = rows.withColumn("ts_ms", seconds_to_ms(F.col("ts")))
+        marked = mark_late(timed, "ts_ms", delay_seconds=delay_seconds, order=order)
+        return marked.withColumn("summary", F.explode(F.array(*[F.lit(n) for n in names])))
+
+    pages = mark_late(page_recs, "ts", delay_seconds=delay_seconds)
+    last, page_id = F.col("page")["last_page_id"], F.col("page")["page_id"]
+    is_login = F.col("common")["uid"].isNotNull() & (last.isNull() | (last == "login"))
+    views = pages.withColumn("summary", F.explode(F.array_compact(F.array(
+        F.lit("traffic_window"), F.when(page_id.isin("home", "good_detail"), "page_visitors_window"), F.when(is_login, "login_window")))))
+    tokens = search_tokens(searches(pages), tokenize).withColumn("summary", F.lit("keyword_window"))
+    users = mark_late(signups, "event_ms", delay_seconds=delay_seconds).withColumn("summary", F.lit("register_window"))
+    parts = [views, tokens, users, judged(carts, "cart_users_window"), judged(details, "sku_order_window", "province_order_window"),
+             judged(pays, "paying_users_window", order=[*ARRIVAL, "order_detail_id"]), judged(refunds, "refund_window")]
+    every = reduce(DataFrame.unionByName, [p.select("summary", "window_start_ms", "watermark_ms", "late") for p in parts])
+    overdue = F.when(F.col("late"), F.col("watermark_ms") - F.col("window_start_ms") - settings.WINDOW_SECONDS * 1000)
+    return (every.withColumn("overdue", overdue).groupBy("summary", utc_day_ms(F.col("window_start_ms")).alias("day"))
+            .agg(F.count("*").alias("input_rows"), F.count_if("late").alias("late_rows"),
+                 *[F.expr(f"percentile_disc({p}) within group (order by overdue)").cast("bigint").alias(name)
+                   for p, name in ((0.5, "overdue_p50_ms"), (0.95, "overdue_p95_ms"))],
+                 F.max("overdue").alias("overdue_max_ms")))

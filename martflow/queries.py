@@ -465,13 +465,15 @@ def first_ever(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("order_detail_id", "user_id", "ts", "first_ever")
 
 
+def _signups(live: DataFrame) -> DataFrame:
+    return (ch.entity(live, "user_info")
+            .withColumn("event_ms", text_time_ms(ch.d("create_time")))
+            .filter(F.col("event_ms").isNotNull())
+            .select(*ARRIVAL, "event_ms"))
+
+
 def register_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = Tables(spark, tables_dir).live
-    signups = (ch.entity(live, "user_info")
-               .withColumn("event_ms", text_time_ms(ch.d("create_time")))
-               .filter(F.col("event_ms").isNotNull())
-               .select(*ARRIVAL, "event_ms"))
-    return summaries.register_window(signups)
+    return summaries.register_window(_signups(Tables(spark, tables_dir).live))
 
 
 def cart_users_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -625,3 +627,9 @@ def dashboard_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = {f.__name__: write_summary_table(spark, f(spark, tables_dir), f.__name__)
                for f in (traffic_window, keyword_window, sku_order_window, province_order_window)}
     return dashboards.daily_charts(*summary.values())
+
+
+def late_rows_by_summary(spark: SparkSession, tables_dir: str, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.late_rows(t.page_recs, t.tokenize, _signups(t.live), t.cart_adds, t.order_details, t.pay_details, t.refunds,
+                             delay_seconds)

@@ -58,3 +58,14 @@ def test_orders_have_one_row(spark, tables_dir):
     got = queries.order_lifecycle(spark, tables_dir)
     assert got.count() == got.select("order_id").distinct().count() > 0
     assert got.filter("seconds_to_pay <> paid_ts - created_ts").count() == 0
+
+
+def test_late_rows_complete_the_traffic_summary(spark, tables_dir):
+    got = queries.late_rows_by_summary(spark, tables_dir).collect()
+    assert len({r.summary for r in got}) == 10
+    counted = {r.day: r.n for r in queries.traffic_window(spark, tables_dir)
+               .groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day")).agg(F.sum("pv_ct").alias("n")).collect()}
+    assert {r.day: r.input_rows - r.late_rows for r in got if r.summary == "traffic_window" and r.input_rows > r.late_rows} == counted
+    for r in got:
+        assert (r.overdue_max_ms is None) == (r.late_rows == 0)
+        assert not r.late_rows or 0 <= r.overdue_p50_ms <= r.overdue_p95_ms <= r.overdue_max_ms
