@@ -29,6 +29,8 @@ WINDOW = 5
 _REACH = WINDOW + 2
 # Where no clause ends, a line is folded after words whose hash is a multiple of this.
 _FOLD = 16
+# Source lines are shipped in multiples of this many, so that copies of one source ask for the same ones.
+_SPAN = 8
 # Rows whose texts are rewritten at a time.
 _PART = 256
 
@@ -89,12 +91,29 @@ def _first_in_row(row: np.ndarray, rolling: np.ndarray) -> np.ndarray:
     return out
 
 
-def _find_boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in split_words(batch.column(1), SPACES):
-            row, line, rolling = boundaries(Lines(words))
-            yield pa.record_batch([batch.column(0).take(pa.array(row + words.first_row)), line.astype(np.int32), rolling.view(np.int64),
-                                   pa.array(_first_in_row(row, rolling))], ["doc", "line", "rolling", "first"])
+_FOUND = "doc long, line int, rolling long, first boolean, before short, after short, enough boolean"
+
+
+def _find_boundaries(least_words: int):
+    """Boundaries of each document, with short hashes of the lines around the two that a boundary covers.
+
+    A passage of three lines or more goes on before or after the two; `enough` says that they would do alone.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in split_words(batch.column(1), SPACES):
+                lines = Lines(words)
+                row, line, rolling = boundaries(lines)
+                at = lines.bounds[row] + line
+                short = np.append(lines.hashes, np.uint64(0)).astype(np.uint16).view(np.int16)
+                last = at + 2 >= lines.bounds[row + 1]
+                yield pa.record_batch(
+                    [batch.column(0).take(pa.array(row + words.first_row)), line.astype(np.int32), rolling.view(np.int64),
+                     pa.array(_first_in_row(row, rolling)), pa.array(short[at - 1], mask=line == 0),
+                     pa.array(short[np.minimum(at + 2, len(lines.hashes))], mask=last),
+                     pa.array(lines.words[at] + lines.words[at + 1] >= least_words)],
+                    ["doc", "line", "rolling", "first", "before", "after", "enough"])
+    return find
 
 
 def _cut_sources(id_at: int, text_at: int):
@@ -123,14 +142,14 @@ def _rows(out: list[tuple]) -> pa.RecordBatch:
 
 
 def _repeated(lines: list[bytes], passages: list[dict]) -> np.ndarray:
-    """Marks the lines whose bytes equal those at the same place in a passage's source."""
+    """Marks the lines whose bytes equal those at a matching place in a passage's source."""
     marks = [False] * len(lines)
     for passage in passages:
-        at = passage["at"]
-        sources = passage["lines"][max(-at, 0):]
-        for k, (line, source) in enumerate(zip(lines[max(at, 0):], sources), max(at, 0)):
-            if line == source:
-                marks[k] = True
+        for at in passage["at"]:
+            sources = passage["lines"][max(-at, 0):]
+            for k, (line, source) in enumerate(zip(lines[max(at, 0):], sources), max(at, 0)):
+                if line == source:
+                    marks[k] = True
     return np.array(marks, bool)
 
 
@@ -180,25 +199,29 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
     names = docs.columns
     at = {name: names.index(name) for name in (doc_id, text)}
     found = stored(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-                   .mapInArrow(_find_boundaries, "doc long, line int, rolling long, first boolean"))
-    first = (found.groupBy("rolling").agg(F.min("doc").alias("source"), F.count("*").alias("n"),
-                                          F.expr("min_by(line, doc) filter (where first)").alias("source_line"))
+                   .mapInArrow(_find_boundaries(least_words), _FOUND))
+    of_first = [F.expr(f"min_by({c}, doc) filter (where first)").alias(f"source_{c}") for c in ("line", "before", "after")]
+    first = (found.groupBy("rolling").agg(F.min("doc").alias("source"), F.count("*").alias("n"), *of_first)
              .filter("n > 1").drop("n"))
     # Stored, so that the join below can split a boundary that very many documents share.
     first = stored(first)
-    # Neighbouring boundaries of a passage lead to one source at one distance: one run, shipped once.
+    # Neighbouring boundaries lead to one source: one run of lines, shipped once. Edits between them
+    # shift the lines, so a run has one or more distances at which to compare.
     copied = (found.join(first, "rolling").filter("doc > source or line > source_line")
+              .filter("enough or before = source_before or after = source_after")
               .select("doc", "source", (F.col("source_line") - F.col("line")).alias("ahead"), "source_line"))
-    place = Window.partitionBy("doc", "source", "ahead").orderBy("source_line")
+    place = Window.partitionBy("doc", "source").orderBy("source_line")
     gap = F.coalesce(F.col("source_line") - F.lag("source_line").over(place) > 2 * _REACH, F.lit(False))
     runs = stored(copied.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(place))
-                  .groupBy("doc", "source", "ahead", "run")
-                  .agg(F.greatest(F.min("source_line") - _REACH, F.lit(0)).alias("low"), (F.max("source_line") + _REACH + 1).alias("high")))
+                  .groupBy("doc", "source", "run")
+                  .agg((F.floor(F.greatest(F.min("source_line") - _REACH, F.lit(0)) / _SPAN) * _SPAN).cast("int").alias("low"),
+                       (F.ceil((F.max("source_line") + _REACH + 1) / _SPAN) * _SPAN).cast("int").alias("high"),
+                       F.collect_set("ahead").alias("ahead")))
     wanted = runs.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias("_passages"))
     keyed = docs.withColumn("_doc", F.col(doc_id).cast("long"))
     sources = (keyed.join(wanted.withColumnRenamed("source", "_doc"), "_doc").select(*names, "_passages")
                .mapInArrow(_cut_sources(at[doc_id], at[text]), "source long, low int, high int, lines array<binary>"))
     passages = (runs.join(sources, ["source", "low", "high"]).groupBy(F.col("doc").alias("_doc"))
-                .agg(F.collect_list(F.struct((F.col("low") - F.col("ahead")).alias("at"), "lines")).alias("_passages")))
+                .agg(F.collect_list(F.struct(F.transform("ahead", lambda a: F.col("low") - a).alias("at"), "lines")).alias("_passages")))
     schema = docs.select(*names, F.lit(0).cast("long").alias("removed_words")).schema
     return (keyed.join(passages, "_doc", "left").select(*names, "_passages").mapInArrow(_remove(at[text], least_words), schema))
