@@ -1,14 +1,14 @@
 """Log-probabilities of whole texts under a weighted backoff automaton learned from the corpus.
 
-Single words are counted exactly, however many there are. Frequent word pairs
-and triples become arcs of an automaton: a state is the recent words that
-matter, an arc adds the log-probability of the next word, and a failure arc
-adds a backoff weight and forgets the oldest word. A text is scored in one
-traversal from left to right.
-
-The automaton has a proven size bound and goes to every task. Single words have
-none: documents are dealt into chunks, and each chunk receives the counts of the
-words it has.
+A state is the recent words that matter, up to two. An arc adds the
+log-probability of the next word; where a state has no arc for it, a backoff
+weight is added and the oldest word forgotten. Arcs are the word pairs and
+triples that the corpus has at least LEAST times.
+
+Words, pairs and triples are counted over the whole corpus and stay a
+distributed table that grows with it. Documents are dealt into chunks, and each
+chunk receives the part of the automaton that its texts can pass through.
+Two words settle the state, so all steps of a chunk are taken at once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +28,11 @@ from martflow.llm.words import SPACES, Words, mix, split_words
 ADDED = 0.1
 # Taken off each pair's and triple's count, and left to shorter histories.
 DISCOUNT = 0.75
-# Pairs and triples are kept from this share of all tokens, so there are at most 1 / SHARE of each.
-SHARE = 4e-6
-CHUNK_DOCS = 4000
-# Documents counted together before their counts are sent on.
-COUNTED_DOCS = 3000
+# Pairs and triples are kept that occur so often in the whole corpus.
+LEAST = 2
+CHUNK_DOCS = 2000
+# Documents counted together before their counts are sent on. Results do not depend on it.
+COUNTED_DOCS = 1000
 
 END = np.uint64(0xE17D)
 _CONTEXT = np.uint64(0x9E3779B97F4A7C15)
@@ -56,121 +55,90 @@ def _training(ids: pa.Array) -> np.ndarray:
     return np.array([crc32(str(i).encode()) % 10 != 0 for i in ids.to_pylist()], bool)
 
 
+def _grams(token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the pair and of the triple that end at each token; 0 where the text begins later."""
+    place = np.arange(len(token)) - np.repeat(bounds[:-1], np.diff(bounds))
+    two, three = np.flatnonzero(place > 0), np.flatnonzero(place > 1)
+    pair, triple = np.zeros(len(token), np.uint64), np.zeros(len(token), np.uint64)
+    pair[two] = _joined(token[two - 1], token[two])
+    triple[three] = _joined(pair[three - 1], token[three])
+    return pair, triple
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words, and of pairs and triples that are frequent among the documents counted together."""
+    """Counts of all words, pairs and triples; the history of a pair or triple is the key of what precedes its last word."""
     for batch in (b.slice(at, COUNTED_DOCS) for b in batches for at in range(0, b.num_rows, COUNTED_DOCS)):
-        singles, pairs, triples = [], [], []
+        found: list[list] = [[], [], []]
         for words in split_words(batch.column(1).filter(pa.array(_training(batch.column(0)))), SPACES):
             token, bounds = tokens(words)
-            left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(token))
-            two = np.flatnonzero(left > 1)
-            three = np.flatnonzero(left > 2)
-            singles.append(token)
-            pairs.append(np.stack([token[two], token[two + 1]]))
-            triples.append(np.stack([_joined(token[three], token[three + 1]), token[three + 2]]))
-        if not singles:
-            continue
-        token = np.concatenate(singles)
-        word, n = np.unique(token, return_counts=True)
-        yield _counts(1, np.zeros(len(word), np.uint64), word, n)
-        least = max(2, int(SHARE * len(token) / 4))
-        for order, found in ((2, pairs), (3, triples)):
-            both = np.concatenate(found, axis=1)
-            _, first, n = np.unique(_joined(*both), return_index=True, return_counts=True)
-            often = n >= least
-            yield _counts(order, *both[:, first[often]], n[often])
-
-
-def _counts(order: int, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([np.full(len(n), order, np.int32), context.view(np.int64), word.view(np.int64), n.astype(np.int64)],
-                           ["size", "context", "word", "n"])
+            pair, triple = _grams(token, bounds)
+            two, three = np.flatnonzero(pair), np.flatnonzero(triple)
+            found[0].append(np.stack([token, token]))
+            found[1].append(np.stack([pair[two], token[two - 1]]))
+            found[2].append(np.stack([triple[three], pair[three - 1]]))
+        for size, parts in enumerate(found, 1):
+            if parts:
+                key, history = np.concatenate(parts, axis=1)
+                key, first, n = np.unique(key, return_index=True, return_counts=True)
+                yield pa.record_batch([key.view(np.int64), pa.array(history[first].view(np.int64), mask=np.full(len(key), size == 1)), n],
+                                      ["key", "history", "n"])
 
 
 class Automaton(NamedTuple):
-    """Arcs by state and word, failure arcs by state, and the state that each known word leads to."""
-
-    words: np.ndarray
-    home: list[int]
-    arcs: dict[int, tuple[float, int]]
-    failure: list[tuple[float, int]]
-
-    def score(self, known: list[int], alone: list[float]) -> float:
-        """Log-probability of words given as numbers (0: in no arc) with their log-probabilities alone."""
-        total, state, arcs, failure, home, width = 0.0, 0, self.arcs, self.failure, self.home, len(self.home)
-        for word, single in zip(known, alone):
-            while True:
-                arc = arcs.get(state * width + word) if word else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                if not state:
-                    total += single
-                    state = home[word]
-                    break
-                weight, state = failure[state]
-                total += weight
-        return total
-
-
-def build_automaton(singles: pd.DataFrame, longer: pd.DataFrame, total: int, kinds: int) -> Automaton:
-    """From counts of frequent words (word, n) and of pairs and triples (size, context, word, n)."""
-    alone = {w: (n + ADDED) / (total + ADDED * (kinds + 1)) for w, n in singles[["word", "n"]].itertuples(index=False)}
-    context_count = dict(singles[["word", "n"]].itertuples(index=False, name=None))
-    pairs, triples = longer[longer["size"] == 2], longer[longer["size"] == 3]
-    pair_key = _joined(pairs["context"].to_numpy(np.int64).view(np.uint64), pairs["word"].to_numpy(np.int64).view(np.uint64)).view(np.int64)
-    context_count.update(zip(pair_key.tolist(), pairs["n"].tolist()))
-    tail_of = dict(zip(pair_key.tolist(), pairs["word"].tolist()))
-    triples = triples[triples["context"].isin(tail_of)]
-    arcs_of = pd.concat([pairs, triples])
-    used = np.unique(np.concatenate([pairs["context"], pairs["word"], triples["word"]]).astype(np.int64).view(np.uint64))
-    number = {int(w): k for k, w in enumerate(used.view(np.int64).tolist(), 1)}
-    state = {c: k for k, c in enumerate(arcs_of["context"].unique().tolist(), 1)}
-    taken = (arcs_of["n"] - DISCOUNT).groupby(arcs_of["context"]).sum().to_dict()
-    rest = {c: 1 - taken[c] / context_count[c] for c in state}
-    home = [0] + [state.get(w, 0) for w in used.view(np.int64).tolist()]
-    width = len(home)
-    arcs: dict[int, tuple[float, int]] = {}
-    chance: dict[tuple[int, int], float] = {}
-    for context, word, n, key in zip(pairs["context"].tolist(), pairs["word"].tolist(), pairs["n"].tolist(), pair_key.tolist()):
-        p = chance[context, word] = (n - DISCOUNT) / context_count[context] + rest[context] * alone[word]
-        arcs[state[context] * width + number[word]] = float(np.log10(p)), state.get(key, state.get(word, 0))
-    for context, word, n in zip(triples["context"].tolist(), triples["word"].tolist(), triples["n"].tolist()):
-        shorter = tail_of[context]
-        lower = chance.get((shorter, word)) or rest.get(shorter, 1.0) * alone[word]
-        p = (n - DISCOUNT) / context_count[context] + rest[context] * lower
-        key = int(_joined(np.array([shorter]).view(np.uint64), np.array([word]).view(np.uint64)).view(np.int64)[0])
-        arcs[state[context] * width + number[word]] = float(np.log10(p)), state.get(key, state.get(word, 0))
-    failure = [(0.0, 0)] + [(float(np.log10(max(rest[c], 1e-12))), state.get(tail_of[c], 0) if c in tail_of else 0) for c in state]
-    return Automaton(used, home, arcs, failure)
-
-
-def _words_of_chunk(table: pa.Table) -> pa.Table:
-    found = [np.unique(tokens(w)[0]) for w in split_words(table["text"], SPACES)]
-    word = np.unique(np.concatenate(found))
-    return pa.table({"chunk": pa.array(np.full(len(word), table["chunk"][0].as_py(), np.int64)), "word": word.view(np.int64)})
-
-
-def _score_chunk(automaton, total: int, kinds: int):
+    """Sorted keys of words, pairs and triples, their counts, and the discounted counts of what follows them.
+
+    `total` and `kinds` are the numbers of tokens and of different words learned from.
+    """
+
+    key: np.ndarray
+    n: np.ndarray
+    followed: np.ndarray
+    total: int
+    kinds: int
+
+    def _find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.key):
+            return np.zeros(len(key)), np.zeros(len(key))
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        same = self.key[at] == key
+        return np.where(same, self.n[at], 0), np.where(same, self.followed[at], 0)
+
+    def steps(self, token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token: its count, its log-probability alone, and that after the words before it."""
+        pair, triple = _grams(token, bounds)
+        (n, followed), (n_pair, pair_followed) = self._find(token), self._find(pair)
+        alone = (n + ADDED) / (self.total + ADDED * (self.kinds + 1))
+        chance = alone.copy()
+        for places, count, before, taken in ((np.flatnonzero(pair), n_pair, n, followed),
+                                             (np.flatnonzero(triple), self._find(triple)[0], n_pair, pair_followed)):
+            places = places[before[places - 1] > 0]
+            arc = np.maximum(count[places] - DISCOUNT, 0)
+            before, taken = before[places - 1], taken[places - 1]
+            chance[places] = arc / before + (1 - taken / before) * chance[places]
+        return n, np.log10(alone), np.log10(chance)
+
+
+def _keys_of_chunk(table: pa.Table) -> pa.Table:
+    found = []
+    for words in split_words(table["text"], SPACES):
+        token, bounds = tokens(words)
+        found.append(np.unique(np.concatenate([token, *_grams(token, bounds)])))
+    key = np.unique(np.concatenate(found))
+    return pa.table({"chunk": pa.array(np.full(len(key), table["chunk"][0].as_py(), np.int64)), "key": key.view(np.int64)})
+
+
+def _score_chunk(total: int, kinds: int):
     def score(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        model: Automaton = automaton.value
-        word = counts["word"].to_numpy().view(np.uint64)
-        order = np.argsort(word)
-        word, count = np.append(word[order], np.uint64(2**64 - 1)), np.append(counts["n"].to_numpy()[order], 0)
-        place = np.minimum(np.searchsorted(model.words, word), max(len(model.words) - 1, 0))
-        number = np.where(model.words[place] == word, place + 1, 0) if len(model.words) else np.zeros(len(word), int)
-        alone = np.log10((count + ADDED) / (total + ADDED * (kinds + 1)))
+        key = counts["key"].to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        model = Automaton(key[order], counts["n"].to_numpy()[order], counts["followed"].to_numpy()[order], total, kinds)
         out: list[list] = [[], [], [], []]
         for words in split_words(docs["text"], SPACES):
             token, bounds = tokens(words)
-            at = np.searchsorted(word, token)
-            at = np.where(word[at] == token, at, len(word) - 1)
-            single, known = alone[at], number[at]
+            n, alone, chance = model.steps(token, bounds)
             out[0].append(np.diff(bounds))
-            out[1].append(np.add.reduceat((count[at] > 0).astype(np.int64), bounds[:-1]))
-            out[2].append(np.add.reduceat(single, bounds[:-1]))
-            for begin, end in zip(bounds[:-1], bounds[1:]):
-                out[3].append([model.score(known[begin:end].tolist(), single[begin:end].tolist())])
+            for column, value in zip(out[1:], ((n > 0).astype(np.int64), alone, chance)):
+                column.append(np.add.reduceat(value, bounds[:-1]))
         columns = [np.concatenate(c) for c in out]
         return pa.table([docs["doc"], *columns], ["doc", "n_tokens", "n_known", "base_score", "score"])
     return score
@@ -185,19 +153,17 @@ def text_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     them. Scores are log10 probabilities; `base_score` uses single words only.
     Rows with a null id are left out.
     """
-    spark = docs.sparkSession
     texts = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    counts = stored(texts.mapInArrow(_count, "size int, context long, word long, n long")
-                    .groupBy("size", "context", "word").agg(F.sum("n").alias("n")))
-    singles = counts.filter("size = 1")
-    kinds, total = singles.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    often = counts.filter(F.col("n") >= max(2.0, SHARE * total)).toPandas()
-    automaton = spark.sparkContext.broadcast(build_automaton(often[often["size"] == 1], often[often["size"] > 1], total, kinds))
+    counts = stored(texts.mapInArrow(_count, "key long, history long, n long").groupBy("key", "history").agg(F.sum("n").alias("n"))
+                    .filter((F.col("n") >= LEAST) | F.col("history").isNull()))
+    kinds, total = counts.filter("history is null").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    followed = (counts.filter("history is not null").groupBy(F.col("history").alias("key"))
+                .agg(F.sum(F.col("n") - F.lit(DISCOUNT)).alias("followed")))
+    model = counts.select("key", "n").join(followed, "key", "left").select("key", "n", F.coalesce("followed", F.lit(0.0)).alias("followed"))
     chunks = texts.count() // CHUNK_DOCS + 1
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks)))
-    needed = dealt.groupBy("chunk").applyInArrow(_words_of_chunk, "chunk long, word long")
-    known = needed.join(singles.select("word", "n"), "word")
+    known = dealt.groupBy("chunk").applyInArrow(_keys_of_chunk, "chunk long, key long").join(model, "key")
     schema = "doc long, n_tokens long, n_known long, base_score double, score double"
-    scored = dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_score_chunk(automaton, total, kinds), schema)
+    scored = dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_score_chunk(total, kinds), schema)
     return scored.select(F.col("doc").alias(doc_id), (F.crc32(F.col("doc").cast("string")) % 10 == 0).alias("held_out"),
                          "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -4,9 +4,8 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 
-from martflow.llm.language_model import build_automaton, text_scores
+from martflow.llm.language_model import Automaton, _joined, text_scores
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -36,14 +35,29 @@ def test_held_out_texts_are_likelier_than_by_words_alone(spark, documents, prose
 
 
 def test_probabilities_after_each_history_sum_to_one():
-    singles = pd.DataFrame({"word": [1, 2, 3], "n": [50, 30, 20]})
-    joined = build_automaton.__globals__["_joined"](np.array([1], np.uint64), np.array([2], np.uint64)).view(np.int64)[0]
-    longer = pd.DataFrame({"size": [2, 2, 2, 3], "context": [1, 1, 2, joined], "word": [2, 3, 1, 1], "n": [20, 5, 12, 9]})
-    model = build_automaton(singles, longer, 100, 3)
-    alone = [math.log10((n + 0.1) / 100.4) for n in (50, 30, 20)]
-    rest = 0.1 / 100.4  # the share of words never seen
+    def key(*words):
+        found = np.array([words[0]], np.uint64)
+        for w in words[1:]:
+            found = _joined(found, np.array([w], np.uint64))
+        return int(found[0])
+
+    counts = {(1,): 50, (2,): 30, (3,): 20, (1, 2): 20, (1, 3): 5, (2, 1): 12, (1, 2, 1): 9}
+    rows = sorted((key(*g), n, sum(m - 0.75 for h, m in counts.items() if h[:-1] == g)) for g, n in counts.items())
+    keys, n, followed = zip(*rows)
+    model = Automaton(np.array(keys, np.uint64), np.array(n), np.array(followed), 100, 3)
     for history in ([], [1], [2], [3], [1, 2], [3, 2]):
-        start = model.score(history, [alone[w - 1] for w in history])
-        chances = [10 ** (model.score([*history, w], [*(alone[h - 1] for h in history), alone[w - 1]]) - start) for w in (1, 2, 3)]
-        unseen = 10 ** (model.score([*history, 0], [*(alone[h - 1] for h in history), math.log10(rest)]) - start)
-        assert math.isclose(sum(chances) + unseen, 1, rel_tol=1e-9)
+        chances = [10 ** model.steps(np.array([*history, w], np.uint64), np.array([0, len(history) + 1]))[2][-1] for w in (1, 2, 3, 4)]
+        assert math.isclose(sum(chances), 1, rel_tol=1e-9)
+
+
+def test_rare_phrases_count_wherever_they_stand(documents, prose):
+    rows = [(i, f"{prose(100 + i, 2)} seldom seen together") for i in range(40)]
+    apart, together = ({r.doc_id: r.score for r in text_scores(documents(rows).repartition(n, "doc_id")).collect()} for n in (40, 1))
+    assert all(math.isclose(apart[i], together[i], rel_tol=1e-9) for i in apart)
+
+
+def test_phrases_are_not_forgotten_in_a_large_corpus(documents):
+    rows = [(i, "seldom seen together") for i in range(1, 5)] + [(5, "word " * 2_000_000)]
+    assert not held_out(5)
+    found = {r.doc_id: r for r in text_scores(documents(rows)).collect()}
+    assert found[1].score > 0.5 * found[1].base_score
