@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-# 64-bit fingerprints in BLOCKS equal blocks find all pairs that differ in fewer than BLOCKS bits.
-BLOCKS = 8
+# Fingerprints of BLOCKS blocks of WIDTH bits find all pairs that differ in fewer than BLOCKS bits, and
+# more than 99 in 100 of those that differ in about 18, as texts do that are just similar enough.
+BLOCKS, WIDTH = 16, 8
 # Anchor shingles (16 bytes each) up to this number go to every task; more are joined by a shuffle.
 BROADCAST_ANCHORS = 2_000_000
 
@@ -35,16 +36,20 @@ def shingle_hashes(array: Column) -> Column:
 
 def fingerprint_blocks(array: Column) -> Column:
     """SimHash of the words, as an array of (block number, bits)."""
-    hashes = F.transform(array, lambda w: F.xxhash64(w))
+    def hashes(seed: int) -> Column:
+        return F.transform(array, lambda w: F.xxhash64(w, F.lit(seed)))
 
-    def bit(b: Column) -> Column:
+    def bit(hashes: Column, b: Column) -> Column:
         ones = F.size(F.filter(hashes, lambda h: F.expr("1L").bitwiseAND(F.call_function("shiftright", h, b)) == 1))
         return F.when(ones * 2 > F.size(hashes), 1).otherwise(0)
 
-    width = 64 // BLOCKS
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda block: F.struct(
-        block.alias("block"),
-        F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), F.lit(0), lambda bits, k: bits * 2 + bit(block * width + k)).alias("bits")))
+    def blocks(hashes: Column, part: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(each - 1)), lambda block: F.struct(
+            (part * each + block).alias("block"),
+            F.aggregate(F.sequence(F.lit(0), F.lit(WIDTH - 1)), F.lit(0), lambda bits, k: bits * 2 + bit(hashes, block * WIDTH + k)).alias("bits")))
+
+    each = 64 // WIDTH
+    return F.flatten(F.transform(F.array(*[hashes(seed) for seed in range(BLOCKS // each)]), blocks))
 
 
 def shingle_similarity(a: Column, b: Column) -> Column:

@@ -23,6 +23,13 @@ def test_slightly_changed_items_are_found(spark, documents, prose):
     assert set(found) == {(1, 1)} and 0.8 <= found[1, 1][1] < 1
 
 
+def test_items_changed_at_one_end_are_found(spark, documents, prose):
+    items = [(i, prose(100 + i, 6).split()[:50]) for i in range(200)]
+    docs = documents([(i, " ".join([prose(400 + i, 1), *words[:45], prose(700 + i, 1)])) for i, words in items])
+    found = leaks(spark, docs, [(i, " ".join(words)) for i, words in items])
+    assert sum((i, i) in found for i, _ in items) >= 198  # fingerprints miss fewer than one in a hundred at the limit
+
+
 def test_repeated_items_and_empty_tables(spark, documents, prose):
     item = prose(6, 5)
     assert set(leaks(spark, documents([(1, item)]), [(1, item), (2, item), (2, item)])) == {(1, 1), (1, 2)}
