@@ -23,9 +23,10 @@ from martflow.llm.words import SPACES, mix, run_hashes, split_words
 # A passage counts from this many words, in two or more lines.
 PASSAGE_WORDS = 30
 
-# Of each WINDOW neighbouring rolling hashes one is a boundary at least. Lines that a
-# passage can have beyond its outermost boundaries follow from it.
-WINDOW = 5
+# Of each WINDOW neighbouring rolling hashes one is a boundary at least, and of fewer where
+# their lines have the words of a passage. So every passage has a boundary. Lines that it can
+# have beyond its outermost boundaries follow from it.
+WINDOW = 3
 _REACH = WINDOW + 2
 # Where no clause ends, a line is folded after words whose hash is a multiple of this.
 _FOLD = 16
@@ -64,7 +65,7 @@ class Lines:
         return [text[a:b] for a, b in zip((self.starts[begin:end] - offset).tolist(), (self.ends[begin:end] - offset).tolist())]
 
 
-def boundaries(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def boundaries(lines: Lines, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, line number within the row, and rolling hash of each chunk boundary."""
     row = np.repeat(np.arange(lines.rows), np.diff(lines.bounds))
     pair = np.flatnonzero(row[1:] == row[:-1])
@@ -72,9 +73,14 @@ def boundaries(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row = row[pair]
     chosen = np.zeros(len(pair), bool)
     best = np.arange(len(pair))
+    sums = np.concatenate([[0], np.cumsum(lines.words)])
     for ahead in range(1, WINDOW):
         other = np.minimum(np.arange(len(pair)) + ahead, len(pair) - 1)
         lower = (row[other] == row) & (rolling[other] < rolling[best])
+        # `best` is the lowest of `ahead` hashes, which cover one line more.
+        last = pair + ahead
+        inside = last < lines.bounds[row + 1]
+        chosen[best[inside & (sums[np.minimum(last, len(lines.words) - 1) + 1] - sums[pair] >= least_words)]] = True
         best = np.where(lower, other, best)
     chosen[best] = True
     at = np.flatnonzero(chosen)
@@ -103,7 +109,7 @@ def _find_boundaries(least_words: int):
         for batch in batches:
             for words in split_words(batch.column(1), SPACES):
                 lines = Lines(words)
-                row, line, rolling = boundaries(lines)
+                row, line, rolling = boundaries(lines, least_words)
                 at = lines.bounds[row] + line
                 short = np.append(lines.hashes, np.uint64(0)).astype(np.uint16).view(np.int16)
                 last = at + 2 >= lines.bounds[row + 1]

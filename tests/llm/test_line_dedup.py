@@ -41,3 +41,11 @@ def test_a_passage_in_most_documents(documents, prose):
     passage = prose(7, 10)
     found = cleaned(documents([(i, f"{prose(1000 + i, 3)}\n{passage}") for i in range(600)]))
     assert sum(passage in text for text in found.values()) == 1
+
+
+def test_passages_of_few_lines(documents, prose):
+    passages = [prose(2000 + k, 4).replace(".", "").split()[:33] for k in range(80)]
+    passages = ["\n".join(" ".join(p[at:at + size]) for at in range(0, 33, size)) for p, size in zip(passages, [7, 9, 11, 17] * 20)]
+    rows = [(i, f"{prose(3000 + i, 2)}\n{passages[i % 80]}\n{prose(4000 + i, 2)}") for i in range(160)]
+    found = cleaned(documents(rows))
+    assert all(passages[i % 80] not in found[i] for i in range(80, 160))
