@@ -3,9 +3,9 @@
 Texts are cut into lines; long lines are folded at clause ends, so a passage
 is found whether or not it stands on lines of its own. Rolling hashes over
 neighbouring lines choose chunk boundaries by content alone: text added before
-a passage shifts no boundary within it. Boundaries that occur more than once
-in the corpus lead to the passage's first occurrence, whose bytes are then
-compared line by line in both directions.
+a passage shifts no boundary within it. A boundary together with the line
+before or after it leads to the first place in the corpus that has the same
+lines, whose bytes are then compared line by line in both directions.
 """
 
 from __future__ import annotations
@@ -97,13 +97,15 @@ def _first_in_row(row: np.ndarray, rolling: np.ndarray) -> np.ndarray:
     return out
 
 
-_FOUND = "doc long, line int, rolling long, first boolean, before short, after short, enough boolean"
+_FOUND = "doc long, line int, key long, first boolean"
 
 
 def _find_boundaries(least_words: int):
-    """Boundaries of each document, with short hashes of the lines around the two that a boundary covers.
+    """Boundaries of each document, under one key for each context in which a passage can have them.
 
-    A passage of three lines or more goes on before or after the two; `enough` says that they would do alone.
+    A passage of three lines or more goes on before or after the two lines that a
+    boundary covers, so each boundary has a key with the line before and one with
+    the line after. One for the two alone is added where they are a passage.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,14 +113,13 @@ def _find_boundaries(least_words: int):
                 lines = Lines(words)
                 row, line, rolling = boundaries(lines, least_words)
                 at = lines.bounds[row] + line
-                short = np.append(lines.hashes, np.uint64(0)).astype(np.uint16).view(np.int16)
-                last = at + 2 >= lines.bounds[row + 1]
-                yield pa.record_batch(
-                    [batch.column(0).take(pa.array(row + words.first_row)), line.astype(np.int32), rolling.view(np.int64),
-                     pa.array(_first_in_row(row, rolling)), pa.array(short[at - 1], mask=line == 0),
-                     pa.array(short[np.minimum(at + 2, len(lines.hashes))], mask=last),
-                     pa.array(lines.words[at] + lines.words[at + 1] >= least_words)],
-                    ["doc", "line", "rolling", "first", "before", "after", "enough"])
+                before, after = np.flatnonzero(line > 0), np.flatnonzero(at + 2 < lines.bounds[row + 1])
+                alone = np.flatnonzero(lines.words[at] + lines.words[at + 1] >= least_words)
+                key = np.concatenate([mix(rolling[before] + mix(lines.hashes[at[before] - 1])),
+                                      mix(rolling[after] ^ mix(lines.hashes[at[after] + 2])), rolling[alone]])
+                of = np.concatenate([before, after, alone])
+                yield pa.record_batch([batch.column(0).take(pa.array(row[of] + words.first_row)), line[of].astype(np.int32),
+                                       key.view(np.int64), pa.array(_first_in_row(row[of], key))], ["doc", "line", "key", "first"])
     return find
 
 
@@ -206,15 +207,14 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
     at = {name: names.index(name) for name in (doc_id, text)}
     found = stored(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
                    .mapInArrow(_find_boundaries(least_words), _FOUND))
-    of_first = [F.expr(f"min_by({c}, doc) filter (where first)").alias(f"source_{c}") for c in ("line", "before", "after")]
-    first = (found.groupBy("rolling").agg(F.min("doc").alias("source"), F.count("*").alias("n"), *of_first)
+    first = (found.groupBy("key").agg(F.min("doc").alias("source"), F.count("*").alias("n"),
+                                      F.expr("min_by(line, doc) filter (where first)").alias("source_line"))
              .filter("n > 1").drop("n"))
     # Stored, so that the join below can split a boundary that very many documents share.
     first = stored(first)
     # Neighbouring boundaries lead to one source: one run of lines, shipped once. Edits between them
     # shift the lines, so a run has one or more distances at which to compare.
-    copied = (found.join(first, "rolling").filter("doc > source or line > source_line")
-              .filter("enough or before = source_before or after = source_after")
+    copied = (found.join(first, "key").filter("doc > source or line > source_line")
               .select("doc", "source", (F.col("source_line") - F.col("line")).alias("ahead"), "source_line"))
     place = Window.partitionBy("doc", "source").orderBy("source_line")
     gap = F.coalesce(F.col("source_line") - F.lag("source_line").over(place) > 2 * _REACH, F.lit(False))

@@ -1,4 +1,12 @@
+import pyarrow as pa
+
 from martflow.llm.line_dedup import remove_repeated_passages
+from martflow.llm.words import SPACES, split_words
+
+
+def folds(word):
+    """Whether a long line is folded after the word."""
+    return next(split_words(pa.array([word]), SPACES)).hashes[0] % 16 == 0
 
 
 def cleaned(df):
@@ -49,3 +57,15 @@ def test_passages_of_few_lines(documents, prose):
     rows = [(i, f"{prose(3000 + i, 2)}\n{passages[i % 80]}\n{prose(4000 + i, 2)}") for i in range(160)]
     found = cleaned(documents(rows))
     assert all(passages[i % 80] not in found[i] for i in range(80, 160))
+
+
+def test_passages_whose_lines_stand_earlier_in_other_contexts(documents, prose):
+    rows, copies = [], {}
+    for k in range(12):
+        words = [w for w in prose(5000 + k, 12).replace(".", "").split() if not folds(w)]
+        a, b, c = (" ".join(words[at:at + 11]) for at in (0, 11, 22))
+        for i, lines in enumerate([[a, b], [b, c], [a, b, c], [a, b, c]]):
+            rows.append((100 * i + k, "\n".join([prose(6000 + 10 * k + i, 2), *lines, prose(7000 + 10 * k + i, 2)])))
+        copies[300 + k] = b
+    found = cleaned(documents(rows))
+    assert not [i for i, line in copies.items() if line in found[i]]
