@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.llm.chat_format import chat_texts
 from martflow.llm.contamination import benchmark_leaks
 from martflow.llm.embedding_links import embedding_links
+from martflow.llm.fill_in_middle import fill_in_middle_digests
 from martflow.llm.language_model import text_scores
 from martflow.llm.line_dedup import remove_repeated_passages
+from martflow.llm.manifest import verified_documents, with_small_letters
 from martflow.llm.mixing import mixing_rates
 from martflow.llm.near_duplicates import near_duplicates
 from martflow.llm.quality import quality_scores
 from martflow.llm.secrets import find_secrets
+from martflow.llm.sharding import shard_documents
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +67,19 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged conversation that is not the beginning of another, as one text."""
     return chat_texts(_table(spark, tables_dir, "conversations"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, with copies of a text side by side."""
+    return shard_documents(_table(spark, tables_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document as rearranged for filling in the middle, and as rebuilt from that."""
+    return fill_in_middle_digests(_table(spark, tables_dir, "documents"))
+
+
+def documents_against_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document checked against the manifest, where one in five arrives with its capitals lost."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return verified_documents(_table(spark, tables_dir, "documents"), F.when(altered, with_small_letters(F.col("text"))).otherwise(F.col("text")))
