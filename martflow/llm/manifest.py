@@ -184,7 +184,8 @@ def row_digest(values: list[Column]) -> Column:
 def _placed(rows: DataFrame, order: list[str]) -> DataFrame:
     """Adds `place`, the number of a row within its tree, from a sort that no single task does alone."""
     order = ["tree", *order]
-    rows = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
+    # Stored before as well, since the sort reads its rows twice.
+    rows = stored(stored(rows).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
                   .withColumn("part", F.spark_partition_id()))
     # One row for each partition that a tree reaches into.
     reach = rows.groupBy("tree", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
