@@ -51,8 +51,7 @@ def lookup(df: DataFrame, cat, table: str, id_col: Column, at_seconds: Column,
     return df.join(v, cond, "left").drop(f"{prefix}_id", f"{prefix}_from", f"{prefix}_to")
 
 
-def product_attributes(df: DataFrame, cat, sku_col: str, at_seconds: Column,
-                       names: bool = True) -> DataFrame:
+def product_attributes(df: DataFrame, cat, sku_col: str, at_seconds: Column) -> DataFrame:
     """Flatten the product snowflake for ``sku_col`` at ``at_seconds``.
 
     SKU gives product line, brand and category 3; category 3 gives category
@@ -62,28 +61,10 @@ def product_attributes(df: DataFrame, cat, sku_col: str, at_seconds: Column,
     out = lookup(df, cat, "sku_info", F.col(sku_col), at_seconds,
                  {"sku_name": "sku_name", "spu_id": "spu_id", "tm_id": "tm_id",
                   "category3_id": "category3_id"}, "_sku")
-    if names:
-        out = lookup(out, cat, "spu_info", F.col("spu_id"), at_seconds, {"spu_name": "spu_name"}, "_spu")
-        out = lookup(out, cat, "base_trademark", F.col("tm_id"), at_seconds, {"tm_name": "tm_name"}, "_tm")
-    c3 = {"category2_id": "category2_id"}
-    if names:
-        c3["category3_name"] = "name"
-    out = lookup(out, cat, "base_category3", F.col("category3_id"), at_seconds, c3, "_c3")
-    c2 = {"category1_id": "category1_id"}
-    if names:
-        c2["category2_name"] = "name"
-    out = lookup(out, cat, "base_category2", F.col("category2_id"), at_seconds, c2, "_c2")
-    if names:
-        out = lookup(out, cat, "base_category1", F.col("category1_id"), at_seconds,
-                     {"category1_name": "name"}, "_c1")
-    return out
-
-
-def names_of(df: DataFrame, cat, at_seconds: Column) -> DataFrame:
-    """Brand and category names for rows that already carry their ids."""
-    out = lookup(df, cat, "base_trademark", F.col("trademark_id"), at_seconds,
-                 {"trademark_name": "tm_name"}, "_tm")
-    for level in ("3", "2", "1"):
-        out = lookup(out, cat, f"base_category{level}", F.col(f"category{level}_id"), at_seconds,
-                     {f"category{level}_name": "name"}, f"_c{level}")
-    return out
+    out = lookup(out, cat, "spu_info", F.col("spu_id"), at_seconds, {"spu_name": "spu_name"}, "_spu")
+    out = lookup(out, cat, "base_trademark", F.col("tm_id"), at_seconds, {"tm_name": "tm_name"}, "_tm")
+    out = lookup(out, cat, "base_category3", F.col("category3_id"), at_seconds,
+                 {"category2_id": "category2_id", "category3_name": "name"}, "_c3")
+    out = lookup(out, cat, "base_category2", F.col("category2_id"), at_seconds,
+                 {"category1_id": "category1_id", "category2_name": "name"}, "_c2")
+    return lookup(out, cat, "base_category1", F.col("category1_id"), at_seconds, {"category1_name": "name"}, "_c1")

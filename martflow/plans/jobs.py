@@ -39,6 +39,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/martflow/{name}/{uuid.uuid4().hex}"
 
 
+def write_once(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that a job reads more than once, written to a new folder and read back."""
+    path = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def window_date(stt: str = "stt"):
     return F.to_date(F.substring(stt, 1, 10))
 

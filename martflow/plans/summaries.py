@@ -18,6 +18,7 @@ from martflow.functions.relational import arrival_order
 from martflow.functions.timefmt import seconds_to_ms, window_start_ms
 from martflow.operators import catalogue as cat
 from martflow.operators.eventtime import mark_late, stamp_windows, tumble
+from martflow.operators.product_history import with_product
 from martflow.operators.sequence import first_of_day, first_ever, returning_flags, session_start
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -166,7 +167,7 @@ def _on_time_ms(rows: DataFrame, order=None) -> DataFrame:
     return mark_late(r, "ts_ms", order=order).filter(~F.col("late"))
 
 
-def sku_order_window(details: DataFrame, catalogue) -> DataFrame:
+def sku_order_window(details: DataFrame, products: DataFrame) -> DataFrame:
     """Order amounts per product and window, with product, brand and category attributes."""
     kept = _on_time_ms(details)
     zero = F.lit(0).cast("decimal(16,2)")
@@ -175,7 +176,7 @@ def sku_order_window(details: DataFrame, catalogue) -> DataFrame:
         F.sum(F.coalesce("split_activity_amount", zero)).cast("decimal(38,2)").alias("activity_amount"),
         F.sum(F.coalesce("split_coupon_amount", zero)).cast("decimal(38,2)").alias("coupon_amount"),
         F.sum("split_total_amount").cast("decimal(38,2)").alias("order_amount")])
-    full = cat.product_attributes(agg, catalogue, "sku_id", _edt_seconds())
+    full = with_product(agg, products, F.col("sku_id"), _edt_seconds())
     return full.select(
         "stt", "edt", F.col("tm_id").alias("trademark_id"), F.col("tm_name").alias("trademark_name"),
         "category1_id", "category1_name", "category2_id", "category2_name", "category3_id",
@@ -202,7 +203,7 @@ def order_counts_by_province(details: DataFrame) -> DataFrame:
     return out.select("stt", "edt", "province_id", F.col("order_count").cast("bigint"))
 
 
-def refund_window(refunds: DataFrame, catalogue) -> DataFrame:
+def refund_window(refunds: DataFrame, products: DataFrame) -> DataFrame:
     """Refunded orders per brand, category and user in each window.
 
     Order ids are first reduced to distinct (window, user, product, order),
@@ -211,12 +212,12 @@ def refund_window(refunds: DataFrame, catalogue) -> DataFrame:
     kept = _on_time_ms(refunds)
     base = (kept.withColumn("window_start_ms", window_start_ms(F.col("ts_ms")))
             .select("window_start_ms", "user_id", "sku_id", "order_id").distinct())
-    attrs = cat.product_attributes(base, catalogue, "sku_id", _edt_seconds(), names=False)
-    attrs = attrs.withColumnRenamed("tm_id", "trademark_id")
+    attrs = with_product(base, products, F.col("sku_id"), _edt_seconds()).withColumnsRenamed({"tm_id": "trademark_id", "tm_name": "trademark_name"})
+    # An id has one name at a time.
+    names = [F.max(name).alias(name) for name in ("trademark_name", "category3_name", "category2_name", "category1_name")]
     agg = tumble(attrs, "ts_ms", ["user_id", "trademark_id", "category3_id", "category2_id", "category1_id"],
-                 [F.count_distinct("order_id").alias("refund_count")])
-    named = cat.names_of(agg, catalogue, _edt_seconds())
-    return named.select(
+                 [F.count_distinct("order_id").alias("refund_count"), *names])
+    return agg.select(
         "stt", "edt", "trademark_id", "trademark_name", "category1_id", "category1_name", "category2_id",
         "category2_name", "category3_id", "category3_name", "user_id",
         F.col("refund_count").cast("bigint"), "ts")

@@ -24,8 +24,9 @@ SUMMARIES = {f.__name__: f for f in (
 def publish_facts(spark: SparkSession, tables_dir: str, path: str | None = None, brokers: str | None = None,
                   topics: Collection[str] = tuple(queries.FACT_TOPICS)) -> None:
     """Write facts as text records to their topics: on ``brokers`` if given, else in folders under ``path``."""
+    tables = queries.Tables(spark, tables_dir)
     for topic in topics:
-        publish_records(fact_records({topic: queries.FACT_TOPICS[topic](spark, tables_dir)}), path, brokers=brokers)
+        publish_records(fact_records({topic: queries.FACT_TOPICS[topic](tables)}), path, brokers=brokers)
 
 
 def store_summaries(spark: SparkSession, tables_dir: str, store: str, names: Collection[str] = tuple(SUMMARIES)) -> None:

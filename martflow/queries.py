@@ -23,19 +23,25 @@ from martflow.functions.timefmt import instant, text_time_ms
 from martflow.functions.tokenize import lexicon_words, tokenizer
 from martflow.operators import catalogue as cat
 from martflow.operators import clickstream as cs
+from martflow.operators import product_history as product_histories
 from martflow.operators import routing
 from martflow.operators.eventtime import arrival_watermark, mark_late
 from martflow.operators.sequence import (delta_rows, first_of_day as flag_first_of_day, retract_rows,
                                          session_start as opens_visit, versions)
 from martflow.plans import dashboards, facts, reports, summaries
-from martflow.plans.jobs import fact_records, write_summary_table
+from martflow.plans.jobs import fact_records, fresh_folder, write_once, write_summary_table
 from martflow.session import configure
 from martflow.sources import changes as ch
 from martflow.sources import dictionary, keyed_log, rules as rl, topics
+from martflow.sources.change_store import add_changes, store_report, stored_feed
 
 POSITION = ["topic_partition", "topic_offset"]
 ARRIVAL = arrival_order()
 
+# Session setting that names a lasting change store. Each job first adds what has arrived since;
+# without it, a job that needs one makes its own.
+CHANGE_STORE = "martflow.changeStore"
+
 
 class Tables:
     """The stored inputs of one run and the shared derivations over them."""
@@ -71,6 +77,21 @@ class Tables:
     def live(self) -> DataFrame:
         return ch.live_changes(self.feed)
 
+    @cached_property
+    def change_store(self) -> DataFrame:
+        """The change store, brought up to date: the session's, or one of this run alone."""
+        kept = self.spark.conf.get(CHANGE_STORE, None)
+        return add_changes(self.table("db_changes"), kept or fresh_folder(self.spark, "changes"))
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The parsed feed for jobs that need several of its tables, or one more than once."""
+        return stored_feed(self.change_store)
+
+    @cached_property
+    def stored_live(self) -> DataFrame:
+        return ch.live_changes(self.stored)
+
     @cached_property
     def valid(self) -> DataFrame:
         return cs.valid_records(self.app_log)
@@ -89,19 +110,38 @@ class Tables:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return cat.versions(self.live)
+        return cat.versions(self.stored_live)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """The history table that summaries look up products in."""
+        return write_once(product_histories.product_history(self.catalogue), "product_history")
 
     @cached_property
     def order_details(self) -> DataFrame:
-        return facts.order_detail(self.live, self.dic)
+        return facts.order_detail(self.stored_live, self.dic)
 
     @cached_property
     def pay_details(self) -> DataFrame:
-        return facts.pay_detail(self.order_details, self.live, self.dic)
+        return facts.pay_detail(self.order_details, self.stored_live, self.dic)
 
     @cached_property
     def refunds(self) -> DataFrame:
-        return facts.order_refund(self.live, self.dic)
+        return facts.order_refund(self.stored_live, self.dic)
+
+    # Facts that a summary reads several times, for its flags, its watermark and its sums: written once.
+
+    @cached_property
+    def order_facts(self) -> DataFrame:
+        return write_once(self.order_details, "order_facts")
+
+    @cached_property
+    def pay_facts(self) -> DataFrame:
+        return write_once(self.pay_details, "pay_facts")
+
+    @cached_property
+    def refund_facts(self) -> DataFrame:
+        return write_once(self.refunds, "refund_facts")
 
     @cached_property
     def cart_adds(self) -> DataFrame:
@@ -119,6 +159,11 @@ def read_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.feed.select(*POSITION, "database", "table_name", "type", "ts", "data", "old")
 
 
+def change_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the change store up to date, and reports what it holds per table and outcome."""
+    return store_report(Tables(spark, tables_dir).change_store)
+
+
 def clean_changes(spark: SparkSession, tables_dir: str, database: str = settings.DATABASE) -> DataFrame:
     return ch.clean_changes(Tables(spark, tables_dir).feed, database)
 
@@ -184,7 +229,7 @@ def lookup_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = Tables(spark, tables_dir).live
+    live = Tables(spark, tables_dir).stored_live
     lines = facts.order_lines(live)
     orders = facts.order_inserts(live)
     j = lines.join(orders, (F.col("order_id") == F.col("o_id"))
@@ -196,7 +241,7 @@ def stream_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = Tables(spark, tables_dir).live
+    live = Tables(spark, tables_dir).stored_live
     lines = facts.order_lines(live)
     acts = ch.entity(live, "order_detail_activity").select(
         ch.d("order_detail_id").alias("a_line"), ch.d("activity_id").alias("activity_id"),
@@ -208,7 +253,7 @@ def stream_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    orders = ch.entity(t.live, "order_info").select(
+    orders = ch.entity(t.stored_live, "order_info").select(
         *POSITION, ch.d("id").alias("order_id"), ch.d("province_id").alias("province_id"), "ts")
     named = cat.lookup(orders, t.catalogue, "base_province", F.col("province_id"), F.col("ts"),
                        {"province_name": "name"}, "_pv")
@@ -421,7 +466,7 @@ def order_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cancel_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return facts.cancel_detail(t.order_details, t.live)
+    return facts.cancel_detail(t.order_details, t.stored_live)
 
 
 def pay_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,7 +479,7 @@ def order_refund(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refund_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return facts.refund_payment(t.live, t.dic)
+    return facts.refund_payment(t.stored_live, t.dic)
 
 
 def order_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,21 +492,21 @@ def order_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_order_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return summaries.sku_order_window(t.order_details, t.catalogue)
+    return summaries.sku_order_window(t.order_facts, t.products)
 
 
 def province_order_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return summaries.province_order_window(t.order_details, t.catalogue)
+    return summaries.province_order_window(t.order_facts, t.catalogue)
 
 
 def refund_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return summaries.refund_window(t.refunds, t.catalogue)
+    return summaries.refund_window(t.refund_facts, t.products)
 
 
 def first_ever(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = summaries.first_payments(Tables(spark, tables_dir).pay_details)
+    rows = summaries.first_payments(Tables(spark, tables_dir).pay_facts)
     return rows.select("order_detail_id", "user_id", "ts", "first_ever")
 
 
@@ -481,7 +526,7 @@ def cart_users_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def paying_users_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.paying_users_window(Tables(spark, tables_dir).pay_details)
+    return summaries.paying_users_window(Tables(spark, tables_dir).pay_facts)
 
 
 # ---------------------------------------------------------------- dashboards
@@ -580,6 +625,10 @@ def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dimension_history(Tables(spark, tables_dir).live)
 
 
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Tables(spark, tables_dir).products
+
+
 def dimension_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.dimension_rebuild(t.live, rl.current_rules(t.rule_events))
@@ -599,27 +648,28 @@ def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.product_funnel(t.valid, t.cart_adds, t.order_details, t.pay_details, t.refunds)
+    return reports.product_funnel(t.valid, facts.cart_add(t.stored, t.dic), t.order_facts, t.pay_facts, t.refund_facts)
 
 
 def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.sales_reconciliation(t.live, t.order_details)
+    return reports.sales_reconciliation(t.stored_live, t.order_facts)
 
 
 FACT_TOPICS = {
-    "dwd_trade_cart_add": cart_add,
-    "dwd_trade_order_detail": order_detail,
-    "dwd_trade_cancel_detail": cancel_detail,
-    "dwd_trade_pay_detail_suc": pay_detail,
-    "dwd_trade_order_refund": order_refund,
-    "dwd_trade_refund_pay_suc": refund_payment,
+    "dwd_trade_cart_add": lambda t: facts.cart_add(t.stored, t.dic).select(*facts.CART_ADD_COLUMNS),
+    "dwd_trade_order_detail": lambda t: t.order_details.select(*facts.ORDER_DETAIL_COLUMNS),
+    "dwd_trade_cancel_detail": lambda t: facts.cancel_detail(t.order_details, t.stored_live),
+    "dwd_trade_pay_detail_suc": lambda t: t.pay_details.select(*facts.PAY_DETAIL_COLUMNS),
+    "dwd_trade_order_refund": lambda t: t.refunds.select(*facts.ORDER_REFUND_COLUMNS),
+    "dwd_trade_refund_pay_suc": lambda t: facts.refund_payment(t.stored_live, t.dic),
 }
 
 
 def fact_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trade fact as a text record of its topic."""
-    return fact_records({topic: rows(spark, tables_dir) for topic, rows in FACT_TOPICS.items()})
+    """Every trade fact as a text record of its topic, from one reading of the change feed."""
+    t = Tables(spark, tables_dir)
+    return fact_records({topic: rows(t) for topic, rows in FACT_TOPICS.items()})
 
 
 def dashboard_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -631,5 +681,5 @@ def dashboard_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_by_summary(spark: SparkSession, tables_dir: str, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.late_rows(t.page_recs, t.tokenize, _signups(t.live), t.cart_adds, t.order_details, t.pay_details, t.refunds,
+    return reports.late_rows(t.page_recs, t.tokenize, _signups(t.stored_live), facts.cart_add(t.stored, t.dic), t.order_facts, t.pay_facts, t.refund_facts,
                              delay_seconds)

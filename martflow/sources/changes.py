@@ -28,6 +28,9 @@ CHANGE_SCHEMA = T.StructType([
 
 POSITION = ["topic_partition", "topic_offset"]
 
+# Column by which stored changes are laid out in folders (``martflow.sources.change_store``).
+STORED_TABLE = "stored_table"
+
 
 def read_change_feed(topic: DataFrame) -> DataFrame:
     """One row per record that is a JSON object, with the row images as text maps.
@@ -85,7 +88,9 @@ def names_tables(tables: Sequence[str]) -> Column:
 
 
 def of_tables(feed: DataFrame, *tables: str) -> DataFrame:
-    """Changes of the given tables."""
+    """Changes of the given tables: of a stored feed only their folders are read, of others only their records parsed."""
+    if STORED_TABLE in feed.columns:
+        return feed.filter(F.col(STORED_TABLE).isin(*tables) & F.col("table_name").isin(*tables))
     return feed.filter(names_tables(tables) & F.col("table_name").isin(*tables))
 
 

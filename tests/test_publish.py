@@ -11,7 +11,7 @@ def test_facts_are_written_once_per_topic(spark, tables_dir, scratch_dir):
     for _ in range(2):
         publish.publish_facts(spark, tables_dir, scratch_dir, topics=topics)
     written = {r.topic: r["count"] for r in spark.read.parquet(scratch_dir).groupBy("topic").count().collect()}
-    assert written == {t: queries.FACT_TOPICS[t](spark, tables_dir).count() for t in topics}
+    assert written == {t: queries.FACT_TOPICS[t](queries.Tables(spark, tables_dir)).count() for t in topics}
 
 
 def test_order_records_carry_their_key(spark, tables_dir):
