@@ -8,11 +8,13 @@ record ``{"common", "page", "displays", "actions", "ts"}``; either may carry
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martflow.functions.json_text import TEXT_MAP, element_maps, overlay, parsed_ok, text_map, with_parsed
+from martflow.functions.json_text import TEXT_MAP, element_maps, overlay, parsed_ok, record_json, text_map, with_parsed
 from martflow.functions.timefmt import utc_day_ms
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -33,8 +35,8 @@ STATUSES = ("null", "not_json", "not_object", "missing_field", "valid")
 OUTPUTS = ("start", "display", "action", "error", "page", "rejected")
 
 
-def classify(topic: DataFrame) -> DataFrame:
-    """Every record with its ``status`` and, when valid, its parsed sections.
+def classify(topic: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Every record with its ``status`` and, when valid, its parsed sections; its text ``value`` on demand.
 
     ``status`` is ``null`` (empty message), ``not_json``, ``not_object``,
     ``missing_field`` (``common`` not an object or ``ts`` not an integer) or
@@ -48,19 +50,35 @@ def classify(topic: DataFrame) -> DataFrame:
               .when(rec.isNull(), "not_object")
               .when(rec["common"].isNull() | rec["ts"].isNull(), "missing_field")
               .otherwise("valid"))
-    out = parsed.select(*POSITION, "arrived_at", status.alias("status"), rec.alias("r"))
-    return out.select(*POSITION, "arrived_at", "status",
+    text = ["value"] if keep_text else []
+    out = parsed.select(*POSITION, "arrived_at", *text, status.alias("status"), rec.alias("r"))
+    return out.select(*POSITION, "arrived_at", *text, "status",
                       *[F.when(F.col("status") == "valid", F.col(f"r.{f.name}")).alias(f.name)
                         for f in LOG_SCHEMA.fields])
 
 
 def valid_records(topic: DataFrame) -> DataFrame:
     """Valid log records with ``mid`` and the raw ``is_new`` pulled out."""
-    return (classify(topic).filter(F.col("status") == "valid").drop("status")
-            .withColumn("mid", F.col("common")["mid"])
+    return with_device(classify(topic).filter(F.col("status") == "valid").drop("status"))
+
+
+def with_device(valid: DataFrame) -> DataFrame:
+    return (valid.withColumn("mid", F.col("common")["mid"])
             .withColumn("is_new_raw", F.col("common")["is_new"]))
 
 
+def first_records(valid: DataFrame) -> DataFrame:
+    """Per device: ``first``, its first record by ``ts`` and then arrival, with what that says of ``is_new``."""
+    return (valid.filter(F.col("mid").isNotNull()).groupBy("mid")
+            .agg(F.min(F.struct("ts", "arrived_at", *POSITION, "is_new_raw")).alias("first")))
+
+
+def anchor_day(first: Column) -> Column:
+    """The only day on which a device with this first record can be new."""
+    day = utc_day_ms(first["ts"])
+    return F.when(first["is_new_raw"] == "1", day).otherwise(F.date_sub(day, 1))
+
+
 def device_anchors(valid: DataFrame) -> DataFrame:
     """Per device: the anchor date fixed by its first record (by ``ts``, then arrival).
 
@@ -69,13 +87,7 @@ def device_anchors(valid: DataFrame) -> DataFrame:
     aggregate, so a device sending a large share of all records is reduced
     on every task.
     """
-    firsts = (valid.filter(F.col("mid").isNotNull())
-              .groupBy("mid")
-              .agg(F.min(F.struct("ts", "arrived_at", *POSITION, "is_new_raw")).alias("f")))
-    first_day = utc_day_ms(F.col("f.ts"))
-    return firsts.select(
-        "mid", F.when(F.col("f.is_new_raw") == "1", first_day)
-        .otherwise(F.date_sub(first_day, 1)).alias("anchor"))
+    return first_records(valid).select("mid", anchor_day(F.col("first")).alias("anchor"))
 
 
 def apply_anchors(valid: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -149,6 +161,26 @@ def pages(records: DataFrame) -> DataFrame:
     return page_records(records).select(*POSITION, "common", "page", "ts")
 
 
+def split_rows(records: DataFrame) -> DataFrame:
+    """All records of the five outputs as text: ``output, topic_partition, topic_offset, element, reason, value``.
+
+    ``element`` numbers displays and actions within their record.
+    """
+    outputs = {"start": starts(records), "display": displays(records), "action": actions(records), "error": errors(records),
+               "page": pages(records)}
+    element = {"display": F.col("display_index"), "action": F.col("action_index")}
+    none = F.lit(None)
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("output"), *POSITION, element.get(name, none).cast("int").alias("element"),
+                    none.cast("string").alias("reason"), record_json(*rows.columns).alias("value")) for name, rows in outputs.items()])
+
+
+def reject_rows(classified: DataFrame) -> DataFrame:
+    """Records that are not valid, with the reason and their text, in the columns of :func:`split_rows`."""
+    return classified.filter(F.col("status") != "valid").select(
+        F.lit("rejected").alias("output"), *POSITION, F.lit(None).cast("int").alias("element"), F.col("status").alias("reason"), "value")
+
+
 def split_counts(topic: DataFrame) -> DataFrame:
     """Row count of each split output, in one pass over the topic.
 

@@ -33,6 +33,7 @@ from martflow.plans.jobs import fact_records, fresh_folder, write_once, write_su
 from martflow.session import configure
 from martflow.sources import changes as ch
 from martflow.sources import dictionary, keyed_log, rules as rl, topics
+from martflow.streaming.clickstream import compare_splits, read_split, run_split, write_split
 from martflow.sources.change_store import add_changes, store_report, stored_feed
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -275,6 +276,16 @@ def app_log_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.split_counts(Tables(spark, tables_dir).app_log)
 
 
+def stream_replay_equals_batch(spark: SparkSession, tables_dir: str, files: int = 3) -> DataFrame:
+    """Replays the clickstream as files of consecutive arrivals, one at a time, and compares the stream's split with the batch job's."""
+    topic, folder = Tables(spark, tables_dir).table("app_log"), fresh_folder(spark, "replay")
+    topic.repartitionByRange(files, *ARRIVAL).write.parquet(f"{folder}/topic")
+    run_split(spark, f"{folder}/topic", f"{folder}/stream", f"{folder}/state", f"{folder}/checkpoint", available_now=True,
+              max_files_per_trigger=1).awaitTermination()
+    write_split(topic, f"{folder}/batch")
+    return compare_splits(read_split(spark, f"{folder}/stream"), read_split(spark, f"{folder}/batch"))
+
+
 def drop_malformed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.classify(Tables(spark, tables_dir).app_log).select(*POSITION, "status")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -38,13 +39,14 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def read_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
-    """Union of the state folders written by batches before ``batch_id``.
+def read_before(spark: SparkSession, root: str, batch_id: int, schema: str, since: int = 0) -> DataFrame:
+    """Rows of the state folders written by the batches from ``since`` up to, but not with, ``batch_id``.
 
     A replay of ``batch_id`` ignores what its own earlier attempt wrote.
+    ``schema`` has the columns of the folders' names too.
     """
     try:
-        df = spark.read.parquet(root)
+        spark.read.parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.filter(df["batch"] < batch_id).drop("batch")
+        return spark.createDataFrame([], schema).drop("batch")
+    return spark.read.schema(schema).parquet(root).filter((F.col("batch") >= since) & (F.col("batch") < batch_id)).drop("batch")

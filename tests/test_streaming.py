@@ -1,13 +1,17 @@
 """Streaming jobs over a topic folder: same rows as the batch job, nothing repeated on restart."""
 
+import json
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from martflow import queries
 from martflow.operators import clickstream as cs
-from martflow.streaming.clickstream import run_split
+from martflow.streaming.clickstream import compare_splits, read_split, run_split, write_split
 from martflow.streaming.summaries import run_page_views
+from tests.build import log, ms, topic
 
 
 def topic_folder(spark, tables_dir, scratch, parts=3):
@@ -30,22 +34,54 @@ def test_split_stream_equals_batch_and_survives_restart(spark, scratch_dir):
     expected = {r.output: r.rows for r in cs.split_counts(t).collect()}
 
     def counts():
-        got = {n: spark.read.text(os.path.join(out, n)).count() for n in ("start", "display", "action", "error", "page")}
-        got["rejected"] = spark.read.parquet(os.path.join(out, "rejected")).count()
-        return got
+        return {r.output: r["count"] for r in read_split(spark, out).groupBy("output").count().collect()}
 
-    assert counts() == expected
-    batches = len([d for d in os.listdir(os.path.join(out, "page")) if d.startswith("batch=")])
-    assert batches == 3
+    assert counts() == {name: rows for name, rows in expected.items() if rows}
+    assert len([d for d in os.listdir(os.path.join(out, "records")) if d.startswith("batch=")]) == 3
     # A restart with the same checkpoint finds nothing new and writes nothing twice.
     q = run_split(spark, folder, out, state, ckpt, available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
-    assert counts() == expected
-    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    assert counts() == {name: rows for name, rows in expected.items() if rows}
+    rejected = read_split(spark, out).filter("output = 'rejected'")
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {
         "null", "not_json", "not_object", "missing_field"}
 
 
+def test_late_first_records_correct_what_was_written(spark, scratch_dir):
+    """Made-up devices whose first records arrive last: one new day moves, one device was never new."""
+    rows = [log("a", ms(3), "1", page={"page_id": "home"}), log("b", ms(3), "1", page={"page_id": "home"}, displays=[{"item": "1"}]),
+            log("c", ms(3), "1", start={"entry": "icon"}), log("a", ms(2), "1", page={"page_id": "home"}), log("b", ms(1), "0", start={"entry": "icon"}),
+            log("a", ms(2, 5), "1", page={"page_id": "cart"}), log("c", ms(4), "1", page={"page_id": "home"})]
+    table = topic(spark, rows)
+    folder, out, state, ckpt = (os.path.join(scratch_dir, n) for n in ("late", "out", "state", "ckpt"))
+    for k in range(len(rows)):
+        table.filter(F.col("topic_offset") == k).coalesce(1).write.mode("append").parquet(folder)
+        # Stopped and started again after each record.
+        run_split(spark, folder, out, state, ckpt, available_now=True).awaitTermination()
+    written = read_split(spark, out)
+    is_new = lambda output: {r.topic_offset: json.loads(r.value) for r in written.filter(F.col("output") == output).collect()}
+    assert {k: v["common"]["is_new"] for k, v in is_new("page").items()} == {0: "0", 1: "0", 3: "1", 5: "1", 6: "0"}
+    assert is_new("display")[1]["fields"]["is_new"] == "0" and is_new("start")[2]["common"]["is_new"] == "1"
+    write_split(table, os.path.join(scratch_dir, "batch"))
+    for r in compare_splits(written, read_split(spark, os.path.join(scratch_dir, "batch"))).collect():
+        assert (r.only_stream, r.only_batch) == (0, 0) and r.stream_rows == r.batch_rows
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_replay_equals_batch_however_it_is_cut(spark, files):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = {r.output: r for r in queries.stream_replay_equals_batch(spark, tables, files).collect()}
+    assert {n: r.batch_rows for n, r in found.items()} == {r.output: r.rows for r in queries.app_log_split(spark, tables).collect()}
+    assert all((r.only_stream, r.only_batch) == (0, 0) for r in found.values()) and len(found) == 6
+
+
+def test_comparison_finds_differences(spark):
+    rows = lambda values: spark.createDataFrame([("page", 0, k, None, None, v) for k, v in values],
+                                                "output string, topic_partition int, topic_offset bigint, element int, reason string, value string")
+    (page,) = [r for r in compare_splits(rows([(1, "a"), (1, "a"), (2, "b")]), rows([(1, "a"), (2, "c")])).collect() if r.output == "page"]
+    assert tuple(page)[1:] == (3, 2, 2, 1)
+
+
 def test_page_view_stream_emits_each_window_once(spark, scratch_dir):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     folder, t = topic_folder(spark, tables, scratch_dir)
