@@ -146,7 +146,7 @@ def sales_reconciliation(live: DataFrame, details: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("lines"), F.sum("amount").cast("decimal(38,2)").alias("amount")))
 
 
-def late_rows(page_recs: DataFrame, tokenize, signups: DataFrame, carts: DataFrame, details: DataFrame, pays: DataFrame,
+def late_rows(page_recs: DataFrame, lexicon: DataFrame, signups: DataFrame, carts: DataFrame, details: DataFrame, pays: DataFrame,
               refunds: DataFrame, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Per summary and day: rows taken in, rows dropped as late, and how long their window had been closed.
 
@@ -162,7 +162,7 @@ def late_rows(page_recs: DataFrame, tokenize, signups: DataFrame, carts: DataFra
     is_login = F.col("common")["uid"].isNotNull() & (last.isNull() | (last == "login"))
     views = pages.withColumn("summary", F.explode(F.array_compact(F.array(
         F.lit("traffic_window"), F.when(page_id.isin("home", "good_detail"), "page_visitors_window"), F.when(is_login, "login_window")))))
-    tokens = search_tokens(searches(pages), tokenize).withColumn("summary", F.lit("keyword_window"))
+    tokens = search_tokens(searches(pages), lexicon).withColumn("summary", F.lit("keyword_window"))
     users = mark_late(signups, "event_ms", delay_seconds=delay_seconds).withColumn("summary", F.lit("register_window"))
     parts = [views, tokens, users, judged(carts, "cart_users_window"), judged(details, "sku_order_window", "province_order_window"),
              judged(pays, "paying_users_window", order=[*ARRIVAL, "order_detail_id"]), judged(refunds, "refund_window")]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martflow import settings
 from martflow.functions.relational import arrival_order
 from martflow.functions.timefmt import seconds_to_ms, window_start_ms
+from martflow.functions.tokenize import tokens_of
 from martflow.operators import catalogue as cat
 from martflow.operators.eventtime import mark_late, stamp_windows, tumble
 from martflow.operators.product_history import with_product
@@ -92,26 +93,30 @@ def login_window(page_recs: DataFrame) -> DataFrame:
     return out.select("stt", "edt", "back_ct", "uu_ct", "ts")
 
 
-def searches(page_recs: DataFrame) -> DataFrame:
-    """Search result pages reached from the search box or home page, with the text."""
+def is_search() -> Column:
+    """A search result page reached from the search box or home page."""
     p = F.col("page")
-    return (page_recs.filter(p["last_page_id"].isin("search", "home") & (p["item_type"] == "keyword")
-                             & p["item"].isNotNull())
-            .withColumn("keyword", p["item"]))
+    return p["last_page_id"].isin("search", "home") & (p["item_type"] == "keyword") & p["item"].isNotNull()
+
 
+def searches(page_recs: DataFrame) -> DataFrame:
+    """Search result pages with the searched text."""
+    return page_recs.filter(is_search()).withColumn("keyword", F.col("page")["item"])
 
-def search_tokens(search_rows: DataFrame, tokenize) -> DataFrame:
-    """One row per search and distinct token."""
-    return (search_rows.withColumn("_tokens", tokenize(F.col("keyword")))
-            .drop("keyword")
-            .select("*", F.explode("_tokens").alias("keyword")).drop("_tokens"))
 
+def search_tokens(search_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per search and distinct token. Many searches share a text, which is cut once."""
+    tokens = tokens_of(search_rows, lexicon, "keyword")
+    return search_rows.join(tokens, "keyword").drop("keyword").select("*", F.explode("tokens").alias("keyword")).drop("tokens")
 
-def keyword_window(page_recs: DataFrame, tokenize) -> DataFrame:
+
+def keyword_window(page_recs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Searches per token and window; rows of late records count nowhere."""
-    marked = late_marked_pages(page_recs)
-    toks = search_tokens(searches(marked).filter(~F.col("late")), tokenize)
-    out = tumble(toks, "ts", ["keyword"], [F.count(F.lit(1)).alias("keyword_count")])
+    # Only what lateness and the searches need is passed on.
+    text = F.when(is_search(), F.col("page")["item"]).alias("keyword")
+    kept = mark_late(page_recs.select(*ARRIVAL, "ts", text), "ts").filter(~F.col("late") & F.col("keyword").isNotNull())
+    out = tumble(search_tokens(kept.select("ts", "window_start_ms", "keyword"), lexicon), "ts", ["keyword"],
+                 [F.count(F.lit(1)).alias("keyword_count")])
     return out.select("stt", "edt", "keyword", "keyword_count", "ts")
 
 

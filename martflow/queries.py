@@ -20,7 +20,6 @@ from martflow import settings
 from martflow.functions.relational import arrival_order
 from martflow.functions.json_text import record_json
 from martflow.functions.timefmt import instant, text_time_ms
-from martflow.functions.tokenize import lexicon_words, tokenizer
 from martflow.operators import catalogue as cat
 from martflow.operators import clickstream as cs
 from martflow.operators import product_history as product_histories
@@ -149,8 +148,8 @@ class Tables:
         return facts.cart_add(self.feed, self.dic)
 
     @cached_property
-    def tokenize(self):
-        return tokenizer(lexicon_words(self.table("search_lexicon")))
+    def lexicon(self) -> DataFrame:
+        return self.table("search_lexicon")
 
 
 # ---------------------------------------------------------------- change feed
@@ -578,13 +577,13 @@ def filter_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    toks = summaries.search_tokens(summaries.searches(t.page_recs), t.tokenize)
+    toks = summaries.search_tokens(summaries.searches(t.page_recs), t.lexicon)
     return toks.select(*POSITION, "keyword", "ts")
 
 
 def keyword_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return summaries.keyword_window(t.page_recs, t.tokenize)
+    return summaries.keyword_window(t.page_recs, t.lexicon)
 
 
 def session_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -692,5 +691,5 @@ def dashboard_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_by_summary(spark: SparkSession, tables_dir: str, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return reports.late_rows(t.page_recs, t.tokenize, _signups(t.stored_live), facts.cart_add(t.stored, t.dic), t.order_facts, t.pay_facts, t.refund_facts,
+    return reports.late_rows(t.page_recs, t.lexicon, _signups(t.stored_live), facts.cart_add(t.stored, t.dic), t.order_facts, t.pay_facts, t.refund_facts,
                              delay_seconds)
