@@ -37,32 +37,24 @@ def _edt_seconds() -> Column:
     return (F.col("window_start_ms") + F.lit(SECONDS * 1000)) / 1000
 
 
-def late_marked_pages(page_recs: DataFrame) -> DataFrame:
-    """Page records with event time in ms and the lateness mark over all page records."""
-    return mark_late(page_recs, "ts")
-
-
 def traffic_window(page_recs: DataFrame) -> DataFrame:
     """Visitors, visits, views and time on page per window and app segment."""
-    flagged = first_of_day(page_recs, "mid", "ts", ["ts", *ARRIVAL], POSITION)
-    marked = mark_late(flagged, "ts").filter(~F.col("late"))
-    seg = (marked.withColumn("vc", F.col("common")["vc"]).withColumn("ch", F.col("common")["ch"])
-           .withColumn("ar", F.col("common")["ar"]))
-    dur = F.coalesce(F.col("page")["during_time"].try_cast("bigint"), F.lit(0))
-    out = tumble(seg, "ts", ["vc", "ch", "ar", "is_new"], [
-        F.sum("first_of_day").cast("bigint").alias("uv_ct"),
-        _count_if(session_start(F.col("page"))).alias("sv_ct"),
-        F.count(F.lit(1)).alias("pv_ct"),
-        F.sum(dur).cast("bigint").alias("dur_sum")])
+    common, page = F.col("common"), F.col("page")
+    views = page_recs.select(*ARRIVAL, "mid", "ts", common["vc"].alias("vc"), common["ch"].alias("ch"), common["ar"].alias("ar"), "is_new",
+                             session_start(page).alias("opens"),
+                             F.coalesce(page["during_time"].try_cast("bigint"), F.lit(0)).alias("during"))
+    flagged = first_of_day(views, "mid", "ts", ["ts", *ARRIVAL], POSITION)
+    out = tumble(mark_late(flagged, "ts").filter(~F.col("late")), "ts", ["vc", "ch", "ar", "is_new"], [
+        F.sum("first_of_day").cast("bigint").alias("uv_ct"), _count_if(F.col("opens")).alias("sv_ct"),
+        F.count(F.lit(1)).alias("pv_ct"), F.sum("during").cast("bigint").alias("dur_sum")])
     return out.select("stt", "edt", "vc", "ch", "ar", "is_new", "uv_ct", "sv_ct", "pv_ct", "dur_sum", "ts")
 
 
 def page_visitors_window(page_recs: DataFrame) -> DataFrame:
     """Devices seen for the first time that day on the home page and on a product page."""
-    marked = late_marked_pages(page_recs)
-    pv = (marked.withColumn("page_id", F.col("page")["page_id"])
-          .filter(F.col("page_id").isin("home", "good_detail")))
-    flagged = first_of_day(pv, "mid", "ts", ["ts", *ARRIVAL], POSITION, extra_group=["page_id"])
+    views = page_recs.select(*ARRIVAL, "mid", "ts", F.col("page")["page_id"].alias("page_id"))
+    shown = mark_late(views, "ts").filter(F.col("page_id").isin("home", "good_detail"))
+    flagged = first_of_day(shown, "mid", "ts", ["ts", *ARRIVAL], POSITION, extra_group=["page_id"])
     kept = flagged.filter(~F.col("late") & (F.col("first_of_day") == 1))
     out = tumble(kept, "ts", [], [
         _count_if(F.col("page_id") == "home").alias("home_uv_ct"),
@@ -71,23 +63,29 @@ def page_visitors_window(page_recs: DataFrame) -> DataFrame:
             .select("stt", "edt", "home_uv_ct", "good_detail_uv_ct", "ts"))
 
 
-def login_rows(page_recs: DataFrame) -> DataFrame:
-    """Signed-in visit starts and logins: uid present, previous page absent, null or 'login'."""
+def is_login() -> Column:
+    """A signed-in visit start or a login: uid present, previous page absent, null or 'login'."""
     last = F.col("page")["last_page_id"]
-    return (page_recs.withColumn("uid", F.col("common")["uid"])
-            .withColumn("last_page_id", last)
-            .filter(F.col("uid").isNotNull() & (last.isNull() | (last == "login"))))
+    return F.col("common")["uid"].isNotNull() & (last.isNull() | (last == "login"))
+
+
+def login_rows(page_recs: DataFrame) -> DataFrame:
+    return page_recs.filter(is_login()).select(*ARRIVAL, "ts", F.col("common")["uid"].alias("uid"), F.col("page")["last_page_id"].alias("last_page_id"))
+
+
+def _login_flags(logins: DataFrame) -> DataFrame:
+    return returning_flags(logins, "uid", "ts", ["ts", *ARRIVAL], POSITION)
 
 
 def login_flags(page_recs: DataFrame) -> DataFrame:
-    return returning_flags(login_rows(page_recs), "uid", "ts", ["ts", *ARRIVAL], POSITION)
+    return _login_flags(login_rows(page_recs))
 
 
 def login_window(page_recs: DataFrame) -> DataFrame:
     """Users logging in for the first time that day, and those returning after a long gap."""
-    marked = late_marked_pages(page_recs)
-    flagged = login_flags(marked)
-    kept = flagged.filter(~F.col("late") & (F.col("first_of_day") == 1))
+    uid = F.when(is_login(), F.col("common")["uid"]).alias("uid")
+    logins = mark_late(page_recs.select(*ARRIVAL, "ts", uid), "ts").filter(F.col("uid").isNotNull())
+    kept = _login_flags(logins).filter(~F.col("late") & (F.col("first_of_day") == 1))
     out = tumble(kept, "ts", [], [F.sum("is_back").cast("bigint").alias("back_ct"),
                                   F.count(F.lit(1)).alias("uu_ct")])
     return out.select("stt", "edt", "back_ct", "uu_ct", "ts")
@@ -122,15 +120,14 @@ def keyword_window(page_recs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def page_view_counts(page_recs: DataFrame) -> DataFrame:
     """Views per page id and window, late rows excluded."""
-    kept = late_marked_pages(page_recs).filter(~F.col("late"))
-    out = tumble(kept.withColumn("page_id", F.col("page")["page_id"]), "ts", ["page_id"],
-                 [F.count(F.lit(1)).alias("pv_ct")], stamp=False)
+    views = page_recs.select(*ARRIVAL, "ts", F.col("page")["page_id"].alias("page_id"))
+    out = tumble(mark_late(views, "ts").filter(~F.col("late")), "ts", ["page_id"], [F.count(F.lit(1)).alias("pv_ct")], stamp=False)
     return out.select("stt", "edt", "page_id", "pv_ct")
 
 
 def start_counts(start_recs: DataFrame) -> DataFrame:
     """App starts per window; lateness judged over start records."""
-    kept = mark_late(start_recs, "ts").filter(~F.col("late"))
+    kept = mark_late(start_recs.select(*ARRIVAL, "ts"), "ts").filter(~F.col("late"))
     out = tumble(kept, "ts", [], [F.count(F.lit(1)).alias("start_ct")], stamp=False)
     return out.select("stt", "edt", "start_ct")
 

@@ -102,7 +102,8 @@ class Tables:
 
     @cached_property
     def page_recs(self) -> DataFrame:
-        return cs.page_records(self.records)
+        """Page views as the app sent them, for all that does not ask whether a device is new."""
+        return cs.page_records(self.valid)
 
     @cached_property
     def spans(self) -> DataFrame:
@@ -452,7 +453,7 @@ def tumble_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tumble_global(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = Tables(spark, tables_dir).records.filter(F.col("start").isNotNull())
+    recs = Tables(spark, tables_dir).valid.filter(F.col("start").isNotNull())
     return summaries.start_counts(recs)
 
 
@@ -598,7 +599,7 @@ def first_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.traffic_window(Tables(spark, tables_dir).page_recs)
+    return summaries.traffic_window(cs.page_records(Tables(spark, tables_dir).records))
 
 
 def write_summary(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
