@@ -50,13 +50,43 @@ def parsed_ok(parsed: Column) -> Column:
     return F.coalesce(parsed["end"] == F.lit(_SENTINEL), F.lit(False))
 
 
+# Up to the next number with a fraction or an exponent, and that number. Strings are passed over whole.
+_FRACTION = (r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![0-9.eE]))*+)'''
+             r'''(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)''')
+# Texts without this have none.
+_MAY_HAVE_FRACTION = r"[:,\[]\s*-?[0-9]+[.eE]"
+# What the parser makes of such a number in a text map.
+_PARSED_FRACTION = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$"
+
+
+def _exact(field: T.StructField, plain: Column, quoted: Column) -> Column:
+    """The field with its numbers as they were written."""
+    value, exact = plain[field.name], quoted[field.name]
+    if field.dataType == TEXT_MAP:
+        return F.transform_values(value, lambda k, v: F.when(v.rlike(_PARSED_FRACTION), exact[k]).otherwise(v))
+    if isinstance(field.dataType, T.LongType):
+        return value
+    return F.when(value.isNotNull(), exact)
+
+
 def with_parsed(df, value: str, schema: T.StructType, name: str = "_p"):
-    """Add column ``name`` = :func:`parse_record` of ``value``, evaluated once per row.
+    """Add column ``name`` = :func:`parse_record` of ``value``, with numbers in text as they were written.
 
-    The parse sits behind a one-element ``explode``, so later filters on the
-    parsed fields are not pushed into the parse and copied into it.
+    The parser reads numbers with a fraction as doubles, which loses digits and
+    closing zeros. Records that have any are parsed once more with these numbers
+    as strings. All this sits behind a one-element ``explode``, so later filters
+    on the parsed fields are not pushed into the parse and copied into it.
     """
-    return df.select("*", F.explode(F.array(parse_record(F.col(value), schema))).alias(name))
+    text = F.col(value)
+    quoted = F.array(parse_record(F.regexp_replace(text, F.lit(_FRACTION), F.lit('$1"$2"')), schema))
+
+    def exact(plain: Column) -> Column:
+        mended = F.transform(quoted, lambda q: F.struct(
+            F.struct(*[_exact(f, plain["r"], q["r"]).alias(f.name) for f in schema.fields]).alias("r"), plain["end"].alias("end")))
+        fractions = text.rlike(_MAY_HAVE_FRACTION) & parsed_ok(plain) & plain["r"].isNotNull()
+        return F.when(fractions, mended[0]).otherwise(plain)
+
+    return df.select("*", F.explode(F.transform(F.array(parse_record(text, schema)), exact)).alias(name))
 
 
 def element_maps(elements: Column) -> Column:

@@ -28,6 +28,9 @@ STATUS_TIMES = {"1001": "created_ts", "1002": "paid_ts", "1003": "cancelled_ts",
                 "1005": "refund_requested_ts", "1006": "refunded_ts"}
 
 
+DAY_MS = 86_400_000
+
+
 def dimension_history(live: DataFrame) -> DataFrame:
     """Every version of each catalogue row with the span ``[valid_from, valid_to)`` in which it held."""
     rows = (of_tables(live, *HISTORY_TABLES).filter(d("id").isNotNull() & F.col("ts").isNotNull())
@@ -67,7 +70,7 @@ def visit_table(topic: DataFrame) -> DataFrame:
     """
     pages = cs.page_records(cs.valid_records(first_copy(topic.filter(F.col("value").isNotNull()), ["value"])))
     pages = pages.filter(F.col("mid").isNotNull()).select(
-        "mid", "ts", *ARRIVAL, "page", F.col("common")["uid"].alias("uid"), utc_day_ms(F.col("ts")).alias("day"),
+        "mid", "ts", *ARRIVAL, "page", F.col("common")["uid"].alias("uid"), F.floor(F.col("ts") / DAY_MS).alias("day"),
         session_start(F.col("page")).cast("int").alias("opens"))
     within = Window.partitionBy("mid", "day").orderBy("ts", *ARRIVAL)
     earlier = Window.partitionBy("mid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from martflow.operators import clickstream as cs
+from martflow.sources.changes import read_change_feed
 from tests.build import log, ms, topic
 
 
@@ -94,3 +95,19 @@ def test_common_values_are_text(spark):
     assert page.common["ar"] == "18" and page.common["price"] == "1.5"
     assert page.common["nested"] == '{"a":[1,2]}' and page.common["gone"] is None
     assert page.page["during_time"] == "2336"
+
+
+def test_numbers_keep_the_text_they_were_written_with(spark):
+    """Made-up records with numbers that a double cannot hold or would write otherwise."""
+    number = '"n": 12345678901234567.89, "z": 1.50, "e": 1e2, "w": 7, "s": "1.50 2.5", "o": {"a": 1.5}'
+    page = f'{{"common": {{"mid": "m", {number}}}, "page": {{{number}}}, "displays": [{{{number}}}, 1.0], "err": {{{number}}}, "ts": 5}}'
+    start = f'{{"common": {{"mid": "m"}}, "start": {{{number}}}, "ts": 6}}'
+    records = cs.visitor_records(topic(spark, [page, start, '{"common": {"a": 01.5}, "page": {}, "ts": 5}']))
+    written = {"n": "12345678901234567.89", "z": "1.50", "e": "1e2", "w": "7", "s": "1.50 2.5"}
+    (view,), (begin,), (shown,), (error,) = [f(records).collect() for f in (cs.pages, cs.starts, cs.displays, cs.errors)]
+    for found in (view.common, view.page, begin.start, shown.fields, error.err):
+        assert {k: found[k] for k in written} == written
+    assert view.page["o"] == '{"a":1.5}' and view.ts == 5
+    changes = read_change_feed(topic(spark, [f'{{"database": "d", "table": "t", "type": "update", "ts": 1.5, "data": {{{number}}}, "old": {{"z": null}}}}']))
+    (change,) = changes.collect()
+    assert {k: change.data[k] for k in written} == written and change.old == {"z": None} and change.ts is None

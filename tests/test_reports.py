@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from martflow import queries
 from martflow.plans import reports
-from tests.build import log, topic
+from tests.build import log, ms, topic
 
 
 def page(mid, seconds, page_id, last=None, **more):
@@ -69,3 +69,12 @@ def test_late_rows_complete_the_traffic_summary(spark, tables_dir):
     for r in got:
         assert (r.overdue_max_ms is None) == (r.late_rows == 0)
         assert not r.late_rows or 0 <= r.overdue_p50_ms <= r.overdue_p95_ms <= r.overdue_max_ms
+
+
+def test_visits_of_times_that_no_date_can_hold(spark):
+    """Made-up views, one of them dated far beyond the calendar: none is lost and later ones keep their numbers."""
+    far = 10**17
+    rows = [log("m", t, page={"page_id": p, **({"last_page_id": "x"} if last else {})})
+            for t, p, last in ((ms(2), "a", False), (far, "b", False), (far + 1, "c", True), (ms(3), "d", False))]
+    found = {r.visit: (r.entry_page, r.page_views) for r in reports.visit_table(topic(spark, rows)).collect()}
+    assert found == {1: ("a", 1), 2: ("d", 1), 3: ("b", 2)}
