@@ -37,9 +37,10 @@ def longest_conversations(prefixes: DataFrame) -> DataFrame:
 
 
 def _rendered(role: Column, text: Column) -> Column:
-    """One turn. Markers within a text lose their bar, so no text can pose as a turn."""
-    plain = F.replace(F.replace(text, F.lit("<|"), F.lit("<")), F.lit("|>"), F.lit(">"))
-    return F.concat(F.lit(TURN_START), role, F.lit("\n"), plain, F.lit(TURN_END + "\n"))
+    """One turn. Markers within a text or role lose all their bars, so neither can pose as a turn."""
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(value, r"<\|+", "<"), r"\|+>", ">")
+    return F.concat(F.lit(TURN_START), F.regexp_replace(plain(role), r"\s+", " "), F.lit("\n"), plain(text), F.lit(TURN_END + "\n"))
 
 
 def chat_texts(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:

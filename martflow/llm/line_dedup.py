@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.storage import stored
+from martflow.llm.storage import stored, unused
 from martflow.llm.words import SPACES, mix, run_hashes, split_words
 
 # A passage counts from this many words, in two or more lines.
@@ -204,9 +204,10 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
     """
     docs = docs.filter(F.col(doc_id).isNotNull()).drop("removed_words")
     names = docs.columns
+    doc, found_passages = unused(docs, "doc"), unused(docs, "passages")
     at = {name: names.index(name) for name in (doc_id, text)}
     found = stored(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string"))
-                   .mapInArrow(_find_boundaries(least_words), _FOUND))
+                   .mapInArrow(_find_boundaries(least_words), _FOUND), distinct_values=True)
     first = (found.groupBy("key").agg(F.min("doc").alias("source"), F.count("*").alias("n"),
                                       F.expr("min_by(line, doc) filter (where first)").alias("source_line"))
              .filter("n > 1").drop("n"))
@@ -223,11 +224,11 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
                   .agg((F.floor(F.greatest(F.min("source_line") - _REACH, F.lit(0)) / _SPAN) * _SPAN).cast("int").alias("low"),
                        (F.ceil((F.max("source_line") + _REACH + 1) / _SPAN) * _SPAN).cast("int").alias("high"),
                        F.collect_set("ahead").alias("ahead")))
-    wanted = runs.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias("_passages"))
-    keyed = docs.withColumn("_doc", F.col(doc_id).cast("long"))
-    sources = (keyed.join(wanted.withColumnRenamed("source", "_doc"), "_doc").select(*names, "_passages")
+    wanted = runs.groupBy("source").agg(F.collect_set(F.struct("low", "high")).alias(found_passages))
+    keyed = docs.withColumn(doc, F.col(doc_id).cast("long"))
+    sources = (keyed.join(wanted.withColumnRenamed("source", doc), doc).select(*names, found_passages)
                .mapInArrow(_cut_sources(at[doc_id], at[text]), "source long, low int, high int, lines array<binary>"))
-    passages = (runs.join(sources, ["source", "low", "high"]).groupBy(F.col("doc").alias("_doc"))
-                .agg(F.collect_list(F.struct(F.transform("ahead", lambda a: F.col("low") - a).alias("at"), "lines")).alias("_passages")))
+    passages = (runs.join(sources, ["source", "low", "high"]).groupBy(F.col("doc").alias(doc))
+                .agg(F.collect_list(F.struct(F.transform("ahead", lambda a: F.col("low") - a).alias("at"), "lines")).alias(found_passages)))
     schema = docs.select(*names, F.lit(0).cast("long").alias("removed_words")).schema
-    return (keyed.join(passages, "_doc", "left").select(*names, "_passages").mapInArrow(_remove(at[text], least_words), schema))
+    return (keyed.join(passages, doc, "left").select(*names, found_passages).mapInArrow(_remove(at[text], least_words), schema))

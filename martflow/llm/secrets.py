@@ -75,22 +75,23 @@ def find_secrets(docs: DataFrame, few_owners: int = FEW_OWNERS, doc_id: str = "d
     `base_sha256` hashes those of the known kinds; `spans` also has key-like words of
     few owners. `n_owned` and `n_copied` count the spans whose value few or many
     owners have. A document without an owner is its own. Null texts count as
-    empty; rows with a null id are left out. Values themselves never leave the scan.
+    empty; rows with a null id are left out, and repeated ids give a row each. Values themselves never leave the scan.
     """
     docs = docs.filter(F.col(doc_id).isNotNull())
     scanned = stored(docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(owner).cast("string"), F.concat(F.lit("document "), F.col(doc_id))),
-                                 F.col(text).cast("string")).mapInArrow(_scan, _SCHEMA))
-    spans = scanned.select("doc", "owner", F.explode("found").alias("span"))
+                                 F.col(text).cast("string")).mapInArrow(_scan, _SCHEMA)
+                     .withColumn("row", F.monotonically_increasing_id()))
+    spans = scanned.select("row", "owner", F.explode("found").alias("span"))
     owners = (spans.select("span.value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners")))
     judged = (spans.withColumn("value", F.col("span.value")).join(owners, "value")
               .withColumn("owned", F.col("owners") <= few_owners).filter(F.col("owned") | (F.col("span.kind") < 3)))
     kinds = F.array(*[F.lit(kind) for kind in KINDS])
-    by_doc = (judged.groupBy("doc").agg(
+    by_row = (judged.groupBy("row").agg(
         F.count_if("owned").alias("n_owned"), F.count_if(~F.col("owned")).alias("n_copied"),
         F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end"))).alias("listed"))
-        .select("doc", "n_owned", "n_copied", F.array_join(F.transform("listed", lambda s: F.concat_ws(
+        .select("row", "n_owned", "n_copied", F.array_join(F.transform("listed", lambda s: F.concat_ws(
             ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",").alias("spans")))
     zero = F.lit(0).cast("long")
-    return scanned.join(by_doc, "doc", "left").select(
+    return scanned.join(by_row, "row", "left").select(
         F.col("doc").alias(doc_id), "n_assign", "n_access", "n_hex", "base_sha256", F.coalesce("spans", F.lit("")).alias("spans"),
         F.coalesce("n_owned", zero).alias("n_owned"), F.coalesce("n_copied", zero).alias("n_copied"))

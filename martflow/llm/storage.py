@@ -26,13 +26,25 @@ def _local_folder() -> str:
     return "file://" + tempfile.mkdtemp(prefix="martflow-")
 
 
-def stored(df: DataFrame) -> DataFrame:
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that `df` does not have, made from `name`."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def stored(df: DataFrame, distinct_values: bool = False) -> DataFrame:
     """Write `df` as Parquet to a new folder in the shared one, and read it back.
 
+    `distinct_values` says that hardly any value comes twice, as with hashes: looking for
+    repeated ones is then spared.
+
     This cuts the lineage: what follows reads files that every executor can
     reach. The folders stay until the cluster expires its checkpoint folder.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write.option("parquet.enable.dictionary", "false") if distinct_values else df.write
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

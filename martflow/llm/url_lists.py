@@ -39,7 +39,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     valid_to is null while the entry stands. Where one moment has both an
     addition and a removal, the removal holds. Changes with a null are skipped.
     """
-    dated = (changes.select("list", F.lower("entry").alias("entry"), "listed", "changed_at").dropna()
+    # Sites are the same in any case, folders are not.
+    entry = F.concat(F.lower(F.regexp_extract("entry", "^[^/]*", 0)), F.regexp_extract("entry", "(?s)/.*", 0))
+    dated = (changes.select("list", entry.alias("entry"), "listed", "changed_at").dropna()
              .groupBy("list", "entry", "changed_at").agg(F.min("listed").alias("listed")))
     history = Window.partitionBy("list", "entry").orderBy("changed_at")
     turned = (dated.withColumn("before", F.lag("listed", 1, False).over(history)).filter("listed <> before"))

@@ -69,3 +69,11 @@ def test_passages_whose_lines_stand_earlier_in_other_contexts(documents, prose):
         copies[300 + k] = b
     found = cleaned(documents(rows))
     assert not [i for i, line in copies.items() if line in found[i]]
+
+
+def test_columns_of_any_name_pass_through(spark, prose):
+    passage = "\n".join(prose(k, 1) for k in range(8))
+    names = ["doc", "passages", "_doc", "_passages", "key", "line", "source", "first", "Doc_"]
+    rows = [(k, f"{prose(50 + k, 2)}\n{passage}\n{prose(70 + k, 2)}", *names) for k in range(2)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, ["doc_id", "text", *names])).orderBy("doc_id").collect()
+    assert [tuple(r[n] for n in names) for r in found] == [tuple(names)] * 2 and [r.removed_words > 0 for r in found] == [False, True]

@@ -31,6 +31,11 @@ def test_values_of_many_owners_are_examples(spark):
     assert (found[9].spans, found[9].n_owned) == ("keylike:3:27", 1)
 
 
+def test_repeated_ids_keep_their_own_spans(spark):
+    table = spark.createDataFrame([(1, ACCESS, "a"), (1, "", "a"), (1, "x " + ACCESS, "a")], "doc_id long, text string, source string")
+    assert sorted(r.spans for r in find_secrets(table).collect()) == ["", "access:0:20", "access:2:22"]
+
+
 def test_odd_rows(spark):
     found = secrets(spark, [(1, None, None), (2, "", "a"), (3, "a" * 400_000, None), (None, "x", "a")])
     assert set(found) == {1, 2, 3} and found[1].spans == "" and found[1].base_sha256 == sha256(b"").hexdigest()

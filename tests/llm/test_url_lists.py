@@ -30,6 +30,12 @@ def test_domains_and_folders(spark):
     assert found == {0: ["a"], 1: [], 2: ["a"], 3: ["c"], 4: [], 5: [], 6: [], 7: [], 8: []}
 
 
+def test_folders_keep_their_case(spark):
+    changes = [("a", "Shop.Test/Ads/", True, day(0))]
+    urls = ["http://SHOP.test/Ads/1", "http://shop.test/ads/1"]
+    assert judged(spark, [(k, url, day(1)) for k, url in enumerate(urls)], changes) == {0: ["a"], 1: []}
+
+
 def test_nulls_and_empty_tables(spark):
     change = ("a", "example.com", True, day(0))
     url = "http://example.com/"
