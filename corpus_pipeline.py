@@ -29,8 +29,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """One row of each id; only the texts of repeated ids are moved for that."""
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate class."""
+    """Keeps one document of each near-duplicate class, and one row of each id."""
+    docs = one_per_id(docs)
     dropped = near_duplicates(docs).filter("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
@@ -43,7 +50,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds the rate at which to read each document; those with a rate of 0 go."""
-    rates = mixing_rates(docs, docs.select("doc_id", "lang")).filter("rate > 0").select("doc_id", "rate")
+    rates = mixing_rates(docs, docs.select("doc_id", "lang")).filter("rate > 0").select("doc_id", "rate").dropDuplicates(["doc_id"])
     return docs.join(rates, "doc_id").select(*docs.columns, "rate")
 
 
