@@ -32,8 +32,9 @@ from martflow.plans.jobs import fact_records, fresh_folder, write_once, write_su
 from martflow.session import configure
 from martflow.sources import changes as ch
 from martflow.sources import dictionary, keyed_log, rules as rl, topics
-from martflow.streaming.clickstream import compare_splits, read_split, run_split, write_split
 from martflow.sources.change_store import add_changes, store_report, stored_feed
+from martflow.streaming.clickstream import compare_splits, read_split, run_split, write_split
+from martflow.streaming.trade_facts import read_facts, run_trade_facts
 
 POSITION = ["topic_partition", "topic_offset"]
 ARRIVAL = arrival_order()
@@ -493,6 +494,15 @@ def refund_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.refund_payment(t.stored_live, t.dic)
 
 
+def live_trade_facts(spark: SparkSession, tables_dir: str, files: int = 3) -> DataFrame:
+    """Follows the change feed as a stream of files and returns the cancellations, payments and refunds that stand at its end."""
+    t, folder = Tables(spark, tables_dir), fresh_folder(spark, "trade_facts")
+    t.table("db_changes").repartitionByRange(files, *ARRIVAL).write.parquet(f"{folder}/topic")
+    run_trade_facts(spark, f"{folder}/topic", t.dic, f"{folder}/out", f"{folder}/state", f"{folder}/checkpoint", available_now=True,
+                    max_files_per_trigger=1).awaitTermination()
+    return read_facts(spark, f"{folder}/out").select("fact", "id", "order_id", "sku_id", "ts", "amount")
+
+
 def order_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = facts.order_measures(Tables(spark, tables_dir).order_details)
     return m.select("id", "order_id", "sku_id", "province_id", "original_amount", "activity_amount",
