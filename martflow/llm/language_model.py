@@ -1,20 +1,20 @@
 """Log-probabilities of whole texts under a weighted backoff automaton learned from the corpus.
 
-A state is the recent words that matter, up to two. An arc adds the
-log-probability of the next word; where a state has no arc for it, a backoff
-weight is added and the oldest word forgotten. Arcs are the word pairs and
-triples that the corpus has at least LEAST times.
-
-Words, pairs and triples are counted over the whole corpus and stay a
-distributed table that grows with it. Documents are dealt into chunks, and each
-chunk receives the part of the automaton that its texts can pass through.
-Two words settle the state, so all steps of a chunk are taken at once.
+A state is the last words read, up to two. Its arcs are the words that the corpus
+has after them; for any other word its failure arc adds a backoff weight and
+forgets the oldest word. Two words settle the state, so a text's whole walk is
+taken as arrays, without a loop over its words.
+
+All words, pairs and triples of the corpus count, however rare, and are never held
+in one place. Texts are dealt into chunks of some megabytes. A chunk sends its sorted
+keys with its own counts to the key ranges that they fall in; a range adds up what
+all chunks have and answers each with totals alone, in the order of its keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,33 +26,25 @@ from martflow.llm.words import SPACES, Words, mix, split_words
 
 # Added to every word's count.
 ADDED = 0.1
-# Taken off each pair's and triple's count, and left to shorter histories.
-DISCOUNT = 0.75
-# Pairs and triples are kept that occur so often in the whole corpus.
-LEAST = 2
-CHUNK_DOCS = 2000
-# Documents counted together before their counts are sent on. Results do not depend on it.
-COUNTED_DOCS = 1000
+# What the shorter history weighs beside a pair's and a triple's counts, in occurrences of the longer one.
+PRIOR = (4.0, 4.0)
+CHUNK_BYTES = 4 << 20
 
 END = np.uint64(0xE17D)
 _CONTEXT = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
+_HALF = np.uint64(32)
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end after each row's words, and where each row begins."""
+    """Keys of the words with an end after each row's, and where each row begins. Keys of single words are odd."""
     bounds = words.bounds + np.arange(words.rows + 1)
-    return np.insert(words.hashes, words.bounds[1:], END), bounds
+    return np.insert(words.hashes, words.bounds[1:], END) | _ONE, bounds
 
 
 def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * _CONTEXT + word)
-
-
-def _training(ids: pa.Array) -> np.ndarray:
-    """False for held-out documents, whose crc32 of the id ends in 0."""
-    from zlib import crc32
-
-    return np.array([crc32(str(i).encode()) % 10 != 0 for i in ids.to_pylist()], bool)
+    """Key of a history with one more word, an even number."""
+    return mix(context * _CONTEXT + word) & ~_ONE
 
 
 def _grams(token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,73 +57,100 @@ def _grams(token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pair, triple
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all words, pairs and triples; the history of a pair or triple is the key of what precedes its last word."""
-    for batch in (b.slice(at, COUNTED_DOCS) for b in batches for at in range(0, b.num_rows, COUNTED_DOCS)):
-        found: list[list] = [[], [], []]
-        for words in split_words(batch.column(1).filter(pa.array(_training(batch.column(0)))), SPACES):
-            token, bounds = tokens(words)
-            pair, triple = _grams(token, bounds)
-            two, three = np.flatnonzero(pair), np.flatnonzero(triple)
-            found[0].append(np.stack([token, token]))
-            found[1].append(np.stack([pair[two], token[two - 1]]))
-            found[2].append(np.stack([triple[three], pair[three - 1]]))
-        for size, parts in enumerate(found, 1):
-            if parts:
-                key, history = np.concatenate(parts, axis=1)
-                key, first, n = np.unique(key, return_index=True, return_counts=True)
-                yield pa.record_batch([key.view(np.int64), pa.array(history[first].view(np.int64), mask=np.full(len(key), size == 1)), n],
-                                      ["key", "history", "n"])
-
-
 class Automaton(NamedTuple):
-    """Sorted keys of words, pairs and triples, their counts, and the discounted counts of what follows them.
+    """Sorted keys of words, pairs and triples with their counts in the corpus.
 
     `total` and `kinds` are the numbers of tokens and of different words learned from.
     """
 
     key: np.ndarray
     n: np.ndarray
-    followed: np.ndarray
     total: int
     kinds: int
 
-    def _find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _count(self, key: np.ndarray) -> np.ndarray:
         if not len(self.key):
-            return np.zeros(len(key)), np.zeros(len(key))
+            return np.zeros(len(key), np.int64)
         at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        same = self.key[at] == key
-        return np.where(same, self.n[at], 0), np.where(same, self.followed[at], 0)
+        return np.where(self.key[at] == key, self.n[at], 0)
 
     def steps(self, token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each token: its count, its log-probability alone, and that after the words before it."""
         pair, triple = _grams(token, bounds)
-        (n, followed), (n_pair, pair_followed) = self._find(token), self._find(pair)
+        n, n_pair = self._count(token), self._count(pair)
         alone = (n + ADDED) / (self.total + ADDED * (self.kinds + 1))
         chance = alone.copy()
-        for places, count, before, taken in ((np.flatnonzero(pair), n_pair, n, followed),
-                                             (np.flatnonzero(triple), self._find(triple)[0], n_pair, pair_followed)):
-            places = places[before[places - 1] > 0]
-            arc = np.maximum(count[places] - DISCOUNT, 0)
-            before, taken = before[places - 1], taken[places - 1]
-            chance[places] = arc / before + (1 - taken / before) * chance[places]
+        for gram, count, history, prior in ((pair, n_pair, n, PRIOR[0]), (triple, self._count(triple), n_pair, PRIOR[1])):
+            at = np.flatnonzero(gram)
+            seen = history[at - 1] + prior
+            # The failure arc's weight is prior / seen; an arc adds to it what followed the history.
+            chance[at] = count[at] / seen + prior / seen * chance[at]
         return n, np.log10(alone), np.log10(chance)
 
 
-def _keys_of_chunk(table: pa.Table) -> pa.Table:
-    found = []
-    for words in split_words(table["text"], SPACES):
-        token, bounds = tokens(words)
-        found.append(np.unique(np.concatenate([token, *_grams(token, bounds)])))
-    key = np.unique(np.concatenate(found))
-    return pa.table({"chunk": pa.array(np.full(len(key), table["chunk"][0].as_py(), np.int64)), "key": key.view(np.int64)})
+def _learned_from(ids: pa.ChunkedArray) -> np.ndarray:
+    """False for held-out documents, whose crc32 of the id ends in 0."""
+    return np.array([crc32(str(i).encode()) % 10 != 0 for i in ids.to_pylist()], bool)
 
 
-def _score_chunk(total: int, kinds: int):
-    def score(docs: pa.Table, counts: pa.Table) -> pa.Table:
-        key = counts["key"].to_numpy().view(np.uint64)
-        order = np.argsort(key)
-        model = Automaton(key[order], counts["n"].to_numpy()[order], counts["followed"].to_numpy()[order], total, kinds)
+def _keys(texts: pa.ChunkedArray) -> np.ndarray:
+    """Keys of all words, pairs and triples of some texts, with repeats."""
+    found = [np.zeros(0, np.uint64)]
+    for words in split_words(texts, SPACES):
+        token, bounds = tokens(words)
+        found += [token, *(gram[gram > 0] for gram in _grams(token, bounds))]
+    return np.concatenate(found)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with all first bytes together, then all second ones: those that are mostly zero take no room."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, size * 8, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def _ask(ranges: int):
+    """A chunk's distinct keys in order, as one row for each key range, with their counts in what is learned from."""
+    def ask(docs: pa.Table) -> pa.Table:
+        learned = _learned_from(docs["doc"])
+        own, n = np.unique(_keys(docs["text"].filter(pa.array(learned))), return_counts=True)
+        key = np.union1d(own, _keys(docs["text"].filter(pa.array(~learned))))
+        count = np.zeros(len(key), np.uint64)
+        count[np.searchsorted(key, own)] = n
+        place = (key >> _HALF) * np.uint64(ranges) >> _HALF
+        first = np.flatnonzero(np.diff(place, prepend=place[:1] + _ONE))
+        spans = list(zip(first, [*first[1:], len(key)]))
+        return pa.table({
+            "chunk": np.full(len(first), docs["chunk"][0].as_py()), "range": place[first].astype(np.int64),
+            "size": np.array([b - a for a, b in spans], np.int64),
+            "key": pa.array([_packed(np.diff(key[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+            "n": pa.array([_packed(count[a:b]) for a, b in spans], pa.binary())})
+    return ask
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The corpus counts of each chunk's keys; the first row also has the range's number of words and of different ones."""
+    size = asked["size"].to_pylist()
+    key = np.concatenate([np.cumsum(_unpacked(k, s), dtype=np.uint64) for k, s in zip(asked["key"].to_pylist(), size)])
+    own = np.concatenate([_unpacked(n, s) for n, s in zip(asked["n"].to_pylist(), size)])
+    distinct, which = np.unique(key, return_inverse=True)
+    n = np.bincount(which, own).astype(np.uint64)
+    words = n[distinct & _ONE == 1]
+    rest = [0] * (len(size) - 1)
+    return pa.table({
+        "chunk": asked["chunk"], "range": asked["range"], "size": asked["size"],
+        "n": pa.array([_packed(part) for part in np.split(n[which], np.cumsum(size)[:-1])], pa.binary()),
+        "kinds": pa.array([int((words > 0).sum()), *rest], pa.int64()), "total": pa.array([int(words.sum()), *rest], pa.int64())})
+
+
+def _score(total: int, kinds: int):
+    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("range")
+        n = np.concatenate([_unpacked(a, s) for a, s in zip(answers["n"].to_pylist(), answers["size"].to_pylist())])
+        model = Automaton(np.unique(_keys(docs["text"])), n.astype(np.int64), total, kinds)
         out: list[list] = [[], [], [], []]
         for words in split_words(docs["text"], SPACES):
             token, bounds = tokens(words)
@@ -139,8 +158,7 @@ def _score_chunk(total: int, kinds: int):
             out[0].append(np.diff(bounds))
             for column, value in zip(out[1:], ((n > 0).astype(np.int64), alone, chance)):
                 column.append(np.add.reduceat(value, bounds[:-1]))
-        columns = [np.concatenate(c) for c in out]
-        return pa.table([docs["doc"], *columns], ["doc", "n_tokens", "n_known", "base_score", "score"])
+        return pa.table([docs["doc"], *[np.concatenate(c) for c in out]], ["doc", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
@@ -151,19 +169,18 @@ def text_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     follows each text and counts as a token. Null texts count as empty. Documents
     whose crc32 of the id ends in 0 are held out: the model learns nothing from
     them. Scores are log10 probabilities; `base_score` uses single words only.
-    Rows with a null id are left out.
+    Rows with a null id are left out; rows that share an id are each learned from
+    and scored.
     """
     texts = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    counts = stored(texts.mapInArrow(_count, "key long, history long, n long").groupBy("key", "history").agg(F.sum("n").alias("n"))
-                    .filter((F.col("n") >= LEAST) | F.col("history").isNull()))
-    kinds, total = counts.filter("history is null").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    followed = (counts.filter("history is not null").groupBy(F.col("history").alias("key"))
-                .agg(F.sum(F.col("n") - F.lit(DISCOUNT)).alias("followed")))
-    model = counts.select("key", "n").join(followed, "key", "left").select("key", "n", F.coalesce("followed", F.lit(0.0)).alias("followed"))
-    chunks = texts.count() // CHUNK_DOCS + 1
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks)))
-    known = dealt.groupBy("chunk").applyInArrow(_keys_of_chunk, "chunk long, key long").join(model, "key")
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    chunks = size // CHUNK_BYTES + 1
+    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(chunks)))
+    asked = dealt.groupBy("chunk").applyInArrow(_ask(chunks), "chunk long, range long, size long, key binary, n binary")
+    answers = stored(asked.groupBy("range").applyInArrow(_answer, "chunk long, range long, size long, n binary, kinds long, total long"))
+    kinds, total = answers.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
     schema = "doc long, n_tokens long, n_known long, base_score double, score double"
-    scored = dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_score_chunk(total, kinds), schema)
+    scored = (dealt.groupBy("chunk").cogroup(answers.select("chunk", "range", "size", "n").groupBy("chunk"))
+              .applyInArrow(_score(total, kinds), schema))
     return scored.select(F.col("doc").alias(doc_id), (F.crc32(F.col("doc").cast("string")) % 10 == 0).alias("held_out"),
                          "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

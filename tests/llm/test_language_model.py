@@ -5,7 +5,7 @@ from zlib import crc32
 
 import numpy as np
 
-from martflow.llm.language_model import Automaton, _joined, text_scores
+from martflow.llm.language_model import PRIOR, Automaton, _joined, text_scores
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -41,15 +41,34 @@ def test_probabilities_after_each_history_sum_to_one():
             found = _joined(found, np.array([w], np.uint64))
         return int(found[0])
 
-    counts = {(1,): 50, (2,): 30, (3,): 20, (1, 2): 20, (1, 3): 5, (2, 1): 12, (1, 2, 1): 9}
-    rows = sorted((key(*g), n, sum(m - 0.75 for h, m in counts.items() if h[:-1] == g)) for g, n in counts.items())
-    keys, n, followed = zip(*rows)
-    model = Automaton(np.array(keys, np.uint64), np.array(n), np.array(followed), 100, 3)
-    for history in ([], [1], [2], [3], [1, 2], [3, 2]):
-        chances = [10 ** model.steps(np.array([*history, w], np.uint64), np.array([0, len(history) + 1]))[2][-1] for w in (1, 2, 3, 4)]
+    # What follows a history adds up to the history's own count.
+    counts = {(1,): 50, (3,): 30, (5,): 20, (1, 3): 30, (1, 1): 20, (3, 1): 30, (5, 5): 20, (1, 3, 1): 30, (3, 1, 1): 12, (3, 1, 3): 18,
+              (1, 1, 3): 20, (5, 5, 5): 20}
+    keys, n = zip(*sorted((key(*g), n) for g, n in counts.items()))
+    model = Automaton(np.array(keys, np.uint64), np.array(n), 100, 3)
+    for history in ([], [1], [3], [5], [1, 3], [3, 1], [5, 1]):
+        chances = [10 ** model.steps(np.array([*history, w], np.uint64), np.array([0, len(history) + 1]))[2][-1] for w in (1, 3, 5, 7)]
         assert math.isclose(sum(chances), 1, rel_tol=1e-9)
 
 
+def test_scores_equal_a_walk_word_by_word(spark, documents, prose):
+    """A plain automaton over dictionaries, which takes one word after another and falls back where an arc is missing."""
+    texts = {i: prose(i % 9, 2) + " " + prose(i, 1) for i in range(60)} | {70: None, 71: "", 72: "one"}
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)) + [None] for i, t in texts.items()}
+    count = Counter(tuple(ws[k:k + size]) for i, ws in words.items() if not held_out(i) for size in (1, 2, 3) for k in range(len(ws) - size + 1))
+    singles = [n for g, n in count.items() if len(g) == 1]
+
+    def chance(history, word):
+        if not history:
+            return (count[word,] + 0.1) / (sum(singles) + 0.1 * (len(singles) + 1))
+        prior = PRIOR[len(history) - 1]
+        return (count[*history, word] + prior * chance(history[1:], word)) / (count[history] + prior)
+
+    for r in text_scores(documents(texts.items())).collect():
+        ws = words[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(chance(tuple(ws[max(k - 2, 0):k]), w)) for k, w in enumerate(ws)), rel_tol=1e-9)
+
+
 def test_rare_phrases_count_wherever_they_stand(documents, prose):
     rows = [(i, f"{prose(100 + i, 2)} seldom seen together") for i in range(40)]
     apart, together = ({r.doc_id: r.score for r in text_scores(documents(rows).repartition(n, "doc_id")).collect()} for n in (40, 1))
