@@ -28,23 +28,24 @@ from martflow.llm.words import SPACES, Words, mix, split_words
 ADDED = 0.1
 # What the shorter history weighs beside a pair's and a triple's counts, in occurrences of the longer one.
 PRIOR = (4.0, 4.0)
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 
 END = np.uint64(0xE17D)
 _CONTEXT = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
-_HALF = np.uint64(32)
+# Keys have 56 bits: even a trillion different ones leave 1 in 36,000 with another's count, and each bit is sent many times.
+_SPARE = np.uint64(8)
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words with an end after each row's, and where each row begins. Keys of single words are odd."""
     bounds = words.bounds + np.arange(words.rows + 1)
-    return np.insert(words.hashes, words.bounds[1:], END) | _ONE, bounds
+    return np.insert(words.hashes, words.bounds[1:], END) >> _SPARE | _ONE, bounds
 
 
 def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Key of a history with one more word, an even number."""
-    return mix(context * _CONTEXT + word) & ~_ONE
+    return mix(context * _CONTEXT + word) >> _SPARE & ~_ONE
 
 
 def _grams(token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +72,13 @@ class Automaton(NamedTuple):
     def _count(self, key: np.ndarray) -> np.ndarray:
         if not len(self.key):
             return np.zeros(len(key), np.int64)
+        # Sorted searches stay near each other in memory.
+        order = np.argsort(key)
+        key = key[order]
         at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return np.where(self.key[at] == key, self.n[at], 0)
+        found = np.empty(len(key), np.int64)
+        found[order] = np.where(self.key[at] == key, self.n[at], 0)
+        return found
 
     def steps(self, token: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each token: its count, its log-probability alone, and that after the words before it."""
@@ -102,6 +108,13 @@ def _keys(texts: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _distinct(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and how often each occurs."""
+    key = np.sort(key)
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(key), 1), bool), key[1:] != key[:-1]]))
+    return key[first], np.diff(first, append=len(key))
+
+
 def _packed(values: np.ndarray) -> bytes:
     """64-bit numbers with all first bytes together, then all second ones: those that are mostly zero take no room."""
     return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
@@ -116,11 +129,11 @@ def _ask(ranges: int):
     """A chunk's distinct keys in order, as one row for each key range, with their counts in what is learned from."""
     def ask(docs: pa.Table) -> pa.Table:
         learned = _learned_from(docs["doc"])
-        own, n = np.unique(_keys(docs["text"].filter(pa.array(learned))), return_counts=True)
-        key = np.union1d(own, _keys(docs["text"].filter(pa.array(~learned))))
+        own, n = _distinct(_keys(docs["text"].filter(pa.array(learned))))
+        key, _ = _distinct(np.concatenate([own, _keys(docs["text"].filter(pa.array(~learned)))]))
         count = np.zeros(len(key), np.uint64)
         count[np.searchsorted(key, own)] = n
-        place = (key >> _HALF) * np.uint64(ranges) >> _HALF
+        place = (key >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(32)
         first = np.flatnonzero(np.diff(place, prepend=place[:1] + _ONE))
         spans = list(zip(first, [*first[1:], len(key)]))
         return pa.table({
@@ -150,7 +163,7 @@ def _score(total: int, kinds: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("range")
         n = np.concatenate([_unpacked(a, s) for a, s in zip(answers["n"].to_pylist(), answers["size"].to_pylist())])
-        model = Automaton(np.unique(_keys(docs["text"])), n.astype(np.int64), total, kinds)
+        model = Automaton(_distinct(_keys(docs["text"]))[0], n.astype(np.int64), total, kinds)
         out: list[list] = [[], [], [], []]
         for words in split_words(docs["text"], SPACES):
             token, bounds = tokens(words)
