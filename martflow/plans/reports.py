@@ -15,8 +15,9 @@ from martflow.operators import clickstream as cs
 from martflow.operators.eventtime import mark_late
 from martflow.operators.sequence import session_start
 from martflow.plans.facts import order_inserts, order_lines
+from martflow.plans.jobs import write_once
 from martflow.plans.summaries import search_tokens, searches
-from martflow.sources.changes import amount, d, of_tables
+from martflow.sources.changes import amount, d, entity, of_tables
 
 ARRIVAL = arrival_order()
 
@@ -176,3 +177,72 @@ def late_rows(page_recs: DataFrame, lexicon: DataFrame, signups: DataFrame, cart
                  *[F.expr(f"percentile_disc({p}) within group (order by overdue)").cast("bigint").alias(name)
                    for p, name in ((0.5, "overdue_p50_ms"), (0.95, "overdue_p95_ms"))],
                  F.max("overdue").alias("overdue_max_ms")))
+
+
+def _id_names(live: DataFrame, table: str, name: str) -> DataFrame:
+    """``promotion_id, name`` of a catalogue table's rows as they stand at the end of input."""
+    rows = of_tables(live, table).filter(d("id").isNotNull() & F.col("ts").isNotNull()).select(
+        d("id").alias("promotion_id"), d(name).alias("name"), "ts", *ARRIVAL)
+    return latest(rows, ["promotion_id"], ["ts", *ARRIVAL]).select("promotion_id", "name")
+
+
+def promotion_results(live: DataFrame, details: DataFrame, pays: DataFrame) -> DataFrame:
+    """Per coupon and discount activity: claims, orders, their amount, the discount given and the amount paid.
+
+    Promotions that nobody used stay, and so do used ones that the catalogue
+    lacks. A line with a coupon and an activity counts for both. Each source is
+    summed by promotion before the sources meet.
+    """
+    claims = (entity(live, "coupon_use").filter(d("id").isNotNull()).groupBy(d("coupon_id").alias("promotion_id"))
+              .agg(F.count_distinct(d("id")).alias("claims")))
+
+    def results(kind: str, catalogue: DataFrame, discount: str) -> DataFrame:
+        key = F.col(f"{kind}_id").alias("promotion_id")
+        ordered = details.groupBy(key).agg(F.count_distinct("order_id").alias("orders"), F.sum("split_total_amount").alias("order_amount"),
+                                           F.sum(discount).alias("discount"))
+        paid = pays.groupBy(key).agg(F.sum("split_payment_amount").alias("paid_amount"))
+        every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [catalogue, ordered, paid]).filter(F.col("promotion_id").isNotNull())
+        return every.groupBy(F.lit(kind).alias("kind"), "promotion_id").agg(
+            F.max("name").alias("name"), *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in ("claims", "orders")],
+            *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(38,2)").alias(n) for n in ("order_amount", "discount", "paid_amount")])
+
+    coupons = _id_names(live, "coupon_info", "coupon_name").unionByName(claims, allowMissingColumns=True)
+    activities = _id_names(live, "activity_info", "activity_name").withColumn("claims", F.lit(0))
+    return results("coupon", coupons, "split_coupon_amount").unionByName(results("activity", activities, "split_activity_amount"))
+
+
+def refund_lead_times(refund_payments: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand and day of payment: refunds, and the seconds from request to payment.
+
+    ``orders`` are those of :func:`order_lifecycle`, ``products`` the flat
+    catalogue. Refunds whose request was never seen count, but have no lead time.
+    """
+    refund = ["id", "order_id", "sku_id"]
+    paid = (refund_payments.filter(F.col("callback_time").isNotNull() & F.col("ts").isNotNull())
+            .groupBy(*refund).agg(F.min("ts").alias("paid")))
+    timed = (paid.join(orders.select("order_id", "refund_requested_ts"), "order_id", "left")
+             .join(products.select("sku_id", F.col("tm_id").alias("trademark_id"), F.col("tm_name").alias("trademark_name")), "sku_id", "left")
+             .withColumn("seconds", F.col("paid") - F.col("refund_requested_ts")))
+    quantiles = [F.expr(f"percentile_disc({p}) within group (order by seconds)").cast("bigint").alias(name)
+                 for p, name in ((0.5, "seconds_p50"), (0.95, "seconds_p95"))]
+    return (timed.groupBy(utc_day_ms(seconds_to_ms(F.col("paid"))).alias("day"), "trademark_id")
+            .agg(F.max("trademark_name").alias("trademark_name"), F.count("*").alias("refunds"), *quantiles, F.max("seconds").alias("seconds_max")))
+
+
+def bought_together(details: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance (``lift``).
+
+    An order's products are gathered once and paired within the order, so the
+    work follows the size of single orders; a product in a third of all orders
+    makes no group of its own. Pairs are counted before they are shuffled.
+    """
+    items = details.filter(F.col("sku_id").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "sku_id")
+    baskets = write_once(items.groupBy("order_id").agg(F.sort_array(F.collect_set("sku_id")).alias("skus")), "baskets")
+    sold = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count("*").alias("n"))
+    first = baskets.select("skus", F.posexplode("skus").alias("place", "sku_a"))
+    pairs = (first.select("sku_a", F.explode(F.slice("skus", F.col("place") + 2, F.size("skus"))).alias("sku_b"))
+             .groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders_both")))
+    known = (pairs.join(sold.select(F.col("sku").alias("sku_a"), F.col("n").alias("orders_a")), "sku_a")
+             .join(sold.select(F.col("sku").alias("sku_b"), F.col("n").alias("orders_b")), "sku_b"))
+    lift = F.col("orders_both").cast("double") * F.lit(baskets.count()) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return known.select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))

@@ -28,6 +28,7 @@ from martflow.operators.eventtime import arrival_watermark, mark_late
 from martflow.operators.sequence import (delta_rows, first_of_day as flag_first_of_day, retract_rows,
                                          session_start as opens_visit, versions)
 from martflow.plans import dashboards, facts, reports, summaries
+from martflow.plans.dimension_load import load_days, load_report
 from martflow.plans.jobs import fact_records, fresh_folder, write_once, write_summary_table
 from martflow.session import configure
 from martflow.sources import changes as ch
@@ -358,6 +359,14 @@ def dim_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.dimension_contents(routing.route_dimensions(t.live, t.spans), t.rule_events)
 
 
+def dimension_load(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merges each day's catalogue changes into the dimension store and reports what changed."""
+    t = Tables(spark, tables_dir)
+    store = store or fresh_folder(spark, "dimensions")
+    load_days(routing.route_dimensions(t.live, t.spans), store)
+    return load_report(spark, store)
+
+
 def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return routing.route_facts(t.live, t.spans)
@@ -677,6 +686,21 @@ def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_reconciliation(t.stored_live, t.order_facts)
 
 
+def promotion_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.promotion_results(t.stored_live, t.order_facts, t.pay_facts)
+
+
+def refund_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    current = t.products.filter(F.col("valid_to").isNull())
+    return reports.refund_lead_times(facts.refund_payment(t.stored_live, t.dic), reports.order_lifecycle(t.stored_live), current)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.bought_together(Tables(spark, tables_dir).order_details)
+
+
 FACT_TOPICS = {
     "dwd_trade_cart_add": lambda t: facts.cart_add(t.stored, t.dic).select(*facts.CART_ADD_COLUMNS),
     "dwd_trade_order_detail": lambda t: t.order_details.select(*facts.ORDER_DETAIL_COLUMNS),
