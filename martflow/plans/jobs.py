@@ -159,3 +159,9 @@ def sync_dimension_catalog(spark: SparkSession, tables: DataFrame, database: str
     for stmt in statements:
         spark.sql(stmt)
     return statements
+
+
+def write_day_figures(figures: DataFrame, path: str) -> DataFrame:
+    """Store dashboard figures by ``day``, each written day replacing what stood there, and return them read back."""
+    (figures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return figures.sparkSession.read.schema(figures.schema).parquet(path).select(*figures.columns)

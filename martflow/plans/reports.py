@@ -15,8 +15,8 @@ from martflow.operators import clickstream as cs
 from martflow.operators.eventtime import mark_late
 from martflow.operators.sequence import session_start
 from martflow.plans.facts import order_inserts, order_lines
-from martflow.plans.jobs import write_once
-from martflow.plans.summaries import search_tokens, searches
+from martflow.plans.jobs import window_date, write_once
+from martflow.plans.summaries import is_search, search_tokens, searches
 from martflow.sources.changes import amount, d, entity, of_tables
 
 ARRIVAL = arrival_order()
@@ -30,6 +30,8 @@ STATUS_TIMES = {"1001": "created_ts", "1002": "paid_ts", "1003": "cancelled_ts",
 
 
 DAY_MS = 86_400_000
+# The first and last instant of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def dimension_history(live: DataFrame) -> DataFrame:
@@ -63,33 +65,35 @@ def order_lifecycle(live: DataFrame) -> DataFrame:
                         (F.col("paid_ts") - F.col("created_ts")).alias("seconds_to_pay"))
 
 
-def visit_table(topic: DataFrame) -> DataFrame:
-    """One row per device and visit; a page view without a previous page opens the next visit.
+def visit_pages(topic: DataFrame) -> DataFrame:
+    """Page views of devices with the number of their ``visit``; a view without a previous page opens the next one.
 
     Visits are numbered within each day first and then across days, so a
     device with very many views is spread over its days.
     """
     pages = cs.page_records(cs.valid_records(first_copy(topic.filter(F.col("value").isNotNull()), ["value"])))
     pages = pages.filter(F.col("mid").isNotNull()).select(
-        "mid", "ts", *ARRIVAL, "page", F.col("common")["uid"].alias("uid"), F.floor(F.col("ts") / DAY_MS).alias("day"),
+        "mid", "ts", *ARRIVAL, "page", "actions", F.col("common")["uid"].alias("uid"), F.floor(F.col("ts") / DAY_MS).alias("day"),
         session_start(F.col("page")).cast("int").alias("opens"))
     within = Window.partitionBy("mid", "day").orderBy("ts", *ARRIVAL)
     earlier = Window.partitionBy("mid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     opened = (pages.groupBy("mid", "day").agg(F.sum("opens").alias("n"))
               .select("mid", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    numbered = (pages.withColumn("so_far", F.sum("opens").over(within)).join(opened, ["mid", "day"])
-                .withColumn("visit", F.col("so_far") + F.col("before")))
+    return (pages.withColumn("so_far", F.sum("opens").over(within)).join(opened, ["mid", "day"])
+            .withColumn("visit", F.col("so_far") + F.col("before")))
+
+
+def visit_table(topic: DataFrame) -> DataFrame:
+    """One row per device and visit: its user, times, first and last page, views and searches."""
     order = F.struct("ts", *ARRIVAL)
     page = F.col("page")
-    is_search = F.coalesce(page["last_page_id"].isin("search", "home") & (page["item_type"] == "keyword")
-                           & page["item"].isNotNull(), F.lit(False))
-    return numbered.groupBy("mid", "visit").agg(
+    return visit_pages(topic).groupBy("mid", "visit").agg(
         F.min_by("uid", F.when(F.col("uid").isNotNull(), order)).alias("uid"),
         F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms"),
         F.min_by(page["page_id"], order).alias("entry_page"), F.max_by(page["page_id"], order).alias("exit_page"),
         F.count("*").alias("page_views"),
         F.sum(F.coalesce(page["during_time"].try_cast("bigint"), F.lit(0))).alias("duration_ms"),
-        F.count_if(is_search).alias("searches"))
+        F.count_if(is_search()).alias("searches"))
 
 
 def user_retention(logins: DataFrame) -> DataFrame:
@@ -246,3 +250,48 @@ def bought_together(details: DataFrame) -> DataFrame:
              .join(sold.select(F.col("sku").alias("sku_b"), F.col("n").alias("orders_b")), "sku_b"))
     lift = F.col("orders_both").cast("double") * F.lit(baskets.count()) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return known.select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def keyword_conversion(topic: DataFrame, lexicon: DataFrame, results: DataFrame) -> DataFrame:
+    """Per keyword: visits that searched for it, and those that then put a product shown for it in the cart.
+
+    ``results`` holds the products shown per device and time of a search. Of
+    each product only its first showing and its last cart add in a visit matter.
+    """
+    order = F.struct("ts", *ARRIVAL).alias("at")
+    pages = write_once(visit_pages(topic).select("mid", "visit", "ts", order, F.when(is_search(), F.col("page")["item"]).alias("keyword"),
+                                                 element_maps(F.col("actions")).alias("actions")), "visit_pages")
+    found = pages.filter(F.col("keyword").isNotNull()).select("mid", "visit", "ts", "at", "keyword")
+    shown = (found.join(results.select("mid", "ts", F.explode(F.col("products").cast("array<string>")).alias("item")), ["mid", "ts"])
+             .groupBy("mid", "visit", "keyword", "item").agg(F.min("at").alias("shown")))
+    added = (pages.select("mid", "visit", "at", F.explode("actions").alias("e"))
+             .filter((F.col("e")["action_id"] == "cart_add") & (F.col("e")["item_type"] == "sku_id"))
+             .groupBy("mid", "visit", F.col("e")["item"].alias("item")).agg(F.max("at").alias("added")))
+    bought = (shown.join(added, ["mid", "visit", "item"]).filter(F.col("added") >= F.col("shown"))
+              .select("mid", "visit", "keyword", F.lit(1).alias("cart")).distinct())
+    texts = found.select("mid", "visit", "keyword").distinct().join(bought, ["mid", "visit", "keyword"], "left")
+    visits = search_tokens(texts, lexicon).groupBy("keyword", "mid", "visit").agg(F.coalesce(F.max("cart"), F.lit(0)).alias("cart"))
+    return (visits.groupBy("keyword").agg(F.count("*").alias("search_visits"), F.sum("cart").cast("bigint").alias("cart_visits"))
+            .withColumn("conversion", F.col("cart_visits") / F.col("search_visits")))
+
+
+def day_close(details: DataFrame, topic: DataFrame, sku_windows: DataFrame, province_windows: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Five dashboard figures per day: as the live summaries have them, and as all rows give them, late ones included."""
+    def per_day(rows: DataFrame, ms: Column | None, **figures: Column) -> DataFrame:
+        day = window_date() if ms is None else F.when(ms.between(*CALENDAR_MS), utc_day_ms(ms))
+        sums = rows.groupBy(day.alias("day")).agg(*[f.cast("decimal(38,2)").alias(n) for n, f in figures.items()]).filter(F.col("day").isNotNull())
+        return sums.unpivot("day", list(figures), "figure", "value")
+
+    views = first_copy(topic.filter(F.col("value").isNotNull()), ["value"])
+    views = cs.page_records(cs.valid_records(views)).select("ts", "mid", session_start(F.col("page")).alias("opens"))
+    final = per_day(details, seconds_to_ms(F.col("ts")), gmv=F.sum("split_total_amount"), orders=F.count_distinct("order_id")).unionByName(
+        per_day(views, F.col("ts"), visitors=F.count_distinct("mid"), visits=F.count_if("opens"), page_views=F.count("*")))
+    live = reduce(DataFrame.unionByName, [
+        per_day(sku_windows, None, gmv=F.sum("order_amount")), per_day(province_windows, None, orders=F.sum("order_count")),
+        per_day(traffic, None, visitors=F.sum("uv_ct"), visits=F.sum("sv_ct"), page_views=F.sum("pv_ct"))])
+    # Every figure of each day that has any row.
+    names = F.array(*[F.lit(n) for n in ("gmv", "orders", "visitors", "visits", "page_views")])
+    every = final.select("day").distinct().withColumn("figure", F.explode(names))
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (every.join(live.withColumnRenamed("value", "live"), ["day", "figure"], "left").join(final, ["day", "figure"], "left")
+            .select("day", "figure", F.coalesce("live", zero).alias("live_value"), F.coalesce("value", zero).alias("final_value")))

@@ -29,7 +29,7 @@ from martflow.operators.sequence import (delta_rows, first_of_day as flag_first_
                                          session_start as opens_visit, versions)
 from martflow.plans import dashboards, facts, reports, summaries
 from martflow.plans.dimension_load import load_days, load_report
-from martflow.plans.jobs import fact_records, fresh_folder, write_once, write_summary_table
+from martflow.plans.jobs import fact_records, fresh_folder, write_day_figures, write_once, write_summary_table
 from martflow.session import configure
 from martflow.sources import changes as ch
 from martflow.sources import dictionary, keyed_log, rules as rl, topics
@@ -701,6 +701,19 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bought_together(Tables(spark, tables_dir).order_details)
 
 
+def keyword_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.keyword_conversion(t.app_log, t.lexicon, t.table("search_results"))
+
+
+def day_close(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Recomputes each day's dashboard figures from all rows and stores them in place of the live ones."""
+    t = Tables(spark, tables_dir)
+    figures = reports.day_close(t.order_facts, t.app_log, summaries.sku_order_window(t.order_facts, t.products),
+                                summaries.province_order_window(t.order_facts, t.catalogue), summaries.traffic_window(cs.page_records(t.records)))
+    return write_day_figures(figures, target or fresh_folder(spark, "day_figures"))
+
+
 FACT_TOPICS = {
     "dwd_trade_cart_add": lambda t: facts.cart_add(t.stored, t.dic).select(*facts.CART_ADD_COLUMNS),
     "dwd_trade_order_detail": lambda t: t.order_details.select(*facts.ORDER_DETAIL_COLUMNS),

@@ -78,3 +78,40 @@ def test_visits_of_times_that_no_date_can_hold(spark):
             for t, p, last in ((ms(2), "a", False), (far, "b", False), (far + 1, "c", True), (ms(3), "d", False))]
     found = {r.visit: (r.entry_page, r.page_views) for r in reports.visit_table(topic(spark, rows)).collect()}
     assert found == {1: ("a", 1), 2: ("d", 1), 3: ("b", 2)}
+
+
+def test_searches_that_end_in_the_cart(spark):
+    """Made-up visits: one adds a product shown for its search, one adds it before the search, one adds another product."""
+    def cart(item):
+        return [{"action_id": "cart_add", "item_type": "sku_id", "item": item}]
+
+    def search(mid, seconds, **more):
+        return page(mid, seconds, "list", "home", item_type="keyword", item="phone") | more
+
+    rows = [page("a", 1, "home"), search("a", 2), page("a", 3, "x", "y") | {"actions": cart("7")},
+            page("b", 1, "home") | {"actions": cart("7")}, search("b", 2), page("c", 1, "home"), search("c", 2, actions=cart("8"))]
+    results = spark.createDataFrame([(m, 2000, [7]) for m in "aabc"], "mid string, ts long, products array<long>")
+    lexicon = spark.createDataFrame([("phone",)], "word string")
+    got = reports.keyword_conversion(topic(spark, rows + rows), lexicon, results).collect()
+    assert [tuple(r) for r in got] == [("phone", 3, 1, 1 / 3)]
+
+
+def test_closed_days(spark, tables_dir, scratch_dir):
+    got = {(str(r.day), r.figure): (r.live_value, r.final_value) for r in queries.day_close(spark, tables_dir, scratch_dir).collect()}
+    # Other live figures can exceed the final ones: an order may span windows, and a record may arrive twice.
+    assert len(got) % 5 == 0 and all(final >= live for (_, figure), (live, final) in got.items() if figure == "gmv")
+    assert got["2026-11-11", "gmv"][0] == queries.gmv_total(spark, tables_dir, "20261111").first().gmv
+    ordered = queries.order_detail(spark, tables_dir).agg(F.sum("split_total_amount")).first()[0]
+    assert sum(final for (_, figure), (_, final) in got.items() if figure == "gmv") == ordered
+
+
+def test_final_figures_count_late_rows_and_each_record_once(spark):
+    """Made-up day: two lines of one order, and a page view that arrived twice."""
+    lines = spark.createDataFrame([("1", 5, 10), ("1", 9, 20), ("2", 10**15, 1)], "order_id string, ts long, split_total_amount int")
+    views = [page("m", 5, "home"), page("m", 5, "home"), page("m", 6, "x", "home"), page(None, 7, "home")]
+    sales = spark.createDataFrame([("1970-01-01 00:00:05", 10, 2)], "stt string, order_amount int, order_count int")
+    traffic = spark.createDataFrame([("1970-01-01 00:00:05", 1, 1, 3)], "stt string, uv_ct int, sv_ct int, pv_ct int")
+    got = {(str(r.day), r.figure): (r.live_value, r.final_value)
+           for r in reports.day_close(lines, topic(spark, views), sales, sales, traffic).collect()}
+    assert got == {("1970-01-01", figure): values for figure, values in {
+        "gmv": (10, 30), "orders": (2, 1), "visitors": (1, 1), "visits": (1, 2), "page_views": (3, 3)}.items()}
