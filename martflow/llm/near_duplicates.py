@@ -7,7 +7,8 @@ copies share. Improved consistent weighted sampling (Ioffe, 2010) draws samples
 on which two documents agree with a probability equal to their weighted Jaccard
 similarity. Bands of samples propose pairs, and the similarity of the shingles
 themselves decides. Documents of a band are first compared with few leaders;
-those that turn out to be unlike their leaders are compared with each other.
+where that leaves them in several classes, those of different classes are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ _FREQUENCY_BITS, _HASH_BITS = 4, 46
 _SALTS = 64
 # Rows compared at a time.
 _BLOCK = 512
-# Documents of a band key are compared with each other in groups of about this many.
+# Documents of a band key are compared with each other in blocks of about this many.
 _GROUP = 256
 
 
@@ -280,13 +281,17 @@ def verified(pairs: DataFrame, docs: DataFrame, rarity: Rarity, similarity: floa
 
 
 def _linked(rarity, similarity: float):
-    """Links that join all documents of a group whose texts are similar enough, one fewer than it joins."""
+    """Links that join all classes of a group that have similar texts, one fewer than it joins."""
     def link(group: pa.Table) -> pa.Table:
+        # Texts of the largest class come last: among themselves they need no comparison.
+        _, known, size = np.unique(group["class"].to_numpy(), return_inverse=True, return_counts=True)
+        order = np.lexsort((known, size[known]))
+        group, root = group.take(order), known[order]
         doc, parts = group["doc"].to_numpy(), [_weights(w, rarity.value) for w in split_words(group["text"])]
         where, weight = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         row, (kinds, code) = where[:, 0], np.unique(where[:, 1], return_inverse=True)
         bounds, total = np.searchsorted(row, np.arange(len(doc) + 1)), np.bincount(row, weight, len(doc))
-        root, of_one, out = np.arange(len(doc)), np.zeros(len(kinds)), []
+        of_one, out = np.zeros(len(kinds)), []
         for one in range(len(doc) - 1):
             if (root[one + 1:] == root[one]).all():
                 continue
@@ -304,24 +309,31 @@ def _linked(rarity, similarity: float):
     return link
 
 
-def links_without_leader(found: DataFrame, links: DataFrame, docs: DataFrame, rarity: Rarity, similarity: float = SIMILARITY,
-                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Links (a, b, similarity) among documents of a band key that are unlike all leaders they were found with.
+def links_between_classes(found: DataFrame, classes: DataFrame, docs: DataFrame, rarity: Rarity, similarity: float = SIMILARITY,
+                          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Links (a, b, similarity) that join the `classes` (node, component) which links to leaders have made so far.
 
-    Each is compared with every other one and with the documents that lead. Keys
-    with many of them are dealt into groups, and every two groups meet in a task.
+    Wherever documents of several classes share a band key, each is compared
+    with all those of other classes. They are dealt into blocks, and every two
+    blocks meet in a task, but for those that hold one and the same class.
     """
-    confirmed = links.select(F.col("a").alias("doc"), F.col("b").alias("leader"), F.lit(1).alias("confirmed"))
-    alone = stored(found.join(confirmed, ["doc", "leader"], "left").groupBy("key", "doc")
-                   .agg(F.max("leader").isNotNull().alias("rejected"), F.max("confirmed").alias("confirmed"))
-                   .filter("confirmed is null").select("key", "doc", "rejected"))
-    groups = (alone.groupBy("key").agg(F.ceil(F.count("*") / _GROUP).cast("int").alias("groups"), F.bool_or("rejected").alias("rejected"))
-              .filter("rejected").select("key", "groups"))
-    own = F.pmod(F.xxhash64("doc"), F.col("groups")).cast("int")
-    met = F.transform(F.sequence(F.lit(0), F.col("groups") - 1), lambda g: F.struct(F.least(own, g).alias("low"), F.greatest(own, g).alias("high")))
+    members = stored(found.select("key", "doc").distinct().join(classes.withColumnRenamed("node", "doc"), "doc", "left")
+                     .select("key", "doc", F.coalesce("component", "doc").alias("class")))
+    sizes = members.groupBy("key", "class").agg(F.count("*").alias("n"))
+    large = F.col("n") > _GROUP
+    several = (sizes.groupBy("key").agg(F.count("*").alias("classes"), F.sum(F.when(large, 0).otherwise(F.col("n"))).alias("rest"))
+               .filter("classes > 1").select("key", "rest"))
+    # Large classes have blocks of their own, small ones share theirs.
+    block = F.struct(large.alias("large"), F.when(large, F.col("class")).otherwise(0).alias("of"), F.pmod(
+        F.xxhash64(F.when(large, F.col("doc")).otherwise(F.col("class"))), F.ceil(F.when(large, F.col("n")).otherwise(F.col("rest")) / _GROUP)).alias("part"))
+    dealt = stored(members.join(sizes.join(several, "key"), ["key", "class"]).select("key", "doc", "class", block.alias("block")))
+    blocks = dealt.select("key", "block").distinct()
+    met = (blocks.withColumnRenamed("block", "low").join(blocks.withColumnRenamed("block", "high"), "key")
+           .filter("low <= high and not (low.large and high.large and low.of = high.of)")
+           .select("key", F.struct("low", "high").alias("met"), F.explode(F.array_distinct(F.array("low", "high"))).alias("block")))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
-    return (alone.join(groups, "key").select("key", "doc", F.explode(met).alias("met")).join(texts, "doc")
+    return (dealt.join(met, ["key", "block"]).select("key", "met", "doc", "class").join(texts, "doc")
             .groupBy("key", "met").applyInArrow(_linked(shared, similarity), "a long, b long, similarity double"))
 
 
@@ -343,8 +355,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
     found = candidates(firsts, similarity)
     pairs = found.filter("leader is not null").select("doc", "leader").distinct()
     links = stored(verified(pairs, docs, rarity, similarity, doc_id, text))
-    more = links_without_leader(found, links, docs, rarity, similarity, doc_id, text)
-    classes = connected_components(links.unionByName(more).select("a", "b"))
+    led = connected_components(links.select("a", "b"))
+    more = links_between_classes(found, led, docs, rarity, similarity, doc_id, text)
+    classes = connected_components(led.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b")))
     of_text = copies.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
         "content", F.coalesce("component", "first").alias("class_id"))
     # Stored, so that the join can split a text that very many documents have.

@@ -72,6 +72,24 @@ def test_near_copies_within_a_family_of_less_similar_texts(documents, prose):
     assert all(found[1000 + i] == found[i] for i in range(150, 200))
 
 
+def test_texts_linked_only_through_followers_of_other_leaders(documents, prose):
+    base, rng = prose(6, 33), Random(2)
+    other = edited(base, *range(5, 55, 10))
+    leaders = [edited(base, *rng.sample(range(60, 290, 6), 3)) for _ in range(40)]
+    assert similarity(base, other) > 0.82 and max(similarity(other, x) for x in leaders) < 0.78
+    assert min(similarity(base, x) for x in leaders) > 0.88
+    assert set(classes(documents([*enumerate(leaders), (100, base), (101, other)])).values()) == {0}
+
+
+def test_large_classes_of_one_band_are_joined(documents, prose):
+    base = prose(7, 33)
+    other = edited(base, *range(5, 85, 10))
+    texts = [edited(text, 90 + i % 200) + f" {i}" for text in (base, other) for i in range(300)]
+    rows = [*enumerate(texts), (1000, edited(base, *range(5, 45, 10)))]
+    assert max(similarity(texts[0], x) for x in texts[300:]) < 0.78 and min(similarity(rows[-1][1], x) for x in texts) > 0.82
+    assert set(classes(documents(rows)).values()) == {0}
+
+
 def test_short_long_and_no_texts(documents, prose):
     long = prose(4, 12000)
     assert classes(documents([(1, "two words"), (2, "Two, words!"), (3, long), (4, long + " end")])) == {1: 1, 2: 1, 3: 3, 4: 3}
