@@ -146,6 +146,10 @@ class Tables:
     def refund_facts(self) -> DataFrame:
         return write_once(self.refunds, "refund_facts")
 
+    @cached_property
+    def page_facts(self) -> DataFrame:
+        return write_once(cs.page_records(self.records).select(*ARRIVAL, "mid", "ts", "is_new", "common", "page"), "page_facts")
+
     @cached_property
     def cart_adds(self) -> DataFrame:
         return facts.cart_add(self.feed, self.dic)
@@ -618,7 +622,7 @@ def first_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.traffic_window(cs.page_records(Tables(spark, tables_dir).records))
+    return summaries.traffic_window(Tables(spark, tables_dir).page_facts)
 
 
 def write_summary(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -710,7 +714,7 @@ def day_close(spark: SparkSession, tables_dir: str, target: str | None = None) -
     """Recomputes each day's dashboard figures from all rows and stores them in place of the live ones."""
     t = Tables(spark, tables_dir)
     figures = reports.day_close(t.order_facts, t.app_log, summaries.sku_order_window(t.order_facts, t.products),
-                                summaries.province_order_window(t.order_facts, t.catalogue), summaries.traffic_window(cs.page_records(t.records)))
+                                summaries.province_order_window(t.order_facts, t.catalogue), summaries.traffic_window(t.page_facts))
     return write_day_figures(figures, target or fresh_folder(spark, "day_figures"))
 
 
@@ -731,10 +735,16 @@ def fact_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stores the four daily summaries, then answers every chart from the stored rows."""
-    summary = {f.__name__: write_summary_table(spark, f(spark, tables_dir), f.__name__)
-               for f in (traffic_window, keyword_window, sku_order_window, province_order_window)}
-    return dashboards.daily_charts(*summary.values())
+    """Stores the four daily summaries, then answers every chart from the stored rows.
+
+    The summaries share one reading of the click log and one of the change feed.
+    """
+    t = Tables(spark, tables_dir)
+    found = {"traffic_window": summaries.traffic_window(t.page_facts),
+             "keyword_window": summaries.keyword_window(t.page_facts, t.lexicon),
+             "sku_order_window": summaries.sku_order_window(t.order_facts, t.products),
+             "province_order_window": summaries.province_order_window(t.order_facts, t.catalogue)}
+    return dashboards.daily_charts(*[write_summary_table(spark, rows, name) for name, rows in found.items()])
 
 
 def late_rows_by_summary(spark: SparkSession, tables_dir: str, delay_seconds: int = settings.WATERMARK_DELAY_SECONDS) -> DataFrame:

@@ -32,3 +32,10 @@ def test_dashboards_come_from_stored_summaries(spark, tables_dir, scratch_dir):
     views = {r.hour: r.pv for r in queries.hourly_traffic(spark, tables_dir, "20261111").collect()}
     assert charts["traffic"]["series"][0]["data"] == [views[h] for h in range(24)]
     assert {e["name"]: e["value"] for e in charts["kw"]} == {r.keyword: r.ct for r in queries.keyword_counts(spark, tables_dir, "20261111").collect()}
+
+
+def test_dashboard_summaries_share_one_reading_of_the_change_feed(spark, tables_dir, monkeypatch):
+    readings, add_changes = [], queries.add_changes
+    monkeypatch.setattr(queries, "add_changes", lambda *args: readings.append(args) or add_changes(*args))
+    queries.dashboard_charts(spark, tables_dir)
+    assert len(readings) == 1
