@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from martflow.functions.timefmt import utc_day_ms
 from martflow.operators import clickstream as cs
-from martflow.sources.topics import stream_topic_files
+from martflow.sources.topics import spread, stream_topic_files
 from martflow.streaming.microbatch import batch_path, read_before, start
 
 _FIRST_SCHEMA = ("mid string, first struct<ts: bigint, arrived_at: timestamp, topic_partition: int, topic_offset: bigint, "
@@ -55,7 +55,7 @@ def _correct(spark: SparkSession, moved: DataFrame, batch_id: int, out_dir: str,
 def split_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str) -> None:
     """Write one micro-batch of the split."""
     spark = batch.sparkSession
-    classified = cs.classify(batch, keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = cs.classify(spread(batch), keep_text=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = cs.with_device(classified.filter(F.col("status") == "valid").drop("status"))
         firsts_root = f"{state_dir}/first"

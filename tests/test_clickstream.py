@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from martflow.functions.json_text import record_json
 from martflow.operators import clickstream as cs
 from martflow.sources.changes import read_change_feed
 from tests.build import log, ms, topic
@@ -111,3 +112,20 @@ def test_numbers_keep_the_text_they_were_written_with(spark):
     changes = read_change_feed(topic(spark, [f'{{"database": "d", "table": "t", "type": "update", "ts": 1.5, "data": {{{number}}}, "old": {{"z": null}}}}']))
     (change,) = changes.collect()
     assert {k: change.data[k] for k in written} == written and change.old == {"z": None} and change.ts is None
+
+
+def test_split_reads_a_record_once_for_all_outputs(spark):
+    # Records made up for the test.
+    record = ('{"common":{"mid":"m1","is_new":"1"},"page":{"page_id":"home"},"err":{"code":1},"ts":1000,'
+              '"displays":[{"item":"7","ts":"x"},5,{"item":"8"}],"actions":[{"action_id":"a","mid":"other"}]}')
+    start = '{"common":{"mid":"m1","is_new":"1"},"start":{"entry":"icon"},"ts":2000,"displays":[{"item":"9"}]}'
+    topic = spark.sql("SELECT 0 AS topic_partition, 1L AS topic_offset, timestamp'2026-11-11 00:00:00' AS arrived_at, ? AS value "
+                      "UNION ALL SELECT 0, 2L, timestamp'2026-11-11 00:00:01', ?", args=[record, start])
+    records = cs.visitor_records(topic)
+    split = cs.split_rows(records)
+    assert split._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+    found = sorted((r.output, r.element or 0, r.value) for r in split.collect())
+    outputs = {"start": cs.starts, "display": cs.displays, "action": cs.actions, "error": cs.errors, "page": cs.pages}
+    expected = [(name, r.asDict().get(f"{name}_index") or 0, r.value) for name, rows in outputs.items()
+                for r in rows(records).select("*", record_json(*rows(records).columns).alias("value")).collect()]
+    assert found == sorted(expected) and len(found) == 6
